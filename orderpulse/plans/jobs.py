@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from orderpulse.config import EVENT_COLUMNS, ORDER_KEY
 from orderpulse.functions import mask_customer_id, normalize_category, quality_score
 from orderpulse.functions.sqlfunctions import register_sql_functions
-from orderpulse.operators import cleanse, dedup, marts, profiles, topk
-from orderpulse.sources.sinks import write_partitioned, write_table
+from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
+from orderpulse.operators import telemetry as telemetry_ops
+from orderpulse.sources.sinks import merge_partitions, table_exists, write_partitioned, write_table
 from orderpulse.sources.tables import new_run_dir, read_table
 
 
@@ -182,3 +183,103 @@ def violation_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_column_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.null_column_count(order_events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Write history, run log and lineage.
+
+
+def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.write_metrics(read_table(spark, tables_dir, "write_history"))
+
+
+def latest_write(spark: SparkSession, tables_dir: str, operations: list[str] | None = None) -> DataFrame:
+    return reports.latest_write(read_table(spark, tables_dir, "write_history"), operations)
+
+
+def current_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(short_name, current_rows)`` for bronze, clean orders and the seven summaries, in one plan."""
+    events = order_events(spark, tables_dir)
+    clean_rows = cleanse.clean_orders(cleanse.bronze_from_events(events))
+    counted = [("bronze_orders", events), ("clean_orders", clean_rows)] + [
+        (name, build(clean_rows)) for name, build in marts.SUMMARY_BUILDERS.items()
+    ]
+    frames = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("current_rows")).select(
+            F.lit(name).alias("short_name"), "current_rows"
+        )
+        for name, df in counted
+    ]
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.layer_row_counts(
+        read_table(spark, tables_dir, "table_layers"),
+        current_table_rows(spark, tables_dir),
+        read_table(spark, tables_dir, "write_history"),
+    )
+
+
+def data_quality_report(
+    spark: SparkSession, tables_dir: str, table_name: str = "lake.shop.clean_orders"
+) -> DataFrame:
+    """Quality report of the clean orders table with its latest write from the history."""
+    bronze_rows = bronze(spark, tables_dir)
+    rejected = bronze_rows.agg(F.count_if(~cleanse.keep_condition()).cast("bigint").alias("rows_dropped"))
+    total = bronze_rows.agg(F.count(F.lit(1)).cast("bigint").alias("bronze_rows"))
+    return reports.data_quality_report(
+        cleanse.clean_orders(bronze_rows), rejected, total, read_table(spark, tables_dir, "write_history"), table_name
+    )
+
+
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.run_history(read_table(spark, tables_dir, "pipeline_runs"))
+
+
+def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.run_health(read_table(spark, tables_dir, "pipeline_runs"))
+
+
+def table_lineage(spark: SparkSession, tables_dir: str, lookup: list[str] | None = None) -> DataFrame:
+    return reports.table_lineage(
+        read_table(spark, tables_dir, "lineage_edges"), read_table(spark, tables_dir, "table_layers"), lookup
+    )
+
+
+# ---------------------------------------------------------------------------------------
+# Monitoring telemetry and the detector's features.
+
+
+def telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring telemetry as a plan over bronze and clean orders."""
+    bronze_rows = bronze(spark, tables_dir)
+    return telemetry_ops.monitoring_telemetry(bronze_rows, cleanse.clean_orders(bronze_rows))
+
+
+def write_telemetry(telemetry_rows: DataFrame, path: str, staging_path: str) -> DataFrame:
+    """Merge telemetry into its table: a recomputed hour replaces that hour's earlier row."""
+    dated = telemetry_rows.withColumn("run_date", F.trunc(F.to_date(F.col("run_timestamp")), "month"))
+    merged = merge_partitions(dated, path, staging_path, ["run_timestamp"], "run_date", prefer_changes=True)
+    return merged.drop("run_date")
+
+
+def monitoring_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the hourly monitoring table and write it, one row per hour."""
+    out = new_run_dir(spark, "telemetry")
+    return write_telemetry(telemetry(spark, tables_dir), f"{out}/pipeline_monitoring_metrics", f"{out}/_staging")
+
+
+def latest_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry_ops.latest_telemetry(telemetry(spark, tables_dir))
+
+
+def series_telemetry_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry_ops.series_telemetry_features(read_table(spark, tables_dir, "health_hours"))
+
+
+def telemetry_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry_ops.telemetry_gap_fill(read_table(spark, tables_dir, "health_hours"))
