@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.config import EVENT_COLUMNS, ORDER_KEY
+from orderpulse.detector import model as detector_model
+from orderpulse.detector.model import DetectorModel
 from orderpulse.functions import mask_customer_id, normalize_category, quality_score
 from orderpulse.functions.sqlfunctions import register_sql_functions
 from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
@@ -262,9 +264,9 @@ def telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_telemetry(telemetry_rows: DataFrame, path: str, staging_path: str) -> DataFrame:
     """Merge telemetry into its table: a recomputed hour replaces that hour's earlier row."""
-    dated = telemetry_rows.withColumn("run_date", F.trunc(F.to_date(F.col("run_timestamp")), "month"))
-    merged = merge_partitions(dated, path, staging_path, ["run_timestamp"], "run_date", prefer_changes=True)
-    return merged.drop("run_date")
+    dated = telemetry_rows.withColumn("run_month", F.trunc(F.to_date(F.col("run_timestamp")), "month"))
+    merged = merge_partitions(dated, path, staging_path, ["run_timestamp"], "run_month", prefer_changes=True)
+    return merged.drop("run_month")
 
 
 def monitoring_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,3 +285,97 @@ def series_telemetry_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def telemetry_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry_ops.telemetry_gap_fill(read_table(spark, tables_dir, "health_hours"))
+
+
+# ---------------------------------------------------------------------------------------
+# The anomaly detector.
+
+SERIES_KEY = ["series_id", "run_hour"]
+
+
+def _training_features(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Series features of the health table, written once so every training pass reads files."""
+    features = telemetry_ops.series_telemetry_features(read_table(spark, tables_dir, "health_hours"))
+    return write_table(features, f"{out}/training_features")
+
+
+def train_detector(spark: SparkSession, tables_dir: str, out: str | None = None):
+    """Fit the detector on every store series and save it; returns (model, features, folder)."""
+    out = out or new_run_dir(spark, "detector")
+    train = _training_features(spark, tables_dir, out)
+    model = DetectorModel.fit(train, SERIES_KEY)
+    model.save(spark, f"{out}/model")
+    return model, train, out
+
+
+def detector_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the detector; returns its per-feature medians, baseline and weights."""
+    model, _, _ = train_detector(spark, tables_dir)
+    return model.feature_table(spark)
+
+
+def detector_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every hour of every store series with the trained forest."""
+    model, train, _ = train_detector(spark, tables_dir)
+    return model.score(train).select(
+        "series_id",
+        "run_hour",
+        "anomaly_detected",
+        "severity_score",
+        "volume_spike_probability",
+        "schema_quality_probability",
+    )
+
+
+def cause_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute each scenario vector to volume or schema quality by its weighted deviation."""
+    model, _, _ = train_detector(spark, tables_dir)
+    return detector_model.cause_attribution(model, read_table(spark, tables_dir, "scenario_vectors"))
+
+
+def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one alert record per flagged hour and return the alert table."""
+    model, train, out = train_detector(spark, tables_dir)
+    alerts = detector_model.alert_records(model.score(train), SERIES_KEY, model.features)
+    return write_table(alerts, f"{out}/anomaly_alerts")
+
+
+def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the newest hour of each store series with the saved detector."""
+    _, train, out = train_detector(spark, tables_dir)
+    model = DetectorModel.load(spark, f"{out}/model")
+    newest = train.groupBy("series_id").agg(F.max("run_hour").alias("run_hour"))
+    latest_rows = train.join(newest, SERIES_KEY, "left_semi")
+    return model.score(latest_rows).select(
+        "series_id",
+        "run_hour",
+        F.lit("success").alias("status"),
+        "anomaly_detected",
+        "severity_score",
+        "volume_spike_probability",
+        "schema_quality_probability",
+    )
+
+
+def scenario_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, _, _ = train_detector(spark, tables_dir)
+    return detector_model.scenario_evaluation(model, read_table(spark, tables_dir, "scenario_vectors"))
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save, reload and compare: the reloaded model must score every scenario identically."""
+    trained, _, out = train_detector(spark, tables_dir)
+    reloaded = DetectorModel.load(spark, f"{out}/model", trained.features)
+    vectors = read_table(spark, tables_dir, "scenario_vectors")
+    first = trained.score(vectors).select(
+        "scenario_id", F.col("severity").alias("severity_trained"), F.col("anomaly_detected").alias("verdict_trained")
+    )
+    second = reloaded.score(vectors).select(
+        "scenario_id", F.col("severity").alias("severity_reloaded"), F.col("anomaly_detected").alias("verdict_reloaded")
+    )
+    return first.join(second, "scenario_id").select(
+        "scenario_id",
+        "severity_trained",
+        "severity_reloaded",
+        (F.col("verdict_trained") == F.col("verdict_reloaded")).alias("same_verdict"),
+    )
