@@ -18,6 +18,7 @@ from orderpulse.functions import mask_customer_id, normalize_category, quality_s
 from orderpulse.functions.sqlfunctions import register_sql_functions
 from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
 from orderpulse.operators import telemetry as telemetry_ops
+from orderpulse.sources import landing
 from orderpulse.sources.sinks import merge_partitions, table_exists, write_partitioned, write_table
 from orderpulse.sources.tables import new_run_dir, read_table
 
@@ -379,3 +380,25 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "severity_reloaded",
         (F.col("verdict_trained") == F.col("verdict_reloaded")).alias("same_verdict"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Landing JSON.
+
+
+def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.infer_json_schema(read_table(spark, tables_dir, "landing_json"))
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse raw landing lines into bronze and write it partitioned by event date."""
+    out = new_run_dir(spark, "bronze")
+    rows = landing.parse_landing_lines(read_table(spark, tables_dir, "landing_json"))
+    return write_partitioned(rows, f"{out}/bronze_orders", "event_date", ["order_id"], ["source_file", "line_number"])
+
+
+def landing_json_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write order events as JSON lines into a landing folder and read them back."""
+    out = new_run_dir(spark, "landing")
+    landing.write_json_lines(order_events(spark, tables_dir), f"{out}/orders", mode)
+    return landing.read_json_events(spark, f"{out}/orders")
