@@ -18,6 +18,7 @@ from orderpulse.functions import mask_customer_id, normalize_category, quality_s
 from orderpulse.functions.sqlfunctions import register_sql_functions
 from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
 from orderpulse.operators import telemetry as telemetry_ops
+from orderpulse.plans import refresh
 from orderpulse.sources import landing
 from orderpulse.sources.sinks import merge_partitions, table_exists, write_partitioned, write_table
 from orderpulse.sources.tables import new_run_dir, read_table
@@ -402,3 +403,23 @@ def landing_json_write(spark: SparkSession, tables_dir: str, mode: str = "overwr
     out = new_run_dir(spark, "landing")
     landing.write_json_lines(order_events(spark, tables_dir), f"{out}/orders", mode)
     return landing.read_json_events(spark, f"{out}/orders")
+
+
+# ---------------------------------------------------------------------------------------
+# Pipeline refresh.
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute bronze, clean orders and the seven summaries; returns the nine audit rows."""
+    pipeline = refresh.Pipeline(spark, new_run_dir(spark, "pipeline"))
+    return pipeline.full_refresh(order_events(spark, tables_dir))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run once per delivery folder, oldest first, ingesting only new files; returns table sizes."""
+    events = order_events(spark, tables_dir)
+    pipeline = refresh.Pipeline(spark, new_run_dir(spark, "pipeline"))
+    folders = refresh.deliveries(events)
+    for i in range(len(folders)):
+        pipeline.incremental_refresh(refresh.delivery_files(events, folders[: i + 1]))
+    return pipeline.table_counts()

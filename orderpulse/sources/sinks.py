@@ -22,14 +22,13 @@ def write_partitioned(
 ) -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` with rows sorted by ``sort_cols`` per date.
 
-    Rows are range-partitioned on the partition column, the sort columns and then
-    ``spread_cols`` (a unique tail), so one busy date, or a single repeated sort value such
-    as a NULL id, is split over many tasks instead of landing in one. Each file then covers
-    a narrow, ascending range of the sort columns, which keeps Parquet min/max statistics
-    selective for lookups by key.
+    Rows are rebalanced on the partition column (``REBALANCE``): adaptive execution
+    coalesces small dates into one task and splits a date that holds a large share of the
+    rows over several, so file sizes stay even without a hot task. Rows are then sorted
+    within each file, which keeps Parquet min/max statistics selective for lookups by key.
     """
     keys = [partition_col] + sort_cols + (spread_cols or [])
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid_out = df.hint("rebalance", partition_col).sortWithinPartitions(*keys)
     (
         laid_out.write.mode(mode)
         .option("partitionOverwriteMode", "static")
@@ -40,14 +39,11 @@ def write_partitioned(
 
 
 def table_exists(spark, path: str) -> bool:
-    """True if ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-    return True
+    """True if ``path`` exists in its file system (any Hadoop-compatible store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def merge_partitions(
@@ -85,7 +81,7 @@ def merge_partitions(
     merged = latest_by_key(combined, keys, order).select(*columns)
     layout = [partition_col] + (sort_cols or keys)
     (
-        merged.repartitionByRange(*layout)
+        merged.hint("rebalance", partition_col)
         .sortWithinPartitions(*layout)
         .write.mode("overwrite")
         .partitionBy(partition_col)
