@@ -26,6 +26,12 @@ from orderpulse.functions import mask_customer_id, normalize_category, quality_s
 from orderpulse.operators.dedup import latest_by_key
 
 
+# Which version of a key wins: the latest arrival, then the greatest row by the other columns.
+VERSION_ORDER = ["processing_time"] + [
+    c for c in CLEAN_COLUMNS if c not in ORDER_KEY and c not in ("processing_time", "event_date")
+]
+
+
 def bronze_from_events(events: DataFrame) -> DataFrame:
     """Typed order events as bronze rows: the ten fields, their file, and ingest metadata.
 
@@ -114,11 +120,7 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     The greatest ``processing_time`` wins with all its values, NULLs included; remaining
     ties go to the greatest row by the other columns, NULLs lowest. Exact copies count once.
     """
-    winners = latest_by_key(
-        accepted_rows(bronze),
-        keys=ORDER_KEY,
-        order_by=[c for c in CLEAN_COLUMNS if c not in ORDER_KEY and c != "event_date"],
-    )
+    winners = latest_by_key(accepted_rows(bronze), keys=ORDER_KEY, order_by=VERSION_ORDER)
     return winners.select(
         *[c for c in CLEAN_COLUMNS if c not in ("event_date",)],
         utc_date("event_timestamp").alias("event_date"),

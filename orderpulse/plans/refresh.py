@@ -188,7 +188,7 @@ class Pipeline:
             change_rows, updated = int(stats["n"]), int(stats["updated"])
         else:
             change_rows, updated = changes.count(), 0
-        order = [c for c in CLEAN_COLUMNS if c not in ORDER_KEY and c != "event_date"]
+        order = cleanse.VERSION_ORDER
         merge_partitions(
             changes,
             self.path(CLEAN_TABLE),

@@ -236,7 +236,7 @@ def clean_orders_upsert_stream(
     replay changes nothing. Only the event dates a batch touches are rewritten.
     """
     path = f"{work_dir}/clean_orders"
-    order = [c for c in CLEAN_COLUMNS if c not in ORDER_KEY and c != "event_date"]
+    order = cleanse.VERSION_ORDER
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changes = cleanse.clean_orders(cleanse.bronze_from_events(batch))
