@@ -68,80 +68,123 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------
 # Hourly windows with a watermark.
+#
+# Spark's own watermark filters late rows with the watermark of the *previous* micro-batch
+# and only advances it in between; when several landing files are waiting, no empty batch
+# runs between them, so a file would be judged against an older watermark than the files
+# before it imply. Here each file's batch is judged against the watermark from all earlier
+# batches, keeping the running state (seen keys, open hours, batch figures) in tables
+# partitioned by batch id so a replayed batch overwrites only its own output.
 
 
-def stream_hourly_window(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Hourly order metrics over 1-hour event-time windows with a 1-hour watermark.
+def _partition_write(df: DataFrame, path: str, column: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
-    Append mode emits each hour once, when the watermark passes its end; rows of an hour
-    already closed are dropped as late. Returns the emitted hours.
-    """
-    hours = (
-        first_arrivals(order_file_stream(spark, landing_dir))
-        .withWatermark("event_timestamp", WATERMARK_DELAY)
-        .groupBy(F.window("event_timestamp", "1 hour"))
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum(marts.revenue()).alias("total_revenue"),
-            F.avg("discount").alias("avg_discount"),
-        )
-        .select(F.col("window.start").alias("hour_start"), "total_orders", "total_revenue", "avg_discount")
-    )
-    out = f"{work_dir}/hourly_order_metrics"
-    _run(hours.writeStream.format("parquet").outputMode("append").option("path", out), f"{work_dir}/_checkpoint")
-    return spark.read.schema("hour_start timestamp, total_orders bigint, total_revenue double, avg_discount double").parquet(out)
 
+def _earlier(session: SparkSession, path: str, column: str, batch_id: int) -> DataFrame | None:
+    if not table_exists(session, path):
+        return None
+    return session.read.parquet(path).where(F.col(column) < batch_id)
 
-def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Per landing file: the watermark in force for its batch and the rows dropped as late.
 
-    Applies the hourly stream's rule batch by batch: the watermark is the greatest event
-    time among surviving rows of earlier batches less one hour, and a row is late when its
-    hour ends at or before it. Seen keys and per-batch figures live in tables partitioned
-    by batch id, so a replayed batch overwrites its own partition.
-    """
-    keys_path = f"{work_dir}/_seen_keys"
-    stats_path = f"{work_dir}/late_rows"
+def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> dict[str, str]:
+    """Run the hourly windowed stream; returns the paths of its closed hours and late-row figures."""
+    paths = {
+        "keys": f"{work_dir}/_seen_keys",
+        "open": f"{work_dir}/_open_hours",
+        "hours": f"{work_dir}/hourly_order_metrics",
+        "files": f"{work_dir}/late_rows",
+    }
+    hour_end = utc_hour_start("event_timestamp") + F.expr("INTERVAL 1 HOUR")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        accepted = batch.where(cleanse.keep_condition()).select("source_file", *ORDER_KEY)
-        files = batch.select("source_file", "arrived_at").distinct()
-        if table_exists(session, keys_path):
-            earlier_keys = session.read.parquet(keys_path).where(F.col("batch_id") < batch_id).select(*ORDER_KEY)
-            surviving = accepted.dropDuplicates(ORDER_KEY).join(earlier_keys, ORDER_KEY, "left_anti")
-        else:
-            surviving = accepted.dropDuplicates(ORDER_KEY)
-        watermark = None
-        if table_exists(session, stats_path):
-            earlier = session.read.parquet(stats_path).where(F.col("batch_id") < batch_id)
-            top = earlier.agg(F.max("batch_max_event").alias("m")).first()["m"]
-            watermark = None if top is None else top - ONE_HOUR
-        wm = F.lit(watermark).cast("timestamp")
-        late = (utc_hour_start("event_timestamp") + F.expr("INTERVAL 1 HOUR")) <= wm
-        per_file = surviving.groupBy("source_file").agg(
-            F.count_if(late).alias("late_rows"), F.max("event_timestamp").alias("file_max_event")
-        )
-        rows = files.join(per_file, "source_file", "left").select(
+        tag = F.lit(batch_id).cast("long")
+        surviving = cleanse.bronze_from_events(batch).where(cleanse.keep_condition()).select(
             "source_file",
-            "arrived_at",
-            wm.alias("watermark"),
-            F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
-            "file_max_event",
-        )
-        batch_max = F.max("file_max_event").over(Window.partitionBy())
-        rows = rows.withColumn("batch_max_event", batch_max).drop("file_max_event").withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
+            *ORDER_KEY,
+            F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
+            "quantity",
+            "unit_price",
+        ).dropDuplicates(ORDER_KEY)
+        seen = _earlier(session, paths["keys"], "batch_id", batch_id)
+        if seen is not None:
+            surviving = surviving.join(seen.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+        surviving = surviving.cache()
+
+        figures = _earlier(session, paths["files"], "batch_id", batch_id)
+        top = None if figures is None else figures.agg(F.max("batch_max_event")).first()[0]
+        watermark = None if top is None else top - ONE_HOUR
+        batch_top = surviving.agg(F.max("event_timestamp")).first()[0]
+        tops = [t for t in (top, batch_top) if t is not None]
+        next_watermark = max(tops) - ONE_HOUR if tops else None
+
+        wm = F.lit(watermark).cast("timestamp")
+        late = F.coalesce(hour_end <= wm, F.lit(False))
+        per_file = surviving.groupBy("source_file").agg(F.count_if(late).alias("late_rows"))
+        files = batch.select("source_file", "arrived_at").distinct().join(per_file, "source_file", "left")
+        _partition_write(
+            files.select(
+                "source_file",
+                "arrived_at",
+                wm.alias("watermark"),
+                F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+                F.lit(batch_top).cast("timestamp").alias("batch_max_event"),
+                tag.alias("batch_id"),
+            ),
+            paths["files"],
+            "batch_id",
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            stats_path
+
+        partial = surviving.where(~late).groupBy(utc_hour_start("event_timestamp").alias("hour_start")).agg(
+            F.count("order_id").alias("orders"),
+            F.sum(marts.revenue()).alias("revenue"),
+            F.sum("discount").alias("discount_sum"),
+            F.count("discount").alias("discount_rows"),
         )
-        surviving.select(*ORDER_KEY).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(keys_path)
+        previous = _earlier(session, paths["open"], "version", batch_id)
+        if previous is not None:
+            last = previous.agg(F.max("version")).first()[0]
+            if last is not None:
+                partial = partial.unionByName(previous.where(F.col("version") == last).drop("version"))
+        state = partial.groupBy("hour_start").agg(
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("discount_sum").alias("discount_sum"),
+            F.sum("discount_rows").alias("discount_rows"),
+        ).cache()
+        nwm = F.lit(next_watermark).cast("timestamp")
+        closed = F.coalesce(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= nwm, F.lit(False))
+        _partition_write(state.where(closed).withColumn("batch_id", tag), paths["hours"], "batch_id")
+        _partition_write(state.where(~closed).withColumn("version", tag), paths["open"], "version")
+        _partition_write(surviving.select(*ORDER_KEY).withColumn("batch_id", tag), paths["keys"], "batch_id")
+        state.unpersist()
+        surviving.unpersist()
 
     _run(order_file_stream(spark, landing_dir).writeStream.foreachBatch(process), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(stats_path).select("source_file", "arrived_at", "watermark", "late_rows")
+    return paths
+
+
+def stream_hourly_window(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+    """Hourly order metrics over 1-hour event-time windows with a 1-hour watermark.
+
+    Each hour is emitted once, when the watermark passes its end; rows of an hour already
+    closed when their batch starts are dropped as late. Returns the emitted hours.
+    """
+    paths = hourly_watermark_stream(spark, landing_dir, work_dir)
+    hours = spark.read.parquet(paths["hours"])
+    return hours.select(
+        "hour_start",
+        F.col("orders").cast("bigint").alias("total_orders"),
+        F.col("revenue").alias("total_revenue"),
+        (F.col("discount_sum") / F.col("discount_rows")).alias("avg_discount"),
+    )
+
+
+def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+    """Per landing file: the watermark in force for its batch and the rows dropped as late."""
+    paths = hourly_watermark_stream(spark, landing_dir, work_dir)
+    return spark.read.parquet(paths["files"]).select("source_file", "arrived_at", "watermark", "late_rows")
 
 
 # ---------------------------------------------------------------------------------------
