@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
-MODULE_PREFIXES = ("marts_", "topk_", "cleanse_", "reports_", "telemetry_", "profiles_")
+MODULE_PREFIXES = ("marts_", "topk_", "cleanse_", "dedup_", "reports_", "telemetry_", "profiles_")
 
 
 def _job_name(stem: str) -> str:
