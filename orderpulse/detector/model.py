@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,10 +103,15 @@ class DetectorModel:
         samples = tree_samples(filled, key_cols, features, trees, seed, psi)
         nodes = fit_nodes(samples, features, seed, psi).toPandas()
         forest = Forest.from_nodes(nodes, psi)
-        scored = score_frame(filled.select(*features), forest, features)
-        threshold = exact_quantile(
-            scored.select(F.lit("all").alias("g"), "severity"), "g", "severity", 1.0 - contamination
-        )["all"]
+        # The quantile makes several passes; score the training rows once and keep the result.
+        scored = score_frame(filled.select(*features), forest, features).select("severity")
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            threshold = exact_quantile(
+                scored.select(F.lit("all").alias("g"), "severity"), "g", "severity", 1.0 - contamination
+            )["all"]
+        finally:
+            scored.unpersist()
         return cls(
             features=features,
             medians=medians,
@@ -288,3 +294,35 @@ def scenario_evaluation(model: DetectorModel, vectors: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
         .alias("pass_rate_pct"),
     )
+
+
+def incident_recall(model: DetectorModel, labelled: DataFrame, label_col: str = "incident") -> DataFrame:
+    """Per incident label: hours, share flagged, and share flagged with the expected cause.
+
+    Labels other than ``volume`` and ``schema`` have no expected cause; for them the last
+    share is NULL. Used to compare detectors across retrains on the same labelled hours.
+    """
+    scored = model.score(labelled)
+    volume_pct = round_half_up(F.lit(100.0) * F.col("volume_spike_probability"), 1)
+    schema_pct = round_half_up(F.lit(100.0) * F.col("schema_quality_probability"), 1)
+    cause = likely_cause(volume_pct, schema_pct)
+    expected = (
+        F.when(F.col(label_col) == "volume", F.lit(config.CAUSE_VOLUME))
+        .when(F.col(label_col) == "schema", F.lit(config.CAUSE_SCHEMA))
+    )
+    flagged = F.col("anomaly_detected") == "YES"
+    per_label = scored.groupBy(F.col(label_col).alias("incident")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("hours"),
+        F.count_if(flagged).cast("bigint").alias("flagged_hours"),
+        F.count_if(flagged & (cause == expected)).cast("bigint").alias("right_cause_hours"),
+        F.max(expected.isNotNull()).alias("has_cause"),
+    )
+    return per_label.select(
+        "incident",
+        "hours",
+        "flagged_hours",
+        round_half_up(F.lit(100.0) * F.col("flagged_hours") / F.col("hours"), 1).alias("flagged_pct"),
+        F.when(
+            F.col("has_cause"), round_half_up(F.lit(100.0) * F.col("right_cause_hours") / F.col("hours"), 1)
+        ).alias("right_cause_pct"),
+    )

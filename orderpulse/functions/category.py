@@ -53,12 +53,9 @@ def normalize_category(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     upper = F.upper(strip_white_space(c))
-    lookup = None
-    for spelling, canonical in CATEGORY_ALIASES.items():
-        cond = upper == F.lit(spelling)
-        lookup = F.when(cond, F.lit(canonical)) if lookup is None else lookup.when(cond, F.lit(canonical))
+    aliases = F.create_map(*[F.lit(x) for pair in CATEGORY_ALIASES.items() for x in pair])
     return F.when(c.isNull() | (c == F.lit("")), F.lit(UNKNOWN_CATEGORY)).otherwise(
-        F.coalesce(lookup, title_case(upper))
+        F.coalesce(F.try_element_at(aliases, upper), title_case(upper))
     )
 
 

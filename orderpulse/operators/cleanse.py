@@ -46,10 +46,15 @@ def bronze_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def staged_quality_score(df: DataFrame) -> Column:
-    """Score as cleansing computes it: of the masked customer and the zero-filled discount."""
+def staged_quality_score(df: DataFrame | None = None) -> Column:
+    """Score as cleansing computes it: of the masked customer and the zero-filled discount.
+
+    The masked id is NULL exactly when the raw id is NULL or empty, and a digest is never
+    empty, so the customer penalty is read from the raw id: the same score without hashing
+    every row once more.
+    """
     return quality_score(
-        mask_customer_id("customer_id"),
+        "customer_id",
         "product_id",
         "quantity",
         "unit_price",
@@ -59,13 +64,7 @@ def staged_quality_score(df: DataFrame) -> Column:
 
 def rule_failures() -> dict[str, Column]:
     """For each cleansing rule, a condition that is true when a bronze row fails it."""
-    score = quality_score(
-        mask_customer_id("customer_id"),
-        "product_id",
-        "quantity",
-        "unit_price",
-        F.coalesce(F.col("discount"), F.lit(0.0)),
-    )
+    score = staged_quality_score()
     return {
         RULE_QUALITY_GATE: ~(score > F.lit(QUALITY_THRESHOLD)),
         RULE_ORDER_ID: F.col("order_id").isNull(),
@@ -99,13 +98,7 @@ def stage(bronze: DataFrame) -> DataFrame:
         "event_timestamp",
         "processing_time",
         "event_date",
-        quality_score(
-            mask_customer_id("customer_id"),
-            "product_id",
-            "quantity",
-            "unit_price",
-            F.coalesce(F.col("discount"), F.lit(0.0)),
-        ).alias("quality_score"),
+        staged_quality_score().alias("quality_score"),
     )
 
 
@@ -168,7 +161,7 @@ def quarantine(bronze: DataFrame) -> DataFrame:
         "event_timestamp",
         "source_file",
         "arrived_at",
-        staged_quality_score(bronze).alias("quality_score"),
+        staged_quality_score().alias("quality_score"),
         failed_rule_names().alias("reasons"),
     )
 
@@ -194,3 +187,14 @@ def row_fate_counts(bronze: DataFrame) -> DataFrame:
     return totals.unpivot([], ["rejected", "superseded", "kept"], "fate", "row_count").select(
         "fate", F.col("row_count").cast("bigint").alias("row_count")
     )
+
+
+def quarantine_summary(bronze: DataFrame) -> DataFrame:
+    """Rejected rows per landing file and failed rule (a row counts under each rule it fails).
+
+    A delivery from a broken producer stands out here before it skews any summary.
+    """
+    rejected = quarantine(bronze).select("source_file", "arrived_at", F.explode("reasons").alias("rule"))
+    return rejected.groupBy("source_file", "arrived_at", "rule").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rejected_rows")
+    )

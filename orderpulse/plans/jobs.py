@@ -99,6 +99,11 @@ def rejected_orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     return written.drop("arrival_date")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected bronze rows per landing file and failed rule."""
+    return cleanse.quarantine_summary(bronze(spark, tables_dir))
+
+
 def row_fate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.row_fate_counts(bronze(spark, tables_dir))
 
@@ -204,7 +209,9 @@ def latest_write(spark: SparkSession, tables_dir: str, operations: list[str] | N
 def current_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(short_name, current_rows)`` for bronze, clean orders and the seven summaries, in one plan."""
     events = order_events(spark, tables_dir)
-    clean_rows = cleanse.clean_orders(cleanse.bronze_from_events(events))
+    out = new_run_dir(spark, "table_rows")
+    # Clean orders feed eight of the nine counts: write them once instead of rebuilding each time.
+    clean_rows = write_table(cleanse.clean_orders(cleanse.bronze_from_events(events)), f"{out}/clean_orders")
     counted = [("bronze_orders", events), ("clean_orders", clean_rows)] + [
         (name, build(clean_rows)) for name, build in marts.SUMMARY_BUILDERS.items()
     ]
@@ -359,6 +366,12 @@ def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incident_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled incident kind of the health table: how often the detector flags it, and why."""
+    model, train, _ = train_detector(spark, tables_dir)
+    return detector_model.incident_recall(model, train)
+
+
 def scenario_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = train_detector(spark, tables_dir)
     return detector_model.scenario_evaluation(model, read_table(spark, tables_dir, "scenario_vectors"))

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -149,9 +150,8 @@ class Pipeline:
         audit.append((CLEAN_TABLE, _now(), "WRITE", count.get["n"], 0, 0, dropped.get["dropped"]))
 
         clean_table = self.table(CLEAN_TABLE)
-        for name in SUMMARY_TABLES:
-            rows = self._write_summary(name, marts.SUMMARY_BUILDERS[name](clean_table), mode="static")
-            audit.append((name, _now(), "WRITE", rows, 0, 0, 0))
+        plans = {name: (marts.SUMMARY_BUILDERS[name](clean_table), "static") for name in SUMMARY_TABLES}
+        audit.extend(self._write_summaries(plans))
 
         files = events.select("source_file").distinct().withColumn("ingest_batch", F.lit(0).cast("long"))
         files.write.mode("overwrite").partitionBy("ingest_batch").parquet(self.path("_processed_files"))
@@ -201,13 +201,14 @@ class Pipeline:
 
         touched = changes.select("event_date").distinct()
         clean_table = self.table(CLEAN_TABLE)
-        for name in SUMMARY_TABLES:
-            if name in DAY_KEYED:
-                affected = clean_table.join(touched, "event_date", "left_semi")
-                rows = self._write_summary(name, marts.SUMMARY_BUILDERS[name](affected), mode="dynamic")
-            else:
-                rows = self._write_summary(name, marts.SUMMARY_BUILDERS[name](clean_table), mode="static")
-            audit.append((name, _now(), "WRITE", rows, 0, 0, 0))
+        affected = clean_table.join(touched, "event_date", "left_semi")
+        plans = {
+            name: (marts.SUMMARY_BUILDERS[name](affected), "dynamic")
+            if name in DAY_KEYED
+            else (marts.SUMMARY_BUILDERS[name](clean_table), "static")
+            for name in SUMMARY_TABLES
+        }
+        audit.extend(self._write_summaries(plans))
 
         new_files.withColumn("ingest_batch", F.lit(batch).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -229,6 +230,17 @@ class Pipeline:
         )
         return int(count.get["n"])
 
+    def _write_summaries(self, plans: dict[str, tuple[DataFrame, str]]) -> list[tuple]:
+        """Write independent summaries as concurrent Spark jobs; audit rows in table order.
+
+        Each summary is a small job over clean orders; submitting them together lets the
+        scheduler fill idle executor slots instead of running them one after another.
+        """
+        with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+            futures = {name: pool.submit(self._write_summary, name, df, mode) for name, (df, mode) in plans.items()}
+            done = {name: (future.result(), _now()) for name, future in futures.items()}
+        return [(name, done[name][1], "WRITE", done[name][0], 0, 0, 0) for name in plans]
+
     def _write_summary(self, name: str, df: DataFrame, mode: str) -> int:
         count = Observation(f"{name}_rows")
         if name in DAY_KEYED:

@@ -94,3 +94,14 @@ def test_planted_incidents_rank_high(trained):
     scored = model.score(train).select("incident", "anomaly_detected").toPandas()
     incidents = scored[scored.incident != "none"]
     assert (incidents.anomaly_detected == "YES").mean() > 0.5
+
+
+def test_incident_recall_shares(trained):
+    from orderpulse.detector.model import incident_recall
+
+    model, train = trained
+    rows = {r.incident: r for r in incident_recall(model, train).collect()}
+    assert set(rows) == {"none", "volume", "schema"}
+    assert rows["none"].right_cause_pct is None
+    assert rows["volume"].flagged_pct > 50 and rows["schema"].flagged_pct > 50
+    assert sum(r.hours for r in rows.values()) == train.count()
