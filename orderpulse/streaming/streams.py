@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -73,8 +74,9 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 # and only advances it in between; when several landing files are waiting, no empty batch
 # runs between them, so a file would be judged against an older watermark than the files
 # before it imply. Here each file's batch is judged against the watermark from all earlier
-# batches, keeping the running state (seen keys, open hours, batch figures) in tables
-# partitioned by batch id so a replayed batch overwrites only its own output.
+# batches. Keys stay in Spark's state store; the small running state (open hours, one
+# figure row per file) lives in tables partitioned by batch id, so a replayed batch
+# overwrites only its own output.
 
 
 def _partition_write(df: DataFrame, path: str, column: str) -> None:
@@ -87,10 +89,39 @@ def _earlier(session: SparkSession, path: str, column: str, batch_id: int) -> Da
     return session.read.parquet(path).where(F.col(column) < batch_id)
 
 
+def _first_arrivals_with_files(events: DataFrame) -> DataFrame:
+    """Accepted first arrivals of each key, plus one marker row per landing file.
+
+    Deduplication is Spark's keyed state (``dropDuplicates``), so each batch looks up only
+    its own keys. Marker rows (``file_marker`` set, key NULL) survive once per file, so a
+    file whose rows were all rejected or repeated still reports on its batch.
+    """
+    bronze = cleanse.bronze_from_events(events)
+    accepted = bronze.where(cleanse.keep_condition()).select(
+        "source_file",
+        "arrived_at",
+        *ORDER_KEY,
+        F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
+        "quantity",
+        "unit_price",
+        F.lit(None).cast("string").alias("file_marker"),
+    )
+    markers = bronze.select(
+        "source_file",
+        "arrived_at",
+        F.lit(None).cast("string").alias("order_id"),
+        F.lit(None).cast("timestamp").alias("event_timestamp"),
+        F.lit(None).cast("double").alias("discount"),
+        F.lit(None).cast("bigint").alias("quantity"),
+        F.lit(None).cast("double").alias("unit_price"),
+        F.col("source_file").alias("file_marker"),
+    )
+    return accepted.unionByName(markers).dropDuplicates(ORDER_KEY + ["file_marker"])
+
+
 def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> dict[str, str]:
     """Run the hourly windowed stream; returns the paths of its closed hours and late-row figures."""
     paths = {
-        "keys": f"{work_dir}/_seen_keys",
         "open": f"{work_dir}/_open_hours",
         "hours": f"{work_dir}/hourly_order_metrics",
         "files": f"{work_dir}/late_rows",
@@ -100,17 +131,9 @@ def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tag = F.lit(batch_id).cast("long")
-        surviving = cleanse.bronze_from_events(batch).where(cleanse.keep_condition()).select(
-            "source_file",
-            *ORDER_KEY,
-            F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
-            "quantity",
-            "unit_price",
-        ).dropDuplicates(ORDER_KEY)
-        seen = _earlier(session, paths["keys"], "batch_id", batch_id)
-        if seen is not None:
-            surviving = surviving.join(seen.select(*ORDER_KEY), ORDER_KEY, "left_anti")
-        surviving = surviving.cache()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        surviving = batch.where(F.col("file_marker").isNull())
+        files = batch.where(F.col("file_marker").isNotNull()).select("source_file", "arrived_at")
 
         figures = _earlier(session, paths["files"], "batch_id", batch_id)
         top = None if figures is None else figures.agg(F.max("batch_max_event")).first()[0]
@@ -122,9 +145,8 @@ def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str
         wm = F.lit(watermark).cast("timestamp")
         late = F.coalesce(hour_end <= wm, F.lit(False))
         per_file = surviving.groupBy("source_file").agg(F.count_if(late).alias("late_rows"))
-        files = batch.select("source_file", "arrived_at").distinct().join(per_file, "source_file", "left")
         _partition_write(
-            files.select(
+            files.join(per_file, "source_file", "left").select(
                 "source_file",
                 "arrived_at",
                 wm.alias("watermark"),
@@ -152,16 +174,16 @@ def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str
             F.sum("revenue").alias("revenue"),
             F.sum("discount_sum").alias("discount_sum"),
             F.sum("discount_rows").alias("discount_rows"),
-        ).cache()
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         nwm = F.lit(next_watermark).cast("timestamp")
         closed = F.coalesce(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= nwm, F.lit(False))
         _partition_write(state.where(closed).withColumn("batch_id", tag), paths["hours"], "batch_id")
         _partition_write(state.where(~closed).withColumn("version", tag), paths["open"], "version")
-        _partition_write(surviving.select(*ORDER_KEY).withColumn("batch_id", tag), paths["keys"], "batch_id")
         state.unpersist()
-        surviving.unpersist()
+        batch.unpersist()
 
-    _run(order_file_stream(spark, landing_dir).writeStream.foreachBatch(process), f"{work_dir}/_checkpoint")
+    stream = _first_arrivals_with_files(order_file_stream(spark, landing_dir))
+    _run(stream.writeStream.foreachBatch(process), f"{work_dir}/_checkpoint")
     return paths
 
 
@@ -191,25 +213,18 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str) -> Da
 # Running summaries with no watermark.
 
 
-def _versioned_merge(path: str, keys: list[str]):
-    """A ``foreachBatch`` sink keeping one version of a summary per batch.
+def _versioned_snapshot(path: str):
+    """A ``foreachBatch`` sink for complete-mode summaries: batch N's result is version N.
 
-    Version N is the latest earlier version with batch N's updated groups replaced; a
-    replayed batch rewrites the same version.
+    Complete mode hands each batch the whole current summary (one row per category or day,
+    a small table), so the sink only writes it; a replayed batch rewrites the same version
+    and readers take the newest one.
     """
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        session = updates.sparkSession
-        current = updates.withColumn("version", F.lit(batch_id).cast("long"))
-        if table_exists(session, path):
-            versions = session.read.parquet(path)
-            previous = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-            if previous is not None:
-                kept = versions.where(F.col("version") == previous).drop("version").join(updates, keys, "left_anti")
-                current = kept.unionByName(updates).withColumn("version", F.lit(batch_id).cast("long"))
-        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path)
+    def write(result: DataFrame, batch_id: int) -> None:
+        _partition_write(result.withColumn("version", F.lit(batch_id).cast("long")), path, "version")
 
-    return merge
+    return write
 
 
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:
@@ -223,7 +238,7 @@ def stream_category_summary(spark: SparkSession, landing_dir: str, work_dir: str
     summary = marts.category_summary(first_arrivals(order_file_stream(spark, landing_dir)))
     path = f"{work_dir}/category_summary"
     _run(
-        summary.writeStream.outputMode("update").foreachBatch(_versioned_merge(path, ["category"])),
+        summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path)),
         f"{work_dir}/_checkpoint",
     )
     return _latest_version(spark, path)
@@ -234,7 +249,7 @@ def stream_daily_business_metrics(spark: SparkSession, landing_dir: str, work_di
     summary = marts.daily_business_metrics(first_arrivals(order_file_stream(spark, landing_dir)))
     path = f"{work_dir}/daily_business_metrics"
     _run(
-        summary.writeStream.outputMode("update").foreachBatch(_versioned_merge(path, ["event_date"])),
+        summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path)),
         f"{work_dir}/_checkpoint",
     )
     return _latest_version(spark, path)
