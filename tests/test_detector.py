@@ -105,3 +105,28 @@ def test_incident_recall_shares(trained):
     assert rows["none"].right_cause_pct is None
     assert rows["volume"].flagged_pct > 50 and rows["schema"].flagged_pct > 50
     assert sum(r.hours for r in rows.values()) == train.count()
+
+
+def test_alert_records_are_consistent(trained):
+    import json
+
+    from orderpulse.detector.model import alert_records
+
+    model, train = trained
+    scored = model.score(train)
+    alerts = alert_records(scored, ["series_id", "run_hour"], model.features).toPandas()
+    flagged = scored.where(F.col("anomaly_detected") == "YES").count()
+    assert len(alerts) == flagged
+    assert ((alerts.volume_pct + alerts.schema_pct - 100.0).abs() <= 0.1 + 1e-9).all()
+    assert ((alerts.cause == "Volume Spike") == (alerts.volume_pct >= alerts.schema_pct)).all()
+    first = json.loads(alerts.features.iloc[0])
+    assert list(first) == model.features and all(v is not None for v in first.values())
+
+
+def test_latest_row_per_series(spark, trained):
+    model, train = trained
+    newest = train.groupBy("series_id").agg(F.max("run_hour").alias("run_hour"))
+    latest = model.score(train.join(newest, ["series_id", "run_hour"], "left_semi"))
+    assert latest.count() == train.select("series_id").distinct().count()
+    empty = model.score(train.limit(0))
+    assert empty.count() == 0
