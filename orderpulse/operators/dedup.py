@@ -45,14 +45,9 @@ def duplicate_summary(events: DataFrame) -> DataFrame:
     with_content = per_file.join(content_first, content_match, "left").select(
         "source_file", "arrived_at", *EVENT_COLUMNS, "n", "content_first"
     )
-    # Rows without a full key can never match: keep them out of the join, where they would
-    # all hash to one partition.
-    has_key = F.col("order_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    with_key = (
-        with_content.where(has_key)
-        .join(key_first, ORDER_KEY, "left")
-        .unionByName(with_content.where(~has_key).withColumn("key_first", F.lit(None).cast("timestamp")))
-    )
+    # Rows without a full key (NULL ids) share one join partition; adaptive execution's skew
+    # handling splits that partition, so they need no second pass over the data.
+    with_key = with_content.join(key_first, ORDER_KEY, "left")
 
     replayed = F.col("content_first") < F.col("arrived_at")
     corrected = (F.col("key_first") < F.col("arrived_at")) & ~replayed
