@@ -19,7 +19,8 @@ def events(spark, rows):
     return spark.createDataFrame(rows, EVENT_SCHEMA)
 
 
-def test_reference_two_row_case(spark):
+def test_two_row_case(spark):
+    # Made-up orders for the test.
     rows = [
         ("101", "C1", "P1", "ELECT.", 10, 20.0, 0.1, "UPI", "Mobile", T0, "f1", A1),
         ("102", "C2", None, "app", 10, -5.0, None, "UPI", "Mobile", T0, "f1", A1),
@@ -29,6 +30,7 @@ def test_reference_two_row_case(spark):
 
 
 def test_gate_is_strict_and_versions(spark):
+    # Made-up orders for the test.
     rows = [
         # quantity 0 scores 0.7 and fails the gate
         ("a", "C", "P", "x", 0, 1.0, 0.1, "UPI", "Mobile", T0, "f1", A1),
@@ -87,6 +89,7 @@ def test_revenue_agrees_across_summaries(spark, data_dir):
 
 
 def test_customer_preferences_and_exact_counts(spark):
+    # Made-up orders of one customer for the test.
     rows = [
         ("o1", "C1", "P", "Beauty", 1, 10.0, 0.5, "UPI", "Tablet", T0, "f1", A1),
         ("o2", "C1", "P", "Apparel", 2, 10.0, 0.0, "Wallet", "Mobile", T0, "f1", A1),

@@ -9,7 +9,7 @@ from orderpulse.functions.category import CATEGORY_ALIASES
 
 
 def python_normalize(cat):
-    """Plain-Python statement of the category rule, used as the reference."""
+    """Plain-Python statement of the category rule, used as the expected answer."""
     if cat is None or cat == "":
         return "Unknown"
     upper = cat.strip().upper()
@@ -27,7 +27,7 @@ def run_category(spark, values):
     return [r[0] for r in df.select(normalize_category("c")).collect()]
 
 
-def test_reference_category_cases(spark):
+def test_known_category_cases(spark):
     assert run_category(spark, ["ELECT.", "app", "BEAUTY PRODUCTS", None]) == ["Electronics", "Apparel", "Beauty", "Unknown"]
 
 
@@ -44,7 +44,7 @@ def test_category_matches_python(spark, values):
     assert run_category(spark, values) == [python_normalize(v) for v in values]
 
 
-def test_mask_reference_and_boundaries(spark):
+def test_mask_known_digest_and_boundaries(spark):
     df = spark.createDataFrame([("USER_123",), (None,), ("",), (" ",)], "c string")
     got = [r[0] for r in df.select(mask_customer_id("c")).collect()]
     assert got[0] == hashlib.sha256(b"USER_123").hexdigest()
@@ -58,7 +58,7 @@ def score(spark, rows):
     return [r[0] for r in df.select(quality_score("c", "p", "q", "u", "d")).collect()]
 
 
-def test_quality_reference_cases(spark):
+def test_quality_known_cases(spark):
     assert score(spark, [("C1", "P1", 10, 20.0, 0.1), (None, "P1", 10, 20.0, 0.1)]) == [1.0, 0.8]
 
 

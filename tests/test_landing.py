@@ -41,6 +41,7 @@ def test_rescue_keeps_bad_values(spark):
 
 
 def test_schema_inference(spark):
+    # Made-up JSON lines for the test.
     texts = ['{"a": 1, "b": 1, "c": true, "d": {"x": 1}, "e": null, "f": "x"}', '{"a": 2, "b": 2.5, "c": false, "f": 3}', "[1]", "oops"]
     got = {r.field_name: (r.json_type, r.present_lines, r.null_lines) for r in landing.infer_json_schema(lines(spark, texts)).collect()}
     assert got == {

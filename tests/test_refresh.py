@@ -15,6 +15,7 @@ SCHEMA = (
 
 
 def made_up_events(spark):
+    """Order events made up for the test: three weekly deliveries with a replay and corrections."""
     t = lambda d, h: dt.datetime(2026, 1, d, h, tzinfo=UTC)
     week = lambda w: dt.datetime(2026, 1, 5 + 7 * w, 3, tzinfo=UTC)
     rows = []

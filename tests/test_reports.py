@@ -6,6 +6,7 @@ UTC = dt.timezone.utc
 
 
 def test_write_metrics_parse(spark):
+    # Made-up write history for the test.
     rows = [
         ("t", 1, dt.datetime(2026, 1, 1, tzinfo=UTC), "WRITE", {"numOutputRows": "12", "numUpdatedRows": "x"}),
         ("t", 2, dt.datetime(2026, 1, 2, tzinfo=UTC), "OPTIMIZE", None),
@@ -21,6 +22,7 @@ def test_write_metrics_parse(spark):
 
 
 def test_lineage_normalises_names(spark):
+    # Made-up lineage edges and layers for the test.
     edges = spark.createDataFrame([("lake.shop.bronze_orders", "lake.shop.clean_orders"), ("lake.shop.clean_orders", "Lake.Shop.Category_Summary")], "src string, dst string")
     layers = spark.createDataFrame([("lake.shop.bronze_orders", "bronze"), ("lake.shop.orphan", "gold")], "table_name string, layer string")
     got = {r.table_name: (r.upstream, r.downstream) for r in reports.table_lineage(edges, layers).collect()}
@@ -32,6 +34,7 @@ def test_lineage_normalises_names(spark):
 
 def test_run_history_and_health(spark):
     t = lambda h: dt.datetime(2026, 1, 1, h, tzinfo=UTC)
+    # Made-up run log for the test.
     rows = [
         ("p1", "u1", "FULL_REFRESH", "RUNNING", t(1), None, ""),
         ("p1", "u1", "FULL_REFRESH", "COMPLETED", t(1), t(2), ""),

@@ -9,6 +9,7 @@ UTC = dt.timezone.utc
 
 def test_hourly_null_and_duplicate_percentages(spark):
     ts = dt.datetime(2026, 1, 5, 8, 10, tzinfo=UTC)
+    # Made-up ids for the test.
     rows = [("a", ts), ("a", ts), ("b", ts), (None, ts)]
     bronze = spark.createDataFrame(rows, "order_id string, event_timestamp timestamp")
     row = telemetry.hourly_volume_quality(bronze, ["order_id", "event_timestamp"]).first()
