@@ -308,7 +308,7 @@ def _training_features(spark: SparkSession, tables_dir: str, out: str) -> DataFr
     return write_table(features, f"{out}/training_features")
 
 
-def train_detector(spark: SparkSession, tables_dir: str, out: str | None = None):
+def _train_detector(spark: SparkSession, tables_dir: str, out: str | None = None):
     """Fit the detector on every store series and save it; returns (model, features, folder)."""
     out = out or new_run_dir(spark, "detector")
     train = _training_features(spark, tables_dir, out)
@@ -319,13 +319,13 @@ def train_detector(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 def detector_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the detector; returns its per-feature medians, baseline and weights."""
-    model, _, _ = train_detector(spark, tables_dir)
+    model, _, _ = _train_detector(spark, tables_dir)
     return model.feature_table(spark)
 
 
 def detector_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every hour of every store series with the trained forest."""
-    model, train, _ = train_detector(spark, tables_dir)
+    model, train, _ = _train_detector(spark, tables_dir)
     return model.score(train).select(
         "series_id",
         "run_hour",
@@ -338,20 +338,20 @@ def detector_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cause_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute each scenario vector to volume or schema quality by its weighted deviation."""
-    model, _, _ = train_detector(spark, tables_dir)
+    model, _, _ = _train_detector(spark, tables_dir)
     return detector_model.cause_attribution(model, read_table(spark, tables_dir, "scenario_vectors"))
 
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one alert record per flagged hour and return the alert table."""
-    model, train, out = train_detector(spark, tables_dir)
+    model, train, out = _train_detector(spark, tables_dir)
     alerts = detector_model.alert_records(model.score(train), SERIES_KEY, model.features)
     return write_table(alerts, f"{out}/anomaly_alerts")
 
 
 def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the newest hour of each store series with the saved detector."""
-    _, train, out = train_detector(spark, tables_dir)
+    _, train, out = _train_detector(spark, tables_dir)
     model = DetectorModel.load(spark, f"{out}/model")
     newest = train.groupBy("series_id").agg(F.max("run_hour").alias("run_hour"))
     latest_rows = train.join(newest, SERIES_KEY, "left_semi")
@@ -368,18 +368,18 @@ def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per labelled incident kind of the health table: how often the detector flags it, and why."""
-    model, train, _ = train_detector(spark, tables_dir)
+    model, train, _ = _train_detector(spark, tables_dir)
     return detector_model.incident_recall(model, train)
 
 
 def scenario_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, _ = train_detector(spark, tables_dir)
+    model, _, _ = _train_detector(spark, tables_dir)
     return detector_model.scenario_evaluation(model, read_table(spark, tables_dir, "scenario_vectors"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save, reload and compare: the reloaded model must score every scenario identically."""
-    trained, _, out = train_detector(spark, tables_dir)
+    trained, _, out = _train_detector(spark, tables_dir)
     reloaded = DetectorModel.load(spark, f"{out}/model", trained.features)
     vectors = read_table(spark, tables_dir, "scenario_vectors")
     first = trained.score(vectors).select(
