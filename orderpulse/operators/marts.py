@@ -1,8 +1,11 @@
 """The seven summary tables over clean orders, plus revenue totals.
 
 Each summary is one ``groupBy().agg()`` with partial aggregation, so a hot customer,
-product or day is combined map-side before its shuffle. Order counts named ``~orders``
-use HyperLogLog++ (``approx_count_distinct``, 5% relative standard error).
+product or day is combined map-side before its shuffle. Distinct order counts are
+estimated with a mergeable HyperLogLog sketch (Apache DataSketches, ``hll_sketch_agg``):
+a group keeps its distinct ids as an exact list until it grows large, then switches to
+4,096 registers (about 1.6% relative standard error). Small groups are therefore counted
+exactly, unlike ``approx_count_distinct``, whose registers can merge two ids into one.
 ``revenue`` is always ``quantity * unit_price`` with no discount.
 """
 
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 from orderpulse.functions.numeric import round_half_up
 from orderpulse.functions.timeutil import utc_hour_start
 
-APPROX_RSD = 0.05
+# log2 of the sketch's register count once a group leaves exact list mode.
+SKETCH_LG_K = 12
 
 
 def revenue() -> Column:
@@ -22,7 +26,8 @@ def revenue() -> Column:
 
 
 def approx_orders() -> Column:
-    return F.approx_count_distinct("order_id", APPROX_RSD)
+    """Estimated number of distinct order ids in the group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_LG_K))
 
 
 def hourly_order_metrics(clean: DataFrame) -> DataFrame:
