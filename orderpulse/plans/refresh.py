@@ -8,6 +8,7 @@ A pipeline lives in one folder:
   _processed_files/         which landing files each committed batch ingested
   _audit/                   one row per table write
   _run_log/                 one row per run state change
+  _rollup_*/                per-day rollups behind the lifetime summaries, by event_date
 
 Incremental runs ingest only files not yet processed. Every step is idempotent, so a run
 stopped anywhere and started again ends with the same tables:
@@ -15,9 +16,9 @@ stopped anywhere and started again ends with the same tables:
 * bronze rows of batch N are written with dynamic overwrite of the ``ingest_batch=N``
   partitions, so a repeated write replaces instead of duplicating;
 * clean orders are merged by key into the touched dates only (staged first, then swapped);
-* summaries keyed by day are recomputed for the touched dates only; the lifetime summaries
-  (category, product, customer) are recomputed from clean orders, because corrections can
-  move rows between their groups;
+* summaries keyed by day, and per-day rollups of the lifetime summaries, are recomputed for
+  the touched dates only; the lifetime summaries (category, product, customer) are then
+  aggregated from the rollups, whose measures all add or merge across days;
 * the batch is recorded as processed last, so an unfinished batch is simply redone.
 """
 
@@ -38,7 +39,7 @@ from orderpulse.config import (
     ORDER_KEY,
     SUMMARY_TABLES,
 )
-from orderpulse.operators import cleanse, marts
+from orderpulse.operators import cleanse, marts, rollups
 from orderpulse.operators.runs import append_run_state
 from orderpulse.sources.sinks import merge_partitions, table_exists
 from orderpulse.functions.timeutil import utc_date
@@ -55,7 +56,6 @@ DAY_KEYED = {
     "category_daily_metrics": "event_date",
     "product_daily_metrics": "event_date",
 }
-LIFETIME = ["category_summary", "product_performance", "customer_360"]
 
 BRONZE_COLUMNS = EVENT_COLUMNS + ["source_file", "arrived_at", "processing_time", "event_date"]
 
@@ -150,8 +150,7 @@ class Pipeline:
         audit.append((CLEAN_TABLE, _now(), "WRITE", count.get["n"], 0, 0, dropped.get["dropped"]))
 
         clean_table = self.table(CLEAN_TABLE)
-        plans = {name: (marts.SUMMARY_BUILDERS[name](clean_table), "static") for name in SUMMARY_TABLES}
-        audit.extend(self._write_summaries(plans))
+        audit.extend(self._refresh_summaries(clean_table, clean_table, "static"))
 
         files = events.select("source_file").distinct().withColumn("ingest_batch", F.lit(0).cast("long"))
         files.write.mode("overwrite").partitionBy("ingest_batch").parquet(self.path("_processed_files"))
@@ -202,13 +201,7 @@ class Pipeline:
         touched = changes.select("event_date").distinct()
         clean_table = self.table(CLEAN_TABLE)
         affected = clean_table.join(touched, "event_date", "left_semi")
-        plans = {
-            name: (marts.SUMMARY_BUILDERS[name](affected), "dynamic")
-            if name in DAY_KEYED
-            else (marts.SUMMARY_BUILDERS[name](clean_table), "static")
-            for name in SUMMARY_TABLES
-        }
-        audit.extend(self._write_summaries(plans))
+        audit.extend(self._refresh_summaries(clean_table, affected, "dynamic"))
 
         new_files.withColumn("ingest_batch", F.lit(batch).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -230,20 +223,40 @@ class Pipeline:
         )
         return int(count.get["n"])
 
-    def _write_summaries(self, plans: dict[str, tuple[DataFrame, str]]) -> list[tuple]:
-        """Write independent summaries as concurrent Spark jobs; audit rows in table order.
+    def _refresh_summaries(self, clean_table: DataFrame, affected: DataFrame, mode: str) -> list[tuple]:
+        """Rewrite the day-keyed summaries and rollups of the affected days, then the lifetime ones.
+
+        ``affected`` is the clean rows of the days to rebuild (all of them in a full refresh).
+        The lifetime summaries are aggregated from the per-day rollups, never from all clean
+        orders, so an incremental run reads only what its delivery touched plus the rollups.
+        """
+        first = {name: (marts.SUMMARY_BUILDERS[name](affected), mode) for name in DAY_KEYED}
+        first.update({name: (build(affected), mode) for name, build in rollups.ROLLUP_BUILDERS.items()})
+        done = self._write_concurrently(first)
+        products = self.spark.read.parquet(self.path("_rollup_product_day"))
+        customers = self.spark.read.parquet(self.path("_rollup_customer_day"))
+        preferences = self.spark.read.parquet(self.path("_rollup_customer_preferences_day"))
+        second = {
+            "category_summary": (rollups.category_summary(products), "static"),
+            "product_performance": (rollups.product_performance(products), "static"),
+            "customer_360": (rollups.customer_360(customers, preferences), "static"),
+        }
+        done.update(self._write_concurrently(second))
+        return [(name, done[name][1], "WRITE", done[name][0], 0, 0, 0) for name in SUMMARY_TABLES]
+
+    def _write_concurrently(self, plans: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, dt.datetime]]:
+        """Write independent tables as concurrent Spark jobs: (rows, commit time) per table.
 
-        Each summary is a small job over clean orders; submitting them together lets the
-        scheduler fill idle executor slots instead of running them one after another.
+        Each is a small job; submitting them together lets the scheduler fill idle executor
+        slots instead of running them one after another.
         """
         with ThreadPoolExecutor(max_workers=len(plans)) as pool:
             futures = {name: pool.submit(self._write_summary, name, df, mode) for name, (df, mode) in plans.items()}
-            done = {name: (future.result(), _now()) for name, future in futures.items()}
-        return [(name, done[name][1], "WRITE", done[name][0], 0, 0, 0) for name in plans]
+            return {name: (future.result(), _now()) for name, future in futures.items()}
 
     def _write_summary(self, name: str, df: DataFrame, mode: str) -> int:
         count = Observation(f"{name}_rows")
-        if name in DAY_KEYED:
+        if name in DAY_KEYED or name in rollups.ROLLUP_BUILDERS:
             if name == "hourly_order_metrics":
                 df = df.withColumn("event_date", utc_date("hour_start"))
             observed = df.hint("rebalance", "event_date").observe(count, F.count(F.lit(1)).alias("n"))
