@@ -23,14 +23,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables, checkpoints and model files below it, so the folder must be
     visible to every executor (a distributed file system or object store on a cluster).
+    A session that names no checkpoint folder falls back to a folder in its SQL warehouse
+    (``spark.sql.warehouse.dir``), the other location a cluster configures as shared.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by all executors"
-        )
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_orderpulse_work"
     return configured.rstrip("/")
 
 

@@ -227,6 +227,72 @@ def _versioned_snapshot(path: str):
     return write
 
 
+def _versioned_merge(path: str, keys: list[str]):
+    """A ``foreachBatch`` sink for update-mode summaries: version N = version N-1 with the
+    groups updated by batch N replaced. Keys compare NULL-safe (a NULL customer or product
+    is a group of its own); a replayed batch rewrites the same version."""
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        session = updates.sparkSession
+        current = updates
+        previous = _earlier(session, path, "version", batch_id)
+        if previous is not None:
+            last = previous.agg(F.max("version")).first()[0]
+            if last is not None:
+                old = previous.where(F.col("version") == last).drop("version")
+                match = None
+                for key in keys:
+                    cond = old[key].eqNullSafe(updates[key])
+                    match = cond if match is None else match & cond
+                current = old.join(updates, match, "left_anti").unionByName(updates)
+        _partition_write(current.withColumn("version", F.lit(batch_id).cast("long")), path, "version")
+
+    return merge
+
+
+def _merge_by_day(path: str, work_dir: str, keys: list[str]):
+    """A ``foreachBatch`` sink for day-keyed summaries: replace the updated groups inside the
+    touched day partitions only."""
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        merge_partitions(updates, path, f"{work_dir}/_staging/batch={batch_id}", keys, "event_date", prefer_changes=True)
+
+    return merge
+
+
+# How each summary is kept: complete mode for summaries with one row per category or day,
+# update mode with a keyed merge for those whose groups grow with products and customers.
+RUNNING_SUMMARY_KEYS = {
+    "daily_business_metrics": ("complete", ["event_date"]),
+    "category_summary": ("complete", ["category"]),
+    "category_daily_metrics": ("by_day", ["event_date", "category"]),
+    "product_daily_metrics": ("by_day", ["event_date", "product_id", "category"]),
+    "product_performance": ("versioned", ["product_id", "category"]),
+    "customer_360": ("versioned", ["customer_id"]),
+}
+
+
+def stream_running_summary(spark: SparkSession, landing_dir: str, work_dir: str, name: str) -> DataFrame:
+    """Keep one summary current from a stream of order events with no watermark.
+
+    First arrivals of each key count (later corrections of a key are ignored), late rows
+    always count, and the summary is updated after every micro-batch.
+    """
+    style, keys = RUNNING_SUMMARY_KEYS[name]
+    summary = marts.SUMMARY_BUILDERS[name](first_arrivals(order_file_stream(spark, landing_dir)))
+    path = f"{work_dir}/{name}"
+    if style == "complete":
+        writer = summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path))
+    elif style == "by_day":
+        writer = summary.writeStream.outputMode("update").foreachBatch(_merge_by_day(path, work_dir, keys))
+    else:
+        writer = summary.writeStream.outputMode("update").foreachBatch(_versioned_merge(path, keys))
+    _run(writer, f"{work_dir}/_checkpoint")
+    if style == "by_day":
+        return spark.read.parquet(path).select(*summary.columns)
+    return _latest_version(spark, path).select(*summary.columns)
+
+
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.parquet(path)
     latest = versions.agg(F.max("version")).first()[0]
