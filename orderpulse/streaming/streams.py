@@ -301,24 +301,12 @@ def _latest_version(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_category_summary(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Lifetime category summary kept current batch by batch; late rows always count."""
-    summary = marts.category_summary(first_arrivals(order_file_stream(spark, landing_dir)))
-    path = f"{work_dir}/category_summary"
-    _run(
-        summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path)),
-        f"{work_dir}/_checkpoint",
-    )
-    return _latest_version(spark, path)
+    return stream_running_summary(spark, landing_dir, work_dir, "category_summary")
 
 
 def stream_daily_business_metrics(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Daily business summary kept current batch by batch, HyperLogLog order counts included."""
-    summary = marts.daily_business_metrics(first_arrivals(order_file_stream(spark, landing_dir)))
-    path = f"{work_dir}/daily_business_metrics"
-    _run(
-        summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path)),
-        f"{work_dir}/_checkpoint",
-    )
-    return _latest_version(spark, path)
+    """Daily business summary kept current batch by batch, sketch-based order counts included."""
+    return stream_running_summary(spark, landing_dir, work_dir, "daily_business_metrics")
 
 
 # ---------------------------------------------------------------------------------------
