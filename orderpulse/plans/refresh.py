@@ -180,7 +180,12 @@ class Pipeline:
         dropped = int(dropped_obs.get["dropped"])
         changes = self.spark.read.parquet(changes_path)
         if table_exists(self.spark, self.path(CLEAN_TABLE)):
-            existing_keys = self.table(CLEAN_TABLE).select(*ORDER_KEY)
+            # A key's event date is part of the key, so only the batch's dates can hold it:
+            # the semi-join on event_date lets Spark prune the other date partitions.
+            batch_dates = changes.select("event_date").distinct()
+            existing_keys = (
+                self.table(CLEAN_TABLE).join(batch_dates, "event_date", "left_semi").select(*ORDER_KEY)
+            )
             stats = changes.join(existing_keys.withColumn("_old", F.lit(1)), ORDER_KEY, "left").agg(
                 F.count(F.lit(1)).alias("n"), F.count("_old").alias("updated")
             ).first()
