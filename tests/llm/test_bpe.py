@@ -1,3 +1,4 @@
+import functools
 import hashlib
 import os
 import random
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 from orderpulse.llm.bpe import Encoder, encode_documents, read_vocabulary
 
 
+@functools.cache
 def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
