@@ -72,6 +72,13 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> n
     return mix((sums[stops] - sums[starts]) * powers(_INVERSE, len(symbols) + 1)[starts])
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every `size` neighbouring bytes; equal bytes have equal hashes anywhere."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * powers(_INVERSE, len(data))[: max(0, len(data) - size + 1)])
+
+
 def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Folded bytes, word starts, word stops, and the number of words before each text.
 
