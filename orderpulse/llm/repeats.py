@@ -128,6 +128,14 @@ def sorted_ranks(rows: np.ndarray) -> np.ndarray:
     return np.unique(ranks, return_inverse=True)[1]
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of bytes."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for at in range(0, rows.shape[1], 4):
+        hashes = mix(hashes * np.uint64(3) + np.ascontiguousarray(rows[:, at : at + 4]).view(np.uint32).ravel())
+    return hashes
+
+
 def shared_keys(table: pa.Table, parts: int) -> pa.Table:
     """Of one part of all anchors: the keys that several documents have, for each bucket of documents."""
     ids = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in table["ids"].to_pylist()])
@@ -148,18 +156,19 @@ def earlier_copies(table: pa.Table, parts: int) -> pa.Table:
     around = joined(table["around"], "u1").reshape(-1, AROUND)
     ids, texts, at, left, right = (joined(table[x], t) for x, t in (("ids", "i8"), ("texts", "i8"), ("at", "i4"), ("left", "u1"), ("right", "u1")))
     # Surroundings that are equal, ends of texts included, count as one, owned by the first document.
-    whole = np.concatenate([around, left[:, None], right[:, None]], axis=1)
-    hashes = window_hashes(whole.ravel(), whole.shape[1])[:: whole.shape[1]]
+    hashes = mix(row_hashes(around) + left.astype(np.uint64) * np.uint64(256) + right)
     order = np.lexsort((ids, hashes))
     first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)])
     owner = np.repeat(order[first], np.diff(first, append=len(order)))
-    covered = (ids[order] > ids[owner]) & (whole[order] == whole[owner]).all(1)
+    covered = (ids[order] > ids[owner]) & (left[order] == left[owner]) & (right[order] == right[owner])
+    for low in range(0, len(order), ROWS_AT_ONCE):
+        some = slice(low, low + ROWS_AT_ONCE)
+        covered[some] &= (around[order[some]] == around[owner[some]]).all(1)
     repeated = order[covered]
     starts, stops, rows = [at[repeated] - left[repeated]], [at[repeated] + right[repeated]], [repeated]
     # All others may still share spans with surroundings that differ elsewhere.
     others = order[~covered]
-    key = window_hashes(around[others, BEFORE : BEFORE + KEY].ravel(), KEY)[::KEY] if len(others) else hashes[:0]
-    _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+    _, group, size = np.unique(row_hashes(around[others, BEFORE : BEFORE + KEY]), return_inverse=True, return_counts=True)
     several = size[group] > 1
     others, group = others[several], group[several]
     by_key = np.argsort(group, kind="stable")
