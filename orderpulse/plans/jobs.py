@@ -15,6 +15,7 @@ from orderpulse.config import EVENT_COLUMNS, ORDER_KEY
 from orderpulse.detector import model as detector_model
 from orderpulse.detector.model import DetectorModel
 from orderpulse.functions import mask_customer_id, normalize_category, quality_score
+from orderpulse.functions.timeutil import utc_date
 from orderpulse.functions.sqlfunctions import register_sql_functions
 from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
 from orderpulse.operators import telemetry as telemetry_ops
@@ -91,7 +92,7 @@ def rejected_orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     """Write every rejected bronze row, with its reasons, partitioned by arrival date."""
     out = new_run_dir(spark, "quarantine")
     rejected = cleanse.quarantine(bronze(spark, tables_dir)).withColumn(
-        "arrival_date", F.to_date(F.col("arrived_at"))
+        "arrival_date", utc_date("arrived_at")
     )
     written = write_partitioned(
         rejected, f"{out}/rejected_orders", "arrival_date", ["source_file"], ["order_id", "event_timestamp"]
@@ -272,16 +273,19 @@ def telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_telemetry(telemetry_rows: DataFrame, path: str, staging_path: str) -> DataFrame:
-    """Merge telemetry into its table: a recomputed hour replaces that hour's earlier row."""
-    dated = telemetry_rows.withColumn("run_month", F.trunc(F.to_date(F.col("run_timestamp")), "month"))
+    """Merge telemetry into its table: a recomputed hour replaces that hour's earlier row.
+
+    ``staging_path`` is a folder of this run's own.
+    """
+    dated = telemetry_rows.withColumn("run_month", F.trunc(utc_date("run_timestamp"), "month"))
     merged = merge_partitions(dated, path, staging_path, ["run_timestamp"], "run_month", prefer_changes=True)
     return merged.drop("run_month")
 
 
-def monitoring_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the hourly monitoring table and write it, one row per hour."""
-    out = new_run_dir(spark, "telemetry")
-    return write_telemetry(telemetry(spark, tables_dir), f"{out}/pipeline_monitoring_metrics", f"{out}/_staging")
+def monitoring_telemetry(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Build the hourly monitoring table and merge it into the lasting ``table`` (by default a new one)."""
+    run = new_run_dir(spark, "telemetry")
+    return write_telemetry(telemetry(spark, tables_dir), table or f"{run}/pipeline_monitoring_metrics", f"{run}/_staging")
 
 
 def latest_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,11 +415,13 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_partitioned(rows, f"{out}/bronze_orders", "event_date", ["order_id"], ["source_file", "line_number"])
 
 
-def landing_json_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Write order events as JSON lines into a landing folder and read them back."""
-    out = new_run_dir(spark, "landing")
-    landing.write_json_lines(order_events(spark, tables_dir), f"{out}/orders", mode)
-    return landing.read_json_events(spark, f"{out}/orders")
+def landing_json_write(
+    spark: SparkSession, tables_dir: str, mode: str = "overwrite", folder: str | None = None
+) -> DataFrame:
+    """Write order events as JSON lines into a landing folder (by default a new one) and read them back."""
+    folder = folder or f"{new_run_dir(spark, 'landing')}/orders"
+    landing.write_json_lines(order_events(spark, tables_dir), folder, mode)
+    return landing.read_json_events(spark, folder)
 
 
 # ---------------------------------------------------------------------------------------

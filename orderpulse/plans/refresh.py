@@ -30,6 +30,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from orderpulse.config import (
     BRONZE_TABLE,
@@ -40,8 +41,9 @@ from orderpulse.config import (
     SUMMARY_TABLES,
 )
 from orderpulse.operators import cleanse, marts, rollups
-from orderpulse.operators.runs import append_run_state
-from orderpulse.sources.sinks import merge_partitions, table_exists
+from orderpulse.operators.runs import RUN_LOG_SCHEMA, append_run_state
+from orderpulse.sources.landing import EVENT_SCHEMA
+from orderpulse.sources.sinks import merge_partitions, table_exists, write_table
 from orderpulse.functions.timeutil import utc_date
 
 AUDIT_SCHEMA = (
@@ -49,6 +51,11 @@ AUDIT_SCHEMA = (
     "rows_updated bigint, rows_deleted bigint, rows_dropped bigint"
 )
 
+PROCESSED_SCHEMA = "source_file string, ingest_batch bigint"
+EVENT_FILE_SCHEMA = StructType(
+    [*EVENT_SCHEMA.fields, StructField("source_file", StringType()), StructField("arrived_at", TimestampType())]
+)
+
 # Summaries whose rows belong to one day, and the column that names the day.
 DAY_KEYED = {
     "hourly_order_metrics": "hour_start",
@@ -71,6 +78,7 @@ class Pipeline:
         self.spark = spark
         self.root = root.rstrip("/")
         self.pipeline_id = pipeline_id
+        self._schemas: dict[str, StructType] = {}
 
     # -- paths and readers -------------------------------------------------------------
 
@@ -79,7 +87,7 @@ class Pipeline:
 
     def table(self, name: str) -> DataFrame:
         """A pipeline table as its query defines it (partition helper columns dropped)."""
-        df = self.spark.read.parquet(self.path(name))
+        df = self._read(name)
         if name == BRONZE_TABLE:
             return df.select(*BRONZE_COLUMNS)
         if name == CLEAN_TABLE:
@@ -88,16 +96,31 @@ class Pipeline:
             return df.drop("event_date")
         return df
 
+    def _read(self, name: str) -> DataFrame:
+        """A table with its known columns, which the files of an empty table cannot tell."""
+        if name not in self._schemas:
+            bronze = cleanse.bronze_from_events(self.spark.createDataFrame([], EVENT_FILE_SCHEMA))
+            if name == BRONZE_TABLE:
+                empty = bronze.withColumn("ingest_batch", F.lit(0).cast("long"))
+            elif name == CLEAN_TABLE:
+                empty = cleanse.clean_orders(bronze)
+            else:
+                empty = {**marts.SUMMARY_BUILDERS, **rollups.ROLLUP_BUILDERS}[name](cleanse.clean_orders(bronze))
+                if name == "hourly_order_metrics":
+                    empty = empty.withColumn("event_date", utc_date("hour_start"))
+            self._schemas[name] = empty.schema
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+
     def run_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("_run_log"))
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path("_run_log"))
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("_audit"))
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path("_audit"))
 
     def processed_files(self) -> DataFrame:
         if not table_exists(self.spark, self.path("_processed_files")):
-            return self.spark.createDataFrame([], "source_file string, ingest_batch long")
-        return self.spark.read.parquet(self.path("_processed_files"))
+            return self.spark.createDataFrame([], PROCESSED_SCHEMA)
+        return self.spark.read.schema(PROCESSED_SCHEMA).parquet(self.path("_processed_files"))
 
     # -- runs ----------------------------------------------------------------------------
 
@@ -114,10 +137,13 @@ class Pipeline:
             )
             raise
         append_run_state(self.spark, log, self.pipeline_id, update_id, run_type, "COMPLETED", start, _now(), "")
-        audit = self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
-        audit.coalesce(1).write.mode("append").parquet(self.path("_audit"))
         return self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
 
+    def _record(self, audit: list[tuple], *rows: tuple) -> None:
+        """Append the audit rows of writes that have just committed."""
+        self.spark.createDataFrame(list(rows), AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_audit"))
+        audit.extend(rows)
+
     def full_refresh(self, events: DataFrame) -> DataFrame:
         """Recompute every table from all of ``events``; returns this run's nine audit rows."""
         return self._logged("FULL_REFRESH", lambda: self._full(events))
@@ -130,14 +156,15 @@ class Pipeline:
 
     def _full(self, events: DataFrame) -> list[tuple]:
         audit: list[tuple] = []
+        # Forget what was ingested before bronze is replaced: if this run stops, the next one starts afresh.
+        self._write_processed(self.spark.createDataFrame([], PROCESSED_SCHEMA), "static")
         bronze = cleanse.bronze_from_events(events).withColumn("ingest_batch", F.lit(0).cast("long"))
         written = self._write_bronze(bronze, mode="static")
-        audit.append((BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
+        self._record(audit, (BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
 
         staged = self.table(BRONZE_TABLE)
-        dropped = Observation("dropped")
-        observed = staged.observe(dropped, F.count_if(~cleanse.keep_condition()).alias("dropped"))
-        clean = cleanse.clean_orders(observed)
+        dropped = staged.where(~cleanse.keep_condition()).count()
+        clean = cleanse.clean_orders(staged)
         count = Observation("clean_rows")
         (
             clean.hint("rebalance", "event_date")
@@ -147,15 +174,19 @@ class Pipeline:
             .partitionBy("event_date")
             .parquet(self.path(CLEAN_TABLE))
         )
-        audit.append((CLEAN_TABLE, _now(), "WRITE", count.get["n"], 0, 0, dropped.get["dropped"]))
+        self._record(audit, (CLEAN_TABLE, _now(), "WRITE", count.get["n"], 0, 0, dropped))
 
         clean_table = self.table(CLEAN_TABLE)
-        audit.extend(self._refresh_summaries(clean_table, clean_table, "static"))
+        self._record(audit, *self._refresh_summaries(clean_table, clean_table, "static"))
 
         files = events.select("source_file").distinct().withColumn("ingest_batch", F.lit(0).cast("long"))
-        files.write.mode("overwrite").partitionBy("ingest_batch").parquet(self.path("_processed_files"))
+        self._write_processed(files, "static")
         return audit
 
+    def _write_processed(self, files: DataFrame, mode: str) -> None:
+        writer = files.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy("ingest_batch").parquet(self.path("_processed_files"))
+
     # -- incremental refresh -----------------------------------------------------------------
 
     def _incremental(self, events: DataFrame) -> list[tuple]:
@@ -164,21 +195,19 @@ class Pipeline:
         batch = 0 if batch_row["b"] is None else int(batch_row["b"]) + 1
         new_events = events.join(processed.select("source_file"), "source_file", "left_anti")
         new_files = new_events.select("source_file").distinct()
-        if new_files.isEmpty():
+        delivery = new_files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("source_file")).alias("digest")).first()
+        if not delivery["n"]:
             return []
+        # A retry of the same delivery finds what this run has staged; one of a larger delivery does not.
+        staging = f"{self.root}/_staging/batch={batch}-{delivery['n']}-{delivery['digest']}"
         audit: list[tuple] = []
         bronze = cleanse.bronze_from_events(new_events).withColumn("ingest_batch", F.lit(batch).cast("long"))
-        written = self._write_bronze(bronze, mode="dynamic")
-        audit.append((BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
-
-        batch_rows = self.spark.read.parquet(self.path(BRONZE_TABLE)).where(F.col("ingest_batch") == batch)
-        batch_rows = batch_rows.select(*BRONZE_COLUMNS)
-        dropped_obs = Observation("dropped")
-        observed = batch_rows.observe(dropped_obs, F.count_if(~cleanse.keep_condition()).alias("dropped"))
-        changes_path = f"{self.root}/_staging/changes/batch={batch}"
-        cleanse.clean_orders(observed).write.mode("overwrite").parquet(changes_path)
-        dropped = int(dropped_obs.get["dropped"])
-        changes = self.spark.read.parquet(changes_path)
+        written = self._write_bronze(bronze, mode="dynamic" if batch else "static")
+        self._record(audit, (BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
+
+        batch_rows = self._read(BRONZE_TABLE).where(F.col("ingest_batch") == batch).select(*BRONZE_COLUMNS)
+        dropped = batch_rows.where(~cleanse.keep_condition()).count()
+        changes = write_table(cleanse.clean_orders(batch_rows), f"{staging}/changes")
         if table_exists(self.spark, self.path(CLEAN_TABLE)):
             # A key's event date is part of the key, so only the batch's dates can hold it:
             # the semi-join on event_date lets Spark prune the other date partitions.
@@ -196,21 +225,19 @@ class Pipeline:
         merge_partitions(
             changes,
             self.path(CLEAN_TABLE),
-            f"{self.root}/_staging/clean_orders/batch={batch}",
+            f"{staging}/clean_orders",
             ORDER_KEY,
             "event_date",
             winner_order=order,
         )
-        audit.append((CLEAN_TABLE, _now(), "MERGE", change_rows, updated, 0, dropped))
+        self._record(audit, (CLEAN_TABLE, _now(), "MERGE", change_rows, updated, 0, dropped))
 
         touched = changes.select("event_date").distinct()
         clean_table = self.table(CLEAN_TABLE)
         affected = clean_table.join(touched, "event_date", "left_semi")
-        audit.extend(self._refresh_summaries(clean_table, affected, "dynamic"))
+        self._record(audit, *self._refresh_summaries(clean_table, affected, "dynamic"))
 
-        new_files.withColumn("ingest_batch", F.lit(batch).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("ingest_batch").parquet(self.path("_processed_files"))
+        self._write_processed(new_files.withColumn("ingest_batch", F.lit(batch).cast("long")), "dynamic")
         return audit
 
     # -- writers ----------------------------------------------------------------------------
@@ -238,9 +265,9 @@ class Pipeline:
         first = {name: (marts.SUMMARY_BUILDERS[name](affected), mode) for name in DAY_KEYED}
         first.update({name: (build(affected), mode) for name, build in rollups.ROLLUP_BUILDERS.items()})
         done = self._write_concurrently(first)
-        products = self.spark.read.parquet(self.path("_rollup_product_day"))
-        customers = self.spark.read.parquet(self.path("_rollup_customer_day"))
-        preferences = self.spark.read.parquet(self.path("_rollup_customer_preferences_day"))
+        products = self._read("_rollup_product_day")
+        customers = self._read("_rollup_customer_day")
+        preferences = self._read("_rollup_customer_preferences_day")
         second = {
             "category_summary": (rollups.category_summary(products), "static"),
             "product_performance": (rollups.product_performance(products), "static"),
@@ -257,9 +284,9 @@ class Pipeline:
         """
         with ThreadPoolExecutor(max_workers=len(plans)) as pool:
             futures = {name: pool.submit(self._write_summary, name, df, mode) for name, (df, mode) in plans.items()}
-            return {name: (future.result(), _now()) for name, future in futures.items()}
+            return {name: future.result() for name, future in futures.items()}
 
-    def _write_summary(self, name: str, df: DataFrame, mode: str) -> int:
+    def _write_summary(self, name: str, df: DataFrame, mode: str) -> tuple[int, dt.datetime]:
         count = Observation(f"{name}_rows")
         if name in DAY_KEYED or name in rollups.ROLLUP_BUILDERS:
             if name == "hourly_order_metrics":
@@ -269,7 +296,7 @@ class Pipeline:
         else:
             writer = df.observe(count, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
         writer.parquet(self.path(name))
-        return int(count.get["n"])
+        return int(count.get["n"]), _now()
 
     # -- summary of the tables -------------------------------------------------------------------
 

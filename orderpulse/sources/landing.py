@@ -55,8 +55,15 @@ BRONZE_COLUMNS = (
 
 
 def parse_object(line: Column) -> Column:
-    """The line as ``map<string, variant>``; NULL unless the line is one JSON object."""
-    return F.from_json(line, "map<string,variant>")
+    """The line as ``map<string, variant>``; NULL unless the line is one JSON object.
+
+    The parser stops at the end of the first value, so the line is read as the only element of an
+    array and as the only field of an object: text after the object breaks at least one of them.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "map<string,variant>", strict)
+    return F.when((F.size(elements) == 1) & (F.size(field) == 1), F.try_element_at(elements, F.lit(1)))
 
 
 def json_kind(value: Column) -> Column:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table (lineage cut at the files)."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_back(df, path)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``written``, which an empty table's files cannot tell."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
 def write_partitioned(
@@ -35,7 +40,7 @@ def write_partitioned(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return read_back(df, path)
 
 
 def table_exists(spark, path: str) -> bool:
@@ -62,16 +67,30 @@ def merge_partitions(
     partitions at run time), unioned with the changes and reduced to one row per key: the
     greatest by ``winner_order``, or always the incoming row when ``prefer_changes``. The
     merged partitions are first written complete to ``staging_path`` and only then swapped
-    into the table with dynamic partition overwrite, so a retry after a failure reuses the
-    staged result and the merge stays idempotent.
+    into the table with dynamic partition overwrite. A swap that was stopped midway has already
+    deleted old partitions, so a retry that finds a complete staged result only repeats the swap.
+    ``staging_path`` must therefore be this batch's own, named for its number and its input.
     """
+    spark = changes.sparkSession
+    if not table_exists(spark, f"{staging_path}/_SUCCESS"):
+        _stage_merge(changes, path, staging_path, keys, partition_col, winner_order, prefer_changes, sort_cols)
+    (
+        read_back(changes, staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return read_back(changes, path)
+
+
+def _stage_merge(changes, path, staging_path, keys, partition_col, winner_order, prefer_changes, sort_cols) -> None:
     from orderpulse.operators.dedup import latest_by_key
 
-    spark = changes.sparkSession
-    columns = changes.columns
+    spark, columns = changes.sparkSession, changes.columns
     incoming = changes.withColumn("_incoming", F.lit(True))
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*columns).withColumn("_incoming", F.lit(False))
+        existing = read_back(changes, path).withColumn("_incoming", F.lit(False))
         touched = changes.select(partition_col).distinct()
         combined = existing.join(touched, partition_col, "left_semi").unionByName(incoming)
     else:
@@ -87,11 +106,3 @@ def merge_partitions(
         .partitionBy(partition_col)
         .parquet(staging_path)
     )
-    staged = spark.read.parquet(staging_path).select(*columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select(*columns)

@@ -38,6 +38,8 @@ LANDING_LINE_SCHEMA = StructType(
     ]
 )
 WATERMARK_DELAY = "1 hour"
+# File streams pass over files much older than the newest one; a backfill must not be lost that way.
+OLDEST_FILE = "36500d"
 ONE_HOUR = dt.timedelta(hours=1)
 
 
@@ -46,6 +48,7 @@ def order_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     return (
         spark.readStream.schema(ORDER_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", OLDEST_FILE)
         .parquet(landing_dir)
     )
 
@@ -79,14 +82,21 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 # overwrites only its own output.
 
 
+HOUR_SUMS = "hour_start timestamp, orders bigint, revenue double, discount_sum double, discount_rows bigint"
+FILE_FIGURES = (
+    "source_file string, arrived_at timestamp, watermark timestamp, late_rows bigint, "
+    "batch_max_event timestamp, batch_id bigint"
+)
+
+
 def _partition_write(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def _earlier(session: SparkSession, path: str, column: str, batch_id: int) -> DataFrame | None:
+def _earlier(session: SparkSession, path: str, column: str, batch_id: int, schema: StructType | str) -> DataFrame | None:
     if not table_exists(session, path):
         return None
-    return session.read.parquet(path).where(F.col(column) < batch_id)
+    return session.read.schema(schema).parquet(path).where(F.col(column) < batch_id)
 
 
 def _first_arrivals_with_files(events: DataFrame) -> DataFrame:
@@ -135,7 +145,7 @@ def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str
         surviving = batch.where(F.col("file_marker").isNull())
         files = batch.where(F.col("file_marker").isNotNull()).select("source_file", "arrived_at")
 
-        figures = _earlier(session, paths["files"], "batch_id", batch_id)
+        figures = _earlier(session, paths["files"], "batch_id", batch_id, FILE_FIGURES)
         top = None if figures is None else figures.agg(F.max("batch_max_event")).first()[0]
         watermark = None if top is None else top - ONE_HOUR
         batch_top = surviving.agg(F.max("event_timestamp")).first()[0]
@@ -164,7 +174,7 @@ def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str
             F.sum("discount").alias("discount_sum"),
             F.count("discount").alias("discount_rows"),
         )
-        previous = _earlier(session, paths["open"], "version", batch_id)
+        previous = _earlier(session, paths["open"], "version", batch_id, f"{HOUR_SUMS}, version bigint")
         if previous is not None:
             last = previous.agg(F.max("version")).first()[0]
             if last is not None:
@@ -194,7 +204,7 @@ def stream_hourly_window(spark: SparkSession, landing_dir: str, work_dir: str) -
     closed when their batch starts are dropped as late. Returns the emitted hours.
     """
     paths = hourly_watermark_stream(spark, landing_dir, work_dir)
-    hours = spark.read.parquet(paths["hours"])
+    hours = spark.read.schema(f"{HOUR_SUMS}, batch_id bigint").parquet(paths["hours"])
     return hours.select(
         "hour_start",
         F.col("orders").cast("bigint").alias("total_orders"),
@@ -206,7 +216,7 @@ def stream_hourly_window(spark: SparkSession, landing_dir: str, work_dir: str) -
 def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Per landing file: the watermark in force for its batch and the rows dropped as late."""
     paths = hourly_watermark_stream(spark, landing_dir, work_dir)
-    return spark.read.parquet(paths["files"]).select("source_file", "arrived_at", "watermark", "late_rows")
+    return spark.read.schema(FILE_FIGURES).parquet(paths["files"]).select("source_file", "arrived_at", "watermark", "late_rows")
 
 
 # ---------------------------------------------------------------------------------------
@@ -235,7 +245,8 @@ def _versioned_merge(path: str, keys: list[str]):
     def merge(updates: DataFrame, batch_id: int) -> None:
         session = updates.sparkSession
         current = updates
-        previous = _earlier(session, path, "version", batch_id)
+        schema = StructType([*updates.schema.fields, StructField("version", LongType())])
+        previous = _earlier(session, path, "version", batch_id, schema)
         if previous is not None:
             last = previous.agg(F.max("version")).first()[0]
             if last is not None:
@@ -272,14 +283,16 @@ RUNNING_SUMMARY_KEYS = {
 }
 
 
-def stream_running_summary(spark: SparkSession, landing_dir: str, work_dir: str, name: str) -> DataFrame:
+def stream_running_summary(
+    spark: SparkSession, landing_dir: str, work_dir: str, name: str, files_per_batch: int = 1
+) -> DataFrame:
     """Keep one summary current from a stream of order events with no watermark.
 
     First arrivals of each key count (later corrections of a key are ignored), late rows
     always count, and the summary is updated after every micro-batch.
     """
     style, keys = RUNNING_SUMMARY_KEYS[name]
-    summary = marts.SUMMARY_BUILDERS[name](first_arrivals(order_file_stream(spark, landing_dir)))
+    summary = marts.SUMMARY_BUILDERS[name](first_arrivals(order_file_stream(spark, landing_dir, files_per_batch)))
     path = f"{work_dir}/{name}"
     if style == "complete":
         writer = summary.writeStream.outputMode("complete").foreachBatch(_versioned_snapshot(path))
@@ -289,12 +302,12 @@ def stream_running_summary(spark: SparkSession, landing_dir: str, work_dir: str,
         writer = summary.writeStream.outputMode("update").foreachBatch(_versioned_merge(path, keys))
     _run(writer, f"{work_dir}/_checkpoint")
     if style == "by_day":
-        return spark.read.parquet(path).select(*summary.columns)
-    return _latest_version(spark, path).select(*summary.columns)
+        return spark.read.schema(summary.schema).parquet(path).select(*summary.columns)
+    return _latest_version(spark, path, summary.schema).select(*summary.columns)
 
 
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.parquet(path)
+def _latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    versions = spark.read.schema(StructType([*schema.fields, StructField("version", LongType())])).parquet(path)
     latest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == latest).drop("version")
 
@@ -320,7 +333,10 @@ def bronze_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str) -
     micro-batch time. A replayed batch overwrites its own ``ingest_batch`` partitions.
     """
     lines = (
-        spark.readStream.schema(LANDING_LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+        spark.readStream.schema(LANDING_LINE_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", OLDEST_FILE)
+        .parquet(landing_dir)
     )
     path = f"{work_dir}/bronze_orders"
 
@@ -357,5 +373,6 @@ def clean_orders_upsert_stream(
         )
 
     _run(order_file_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(upsert), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    empty = cleanse.clean_orders(cleanse.bronze_from_events(spark.createDataFrame([], ORDER_FILE_SCHEMA)))
+    return spark.read.schema(empty.schema).parquet(path).select(*CLEAN_COLUMNS)
 
