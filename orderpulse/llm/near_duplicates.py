@@ -8,7 +8,8 @@ probability Jaccard similarity. Bands of registers give candidates, which their
 
 Documents with the same shingles are one node from the start. In each band's bucket all nodes are
 compared with one of them only, so the work is linear in the bucket however large it is. Buckets that
-hold several classes afterwards are searched again, for the closest nodes of different classes.
+hold several classes afterwards are searched again, block by block, for the closest nodes of different
+classes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAST_SIMILARITY = 0.8
 #: At a similarity of 0.8 one pair in 12,000 shares no band; at 0.85 one in 900,000.
 BANDS, BAND_REGISTERS = 40, 7
 REGISTERS = BANDS * BAND_REGISTERS
+#: A bucket with more nodes than this is compared in several tasks.
+BLOCK_NODES = 20_000
 
 
 def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -112,25 +115,49 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def closest_strangers(table: pa.Table) -> pa.Table:
-    """In one bucket, for each node outside the largest class the closest one of each other class.
+    """For each node that seeks, the closest of the others in every class but its own.
 
     Only nodes that agree on at least 0.65 of the registers count.
     """
     low = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(len(table), REGISTERS)
     _, part = np.unique(table["class"].to_numpy(), return_inverse=True)
-    order = np.argsort(part, kind="stable")
-    low, part, nodes = low[order], part[order], table["node"].to_numpy()[order]
-    starts, a, b = np.flatnonzero(np.diff(part, prepend=-1)), [], []
-    for row in np.flatnonzero(part != np.bincount(part).argmax()):
-        agreed = (low[row] == low).mean(1)
-        agreed[part == part[row]] = 0
+    nodes, seeks = table["node"].to_numpy(), table["seeks"].to_numpy()
+    others = np.flatnonzero(~seeks)
+    others = others[np.argsort(part[others], kind="stable")]
+    low_others, part_others, a, b = low[others], part[others], [], []
+    starts = np.flatnonzero(np.diff(part_others, prepend=-1))
+    for row in np.flatnonzero(seeks) if len(others) else ():
+        agreed = (low[row] == low_others).mean(1)
+        agreed[part_others == part[row]] = 0
         for start, best in zip(starts, np.maximum.reduceat(agreed, starts)):
             if best >= 0.65:
                 a.append(nodes[row])
-                b.append(nodes[start + int(np.argmax(agreed[start:] == best))])
+                b.append(nodes[others[start + int(np.argmax(agreed[start:] == best))]])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal buckets that hold several classes to blocks of about BLOCK_NODES nodes.
+
+    members: bucket, node, class. Every node outside its bucket's largest class seeks: it meets all
+    blocks of the bucket, whatever the bucket's size, and no task holds more than two blocks.
+    """
+    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("size", "class")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("classes")).where("classes > 1")
+
+    def blocks_for(n):
+        return F.ceil(n / BLOCK_NODES).cast("int")
+
+    def own(n):
+        return F.pmod(F.xxhash64("node"), n).cast("int")
+
+    others, seekers = blocks_for(F.col("size")), blocks_for(F.col("size") - F.col("largest.size"))
+    places = F.transform(F.sequence(F.lit(0), seekers - 1), lambda k: F.struct(F.lit(False).alias("seeks"), own(others).alias("block"), k.alias("seekers")))
+    sought = F.transform(F.sequence(F.lit(0), others - 1), lambda k: F.struct(F.lit(True).alias("seeks"), k.alias("block"), own(seekers).alias("seekers")))
+    places = F.when(F.col("class") == F.col("largest.class"), places).otherwise(F.concat(places, sought))
+    return members.join(mixed, "bucket").select("bucket", "node", "class", F.inline(places))
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write df to the shared folder and read it back, so that no later step depends on executors."""
     df.write.parquet(f"{folder}/{name}")
@@ -186,10 +213,9 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     links = verified(shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "links")
     classes = connected(links, folder, "classes")
-    members = shared.where("n > 2").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    mixed = members.groupBy("bucket").agg(F.min("class").alias("low_class"), F.max("class").alias("high_class")).where("low_class < high_class").select("bucket")
-    strangers = (members.join(mixed, "bucket", "left_semi").select("bucket", "node", "class").join(drawn.select("node", "low"), "node")
-                 .groupBy("bucket").applyInArrow(closest_strangers, "a bigint, b bigint"))
+    members = shared.where("n > 2").join(classes, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
+    strangers = (in_blocks(members).join(drawn.select("node", "low"), "node")
+                 .groupBy("bucket", "block", "seekers").applyInArrow(closest_strangers, "a bigint, b bigint"))
     strangers = stored(strangers.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), folder, "strangers")
     if not strangers.isEmpty():
         more = verified(strangers, "more-links")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+from orderpulse.llm import near_duplicates
 from orderpulse.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from orderpulse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from orderpulse.llm.repeats import remove_repeats, sorted_ranks
@@ -74,3 +75,14 @@ def test_benchmark_passages_are_found_and_mapped_to_the_original(spark, made_up_
     clean = {r.doc_id for r in drop_contaminated(spark, made_up_docs, items).collect()}
     assert clean == set(range(len(made_up_texts))) - {4, 11}
     assert drop_contaminated(spark, made_up_docs, items.limit(0)).count() == made_up_docs.count()
+
+
+def test_nodes_of_small_classes_meet_all_blocks_of_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
+    classes = {node: 1 if node < 14 else 2 + node % 3 for node in range(23)}
+    members = spark.createDataFrame([(7, node, class_) for node, class_ in classes.items()] + [(8, 1, 1), (8, 2, 1)], 'bucket bigint, node bigint, class bigint')
+    groups = {}
+    for r in near_duplicates.in_blocks(members).collect():
+        groups.setdefault((r.bucket, r.block, r.seekers), {True: [], False: []})[r.seeks].append(r.node)
+    met = sorted((a, b) for group in groups.values() for a in group[True] for b in group[False])
+    assert met == sorted((a, b) for a in classes if classes[a] != 1 for b in classes)
