@@ -42,6 +42,11 @@ def impute(df: DataFrame, medians: dict[str, float], features: list[str]) -> Dat
     return df.withColumns(filled)
 
 
+def usable_stddev(value: float | None) -> float:
+    """A deviation to divide by: the smallest one allowed if there is none or it is 0."""
+    return config.ZERO_STDDEV if value is None or value == 0 or math.isnan(value) else float(value)
+
+
 @dataclass
 class DetectorModel:
     features: list[str]
@@ -95,10 +100,7 @@ class DetectorModel:
             *[F.stddev_samp(f).alias(f"std_{f}") for f in features],
         ).first()
         means = {f: float(stats[f"mean_{f}"]) for f in features}
-        stddevs = {}
-        for f in features:
-            s = stats[f"std_{f}"]
-            stddevs[f] = config.ZERO_STDDEV if s is None or s == 0 or math.isnan(s) else float(s)
+        stddevs = {f: usable_stddev(stats[f"std_{f}"]) for f in features}
         psi = min(max_samples, n)
         samples = tree_samples(filled, key_cols, features, trees, seed, psi)
         nodes = fit_nodes(samples, features, seed, psi).toPandas()
@@ -262,6 +264,39 @@ def cause_attribution(model: DetectorModel, vectors: DataFrame) -> DataFrame:
     )
 
 
+def feature_baseline_drift(rows: DataFrame, boundary: Column | None = None) -> DataFrame:
+    """Per feature the median, mean and deviation before and from ``boundary`` on, and their changes.
+
+    By default the boundary splits the distinct hours in half, the middle one in the old window.
+    Missing values count as their window's median. A feature without any value in a window has NULLs.
+    """
+    spark = rows.sparkSession
+    if boundary is None:
+        hours = rows.select(F.unix_micros("run_hour").alias("hour")).distinct()
+        first_new = hours.orderBy("hour").offset((hours.count() + 1) // 2).limit(1).first()
+        boundary = F.timestamp_micros(F.lit(first_new.hour)) if first_new else F.lit(None).cast("timestamp")
+    window = F.when(F.col("run_hour") >= boundary, "new").otherwise("old")
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in config.FEATURES])
+    long = rows.select(window.alias("window"), F.inline(pairs)).withColumn("part", F.concat_ws(" ", "window", "feature"))
+    medians = exact_quantile(long, "part", "value", 0.5)
+    known = F.broadcast(spark.createDataFrame([(k, v) for k, v in medians.items() if v is not None], "part string, median double"))
+    value = F.when(F.col("value").isNull() | F.isnan("value"), F.col("median")).otherwise(F.col("value"))
+    # At most one row for each feature and window.
+    stats = {r.part: r for r in long.join(known, "part").groupBy("part").agg(
+        F.first("median").alias("median"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev")).collect()}
+    table = []
+    for position, feature in enumerate(config.FEATURES, 1):
+        line = [position, feature]
+        found = [stats.get(f"{name} {feature}") for name in ("old", "new")]
+        for measure in ("median", "mean", "stddev"):
+            old, new = [None if r is None else usable_stddev(r[measure]) if measure == "stddev" else r[measure] for r in found]
+            line += [old, new, None if old is None or new is None else new - old]
+        table.append(line)
+    columns = [f"{measure}_{side}" for measure in ("median", "mean", "stddev") for side in ("old", "new", "change")]
+    drift = spark.createDataFrame(table, "position int, feature string, " + ", ".join(f"{c} double" for c in columns))
+    return drift.select("position", "feature", *[round_half_up(F.col(c), 6).alias(c) for c in columns])
+
+
 def alert_records(scored: DataFrame, key_cols: list[str], features: list[str]) -> DataFrame:
     """One alert per anomaly: severity, cause percentages, likely cause and the filled features."""
     flagged = scored.where(F.col("anomaly_detected") == "YES")

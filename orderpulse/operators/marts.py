@@ -25,9 +25,14 @@ def revenue() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def counted_id() -> Column:
+    """Order id as sketches take it: they skip empty texts, so an empty id gets a stand-in."""
+    return F.when(F.col("order_id") == "", "\0").otherwise(F.col("order_id"))
+
+
 def approx_orders() -> Column:
     """Estimated number of distinct order ids in the group."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_LG_K))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(counted_id(), SKETCH_LG_K))
 
 
 def hourly_order_metrics(clean: DataFrame) -> DataFrame:

@@ -13,6 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.functions.timeutil import utc_hour_start
+
+
+def newest_hours(rows: DataFrame, events: DataFrame, n: int) -> DataFrame:
+    """The rows of the n newest hours that ``events`` has, found in a narrow scan.
+
+    The bound is a plain comparison of event times, which the file scan of ``rows`` takes over.
+    """
+    hours = events.select(F.unix_micros(utc_hour_start("event_timestamp")).alias("hour")).where("hour is not null").distinct()
+    oldest = hours.orderBy(F.col("hour").desc()).limit(n).agg(F.min("hour")).first()[0]
+    return rows if oldest is None else rows.where(F.col("event_timestamp") >= F.timestamp_micros(F.lit(oldest)))
+
 
 def last_n_hours(hourly: DataFrame, n: int = 24) -> DataFrame:
     """The N newest rows of the hourly metrics, newest first (rows present, not a clock range)."""

@@ -17,7 +17,7 @@ from orderpulse.detector.model import DetectorModel
 from orderpulse.functions import mask_customer_id, normalize_category, quality_score
 from orderpulse.functions.timeutil import utc_date
 from orderpulse.functions.sqlfunctions import register_sql_functions
-from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk
+from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk, trends
 from orderpulse.operators import telemetry as telemetry_ops
 from orderpulse.plans import refresh
 from orderpulse.sources import landing
@@ -164,7 +164,9 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_metrics_tool(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """Metrics for the last N hours: the newest N hourly rows, newest first."""
-    return topk.last_n_hours(marts.hourly_order_metrics(clean(spark, tables_dir)), hours)
+    rows = bronze(spark, tables_dir)
+    recent = topk.newest_hours(rows, rows.where(cleanse.keep_condition()), hours)
+    return topk.last_n_hours(marts.hourly_order_metrics(cleanse.clean_orders(recent)), hours)
 
 
 def top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -179,6 +181,25 @@ def top_products_by_day(spark: SparkSession, tables_dir: str, k: int = 5, day=No
     return topk.top_products_by_day(marts.product_daily_metrics(clean(spark, tables_dir)), k, day)
 
 
+# ---------------------------------------------------------------------------------------
+# Changes over time.
+
+
+def category_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_revenue_trend(marts.category_daily_metrics(clean(spark, tables_dir)))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.late_arrival_profile(bronze(spark, tables_dir))
+
+
+def order_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all accepted order versions, partitioned by event date."""
+    history = trends.order_change_history(bronze(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'order_history')}/order_change_history"
+    return write_partitioned(history, path, "event_date", ["order_id", "event_timestamp"]).drop("event_date")
+
+
 # ---------------------------------------------------------------------------------------
 # Profiles of raw events.
 
@@ -268,7 +289,10 @@ def table_lineage(spark: SparkSession, tables_dir: str, lookup: list[str] | None
 
 def telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring telemetry as a plan over bronze and clean orders."""
-    bronze_rows = bronze(spark, tables_dir)
+    return telemetry_of(bronze(spark, tables_dir))
+
+
+def telemetry_of(bronze_rows: DataFrame) -> DataFrame:
     return telemetry_ops.monitoring_telemetry(bronze_rows, cleanse.clean_orders(bronze_rows))
 
 
@@ -289,7 +313,9 @@ def monitoring_telemetry(spark: SparkSession, tables_dir: str, table: str | None
 
 
 def latest_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return telemetry_ops.latest_telemetry(telemetry(spark, tables_dir))
+    """The newest telemetry hour; its rolling features reach back six hours more."""
+    rows = bronze(spark, tables_dir)
+    return telemetry_ops.latest_telemetry(telemetry_of(topk.newest_hours(rows, rows, 7)))
 
 
 def series_telemetry_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,6 +366,12 @@ def detector_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feature_baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the detector's baseline moved between the older and the newer half of the health table."""
+    out = new_run_dir(spark, "baseline_drift")
+    return detector_model.feature_baseline_drift(_training_features(spark, tables_dir, out))
+
+
 def cause_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute each scenario vector to volume or schema quality by its weighted deviation."""
     model, _, _ = _train_detector(spark, tables_dir)
@@ -408,6 +440,10 @@ def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.infer_json_schema(read_table(spark, tables_dir, "landing_json"))
 
 
+def delivery_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.delivery_schema_check(read_table(spark, tables_dir, "landing_json"))
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw landing lines into bronze and write it partitioned by event date."""
     out = new_run_dir(spark, "bronze")

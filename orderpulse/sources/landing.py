@@ -54,6 +54,11 @@ BRONZE_COLUMNS = (
 )
 
 
+def delivery_folder(source_file: Column | str) -> Column:
+    """The folder of a landing file: its path before the last slash, empty without one."""
+    return F.regexp_extract(source_file, r"(?s)^(.*)/", 1)
+
+
 def parse_object(line: Column) -> Column:
     """The line as ``map<string, variant>``; NULL unless the line is one JSON object.
 
@@ -128,6 +133,50 @@ def _typed_value(name: str, raw: Column, kind: Column) -> Column:
     return F.when((kind == "string") & text.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
+def _typed_fields(parsed: DataFrame) -> DataFrame:
+    """Append each event field as its type and, as `_rescue_<field>`, whether its value does not fit."""
+    typed, rescue = [], []
+    for name in EVENT_COLUMNS:
+        raw = F.try_element_at(F.col("m"), F.lit(name))
+        kind = json_kind(raw)
+        value = _typed_value(name, raw, kind)
+        typed.append(value.alias(name))
+        rescue.append((raw.isNotNull() & (kind != "null") & value.isNull()).alias(f"_rescue_{name}"))
+    return parsed.select("*", *typed, *rescue)
+
+
+def _is_rescued(field: Column) -> Column:
+    """Whether the value of a named field is rescued: unknown fields always are."""
+    decision = F
+    for name in EVENT_COLUMNS:
+        decision = decision.when(field == F.lit(name), F.col(f"_rescue_{name}"))
+    return decision.otherwise(F.lit(True))
+
+
+def delivery_schema_check(lines: DataFrame) -> DataFrame:
+    """Per delivery folder, the fields that are missing, unexpected or wrongly typed, with the lines affected.
+
+    Only lines that are JSON objects count. A delivery without any misses all expected fields.
+    """
+    parsed = lines.select(delivery_folder("source_file").alias("delivery"), parse_object(F.col("line")).alias("m"))
+    # Each line also gives a row without a field name, which counts the delivery's objects.
+    names = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.map_keys("m"), F.array().cast("array<string>")))
+    counts = (
+        _typed_fields(parsed)
+        .select("*", F.explode(names).alias("field_name"))
+        .groupBy("delivery", "field_name")
+        .agg(F.count("m").alias("objects"), F.count_if(_is_rescued(F.col("field_name"))).alias("rescued"))
+    )
+    expected = F.col("field_name").isin(EVENT_COLUMNS)
+    departing = counts.where("field_name is not null and rescued > 0").select(
+        "delivery", "field_name", F.when(expected, "mistyped").otherwise("unexpected").alias("problem"), F.col("rescued").alias("affected_lines")
+    )
+    wanted = counts.where("field_name is null").select(
+        "delivery", F.explode(F.array(*map(F.lit, EVENT_COLUMNS))).alias("field_name"), F.lit("missing").alias("problem"), F.col("objects").alias("affected_lines")
+    )
+    return departing.unionByName(wanted.join(counts.select("delivery", "field_name"), ["delivery", "field_name"], "left_anti").select(*departing.columns))
+
+
 def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Typed bronze rows from raw landing lines, rescuing what does not fit.
 
@@ -138,32 +187,8 @@ def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None)
     ingest_time = processing_time if processing_time is not None else F.current_timestamp()
     present = lines.where(strip_white_space(F.col("line")) != "")
     parsed = present.select("source_file", "line_number", "line", parse_object(F.col("line")).alias("m"))
-    typed = {}
-    rescue = {}
-    for name in EVENT_COLUMNS:
-        raw = F.try_element_at(F.col("m"), F.lit(name))
-        kind = json_kind(raw)
-        value = _typed_value(name, raw, kind)
-        typed[name] = value
-        rescue[name] = raw.isNotNull() & (kind != "null") & value.isNull()
-    with_values = parsed.select(
-        "*",
-        *[typed[name].alias(name) for name in EVENT_COLUMNS],
-        *[rescue[name].alias(f"_rescue_{name}") for name in EVENT_COLUMNS],
-    )
-
-    def keep(key: Column, _value: Column) -> Column:
-        decision = None
-        for name in EVENT_COLUMNS:
-            cond = key == F.lit(name)
-            decision = (
-                F.when(cond, F.col(f"_rescue_{name}"))
-                if decision is None
-                else decision.when(cond, F.col(f"_rescue_{name}"))
-            )
-        return decision.otherwise(F.lit(True))
-
-    rescued = F.map_filter(F.col("m"), keep)
+    with_values = _typed_fields(parsed)
+    rescued = F.map_filter(F.col("m"), lambda field, _value: _is_rescued(field))
     rescued_json = (
         F.when(F.col("m").isNull(), F.to_json(F.struct(F.col("line").alias("_line"))))
         .when(F.size(rescued) > 0, F.to_json(rescued))

@@ -12,10 +12,7 @@ or into Spark's own exactly-once file sink.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -40,7 +37,6 @@ LANDING_LINE_SCHEMA = StructType(
 WATERMARK_DELAY = "1 hour"
 # File streams pass over files much older than the newest one; a backfill must not be lost that way.
 OLDEST_FILE = "36500d"
-ONE_HOUR = dt.timedelta(hours=1)
 
 
 def order_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -72,21 +68,12 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------
 # Hourly windows with a watermark.
-#
-# Spark's own watermark filters late rows with the watermark of the *previous* micro-batch
-# and only advances it in between; when several landing files are waiting, no empty batch
-# runs between them, so a file would be judged against an older watermark than the files
-# before it imply. Here each file's batch is judged against the watermark from all earlier
-# batches. Keys stay in Spark's state store; the small running state (open hours, one
-# figure row per file) lives in tables partitioned by batch id, so a replayed batch
-# overwrites only its own output.
-
-
-HOUR_SUMS = "hour_start timestamp, orders bigint, revenue double, discount_sum double, discount_rows bigint"
-FILE_FIGURES = (
-    "source_file string, arrived_at timestamp, watermark timestamp, late_rows bigint, "
-    "batch_max_event timestamp, batch_id bigint"
-)
+
+HOURLY_COLUMNS = "hour_start timestamp, total_orders bigint, total_revenue double, avg_discount double"
+ARRIVALS = "source_file string, arrived_at timestamp, hour_start timestamp, arrived bigint, newest timestamp, batch_id bigint"
+# With this off, a micro-batch is judged by the watermark that all earlier ones have set; with it
+# on, Spark judges it by the watermark before that.
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _partition_write(df: DataFrame, path: str, column: str) -> None:
@@ -99,124 +86,60 @@ def _earlier(session: SparkSession, path: str, column: str, batch_id: int, schem
     return session.read.schema(schema).parquet(path).where(F.col(column) < batch_id)
 
 
-def _first_arrivals_with_files(events: DataFrame) -> DataFrame:
-    """Accepted first arrivals of each key, plus one marker row per landing file.
-
-    Deduplication is Spark's keyed state (``dropDuplicates``), so each batch looks up only
-    its own keys. Marker rows (``file_marker`` set, key NULL) survive once per file, so a
-    file whose rows were all rejected or repeated still reports on its batch.
-    """
-    bronze = cleanse.bronze_from_events(events)
-    accepted = bronze.where(cleanse.keep_condition()).select(
-        "source_file",
-        "arrived_at",
-        *ORDER_KEY,
-        F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
-        "quantity",
-        "unit_price",
-        F.lit(None).cast("string").alias("file_marker"),
-    )
-    markers = bronze.select(
-        "source_file",
-        "arrived_at",
-        F.lit(None).cast("string").alias("order_id"),
-        F.lit(None).cast("timestamp").alias("event_timestamp"),
-        F.lit(None).cast("double").alias("discount"),
-        F.lit(None).cast("bigint").alias("quantity"),
-        F.lit(None).cast("double").alias("unit_price"),
-        F.col("source_file").alias("file_marker"),
-    )
-    return accepted.unionByName(markers).dropDuplicates(ORDER_KEY + ["file_marker"])
-
-
-def hourly_watermark_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> dict[str, str]:
-    """Run the hourly windowed stream; returns the paths of its closed hours and late-row figures."""
-    paths = {
-        "open": f"{work_dir}/_open_hours",
-        "hours": f"{work_dir}/hourly_order_metrics",
-        "files": f"{work_dir}/late_rows",
-    }
-    hour_end = utc_hour_start("event_timestamp") + F.expr("INTERVAL 1 HOUR")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        tag = F.lit(batch_id).cast("long")
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        surviving = batch.where(F.col("file_marker").isNull())
-        files = batch.where(F.col("file_marker").isNotNull()).select("source_file", "arrived_at")
-
-        figures = _earlier(session, paths["files"], "batch_id", batch_id, FILE_FIGURES)
-        top = None if figures is None else figures.agg(F.max("batch_max_event")).first()[0]
-        watermark = None if top is None else top - ONE_HOUR
-        batch_top = surviving.agg(F.max("event_timestamp")).first()[0]
-        tops = [t for t in (top, batch_top) if t is not None]
-        next_watermark = max(tops) - ONE_HOUR if tops else None
-
-        wm = F.lit(watermark).cast("timestamp")
-        late = F.coalesce(hour_end <= wm, F.lit(False))
-        per_file = surviving.groupBy("source_file").agg(F.count_if(late).alias("late_rows"))
-        _partition_write(
-            files.join(per_file, "source_file", "left").select(
-                "source_file",
-                "arrived_at",
-                wm.alias("watermark"),
-                F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
-                F.lit(batch_top).cast("timestamp").alias("batch_max_event"),
-                tag.alias("batch_id"),
-            ),
-            paths["files"],
-            "batch_id",
-        )
-
-        partial = surviving.where(~late).groupBy(utc_hour_start("event_timestamp").alias("hour_start")).agg(
-            F.count("order_id").alias("orders"),
-            F.sum(marts.revenue()).alias("revenue"),
-            F.sum("discount").alias("discount_sum"),
-            F.count("discount").alias("discount_rows"),
-        )
-        previous = _earlier(session, paths["open"], "version", batch_id, f"{HOUR_SUMS}, version bigint")
-        if previous is not None:
-            last = previous.agg(F.max("version")).first()[0]
-            if last is not None:
-                partial = partial.unionByName(previous.where(F.col("version") == last).drop("version"))
-        state = partial.groupBy("hour_start").agg(
-            F.sum("orders").alias("orders"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("discount_sum").alias("discount_sum"),
-            F.sum("discount_rows").alias("discount_rows"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        nwm = F.lit(next_watermark).cast("timestamp")
-        closed = F.coalesce(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= nwm, F.lit(False))
-        _partition_write(state.where(closed).withColumn("batch_id", tag), paths["hours"], "batch_id")
-        _partition_write(state.where(~closed).withColumn("version", tag), paths["open"], "version")
-        state.unpersist()
-        batch.unpersist()
-
-    stream = _first_arrivals_with_files(order_file_stream(spark, landing_dir))
-    _run(stream.writeStream.foreachBatch(process), f"{work_dir}/_checkpoint")
-    return paths
-
-
 def stream_hourly_window(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Hourly order metrics over 1-hour event-time windows with a 1-hour watermark.
 
     Each hour is emitted once, when the watermark passes its end; rows of an hour already
     closed when their batch starts are dropped as late. Returns the emitted hours.
     """
-    paths = hourly_watermark_stream(spark, landing_dir, work_dir)
-    hours = spark.read.schema(f"{HOUR_SUMS}, batch_id bigint").parquet(paths["hours"])
-    return hours.select(
-        "hour_start",
-        F.col("orders").cast("bigint").alias("total_orders"),
-        F.col("revenue").alias("total_revenue"),
-        (F.col("discount_sum") / F.col("discount_rows")).alias("avg_discount"),
+    hours = (
+        first_arrivals(order_file_stream(spark, landing_dir))
+        .withWatermark("event_timestamp", WATERMARK_DELAY)
+        .groupBy(F.window("event_timestamp", "1 hour"))
+        .agg(F.count("order_id").alias("total_orders"), F.sum(marts.revenue()).alias("total_revenue"), F.avg("discount").alias("avg_discount"))
+        .select(F.col("window.start").alias("hour_start"), "total_orders", "total_revenue", "avg_discount")
     )
+    path = f"{work_dir}/hourly_order_metrics"
+    before = spark.conf.get(CHAINED_STATE, None)
+    spark.conf.set(CHAINED_STATE, "false")
+    try:
+        _run(hours.writeStream.format("parquet").outputMode("append").option("path", path), f"{work_dir}/_checkpoint")
+    finally:
+        spark.conf.unset(CHAINED_STATE) if before is None else spark.conf.set(CHAINED_STATE, before)
+    return spark.read.schema(HOURLY_COLUMNS).parquet(path)
 
 
 def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Per landing file: the watermark in force for its batch and the rows dropped as late."""
-    paths = hourly_watermark_stream(spark, landing_dir, work_dir)
-    return spark.read.schema(FILE_FIGURES).parquet(paths["files"]).select("source_file", "arrived_at", "watermark", "late_rows")
+    """Per landing file: the watermark in force for its batch and the rows the hourly windows drop as late.
+
+    The stream counts each file's first arrivals by hour. The watermark of a file is an hour before
+    the newest of the arrivals counted for earlier files.
+    """
+    bronze = cleanse.bronze_from_events(order_file_stream(spark, landing_dir))
+    accepted = bronze.where(cleanse.keep_condition()).select("source_file", "arrived_at", *ORDER_KEY)
+    # One row without a key for each file, so that a file with no accepted row is reported too.
+    files = bronze.select("source_file", "arrived_at", *[F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in ORDER_KEY])
+    marker = F.when(F.col("order_id").isNull(), F.col("source_file"))
+    arrivals = accepted.unionByName(files).withColumn("marker", marker).dropDuplicates([*ORDER_KEY, "marker"])
+    path = f"{work_dir}/arrivals"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("source_file", "arrived_at", utc_hour_start("event_timestamp").alias("hour_start")).agg(
+            F.count("event_timestamp").alias("arrived"), F.max("event_timestamp").alias("newest")
+        )
+        _partition_write(counted.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+
+    _run(arrivals.writeStream.foreachBatch(count), f"{work_dir}/_checkpoint")
+    counted = spark.read.schema(ARRIVALS).parquet(path)
+    # One row for each landing file.
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counted.groupBy("batch_id").agg(F.max("newest").alias("newest")).select(
+        "batch_id", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {WATERMARK_DELAY}")).alias("watermark")
+    )
+    late = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark")
+    return counted.join(marks, "batch_id").groupBy("source_file", "arrived_at").agg(
+        F.max("watermark").alias("watermark"), F.coalesce(F.sum(F.when(late, F.col("arrived"))), F.lit(0)).alias("late_rows")
+    )
 
 
 # ---------------------------------------------------------------------------------------
