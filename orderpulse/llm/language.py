@@ -100,20 +100,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
 
     A null text and one without a letter get `und` with score 0, as does any text if the model has
     no language. Repeated rows are judged one by one. keep_all_columns returns the rows of docs
-    that have a language instead, as they are.
+    whose text has a letter instead, as they are, even if the model has no language.
     """
     shared = spark.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            known = np.array([has_letter(x) for x in batch["text"].to_pylist()], bool) & bool(model.languages)
+            letters = np.array([has_letter(x) for x in batch["text"].to_pylist()], bool)
+            known = letters & bool(model.languages)
             best, score = np.zeros(len(known), np.int64), np.zeros(len(known))
             for at, seen in presence(batch["text"]) if model.languages else ():
                 shares = model.scores(seen)
                 best[at : at + len(seen)], score[at : at + len(seen)] = shares.argmax(1), shares.max(1)
             if keep_all_columns:
-                yield batch.filter(pa.array(known))
+                yield batch.filter(pa.array(letters))
                 continue
             names = pc.take(pa.array([*model.languages, "und"]), pa.array(np.where(known, best, len(model.languages))))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": names, "score": np.where(known, score, 0.0)})

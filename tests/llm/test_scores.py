@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from orderpulse.llm.language import document_languages, fit_language_model, identify_languages
 from orderpulse.llm.quality import document_quality, fit_quality_model, score_quality, term_rarity
 
@@ -34,3 +35,10 @@ def test_odd_texts_and_missing_labels(spark, made_up_docs, made_up_texts):
     labels = spark.createDataFrame([(5, 1), (12, 0), (14, 1), (None, 1), (8, None)], "doc_id bigint, quality int")
     scores = {r.doc_id: r.score for r in score_quality(spark, docs, fit_quality_model(docs, labels, rarity)).collect()}
     assert len(scores) == len(made_up_texts) and all(0 <= x <= 1 for x in scores.values())
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark, made_up_docs):
+    docs = made_up_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect() if r.doc_id not in (0, 1, 2, 15))
