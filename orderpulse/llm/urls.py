@@ -1,9 +1,12 @@
 """Filter web addresses: exact rules first, a character language model for all others.
 
-The model counts, for accepted and for rejected addresses, how often each character follows the one
-or two before it. Contexts of two characters fall back on shorter ones as far as they are rare. An
-address is rejected if its log-likelihood ratio for each character, rejected against accepted, is
-over a threshold calibrated on addresses that the counts leave out.
+The model counts, for accepted and for rejected hosts, how often each character follows the one or
+two before it. Contexts of two characters fall back on shorter ones as far as they are rare. An
+address is rejected if its host's log-likelihood ratio for each character, rejected against accepted,
+is over a threshold calibrated on whole hosts that the counts left out.
+
+Accepted examples come mostly from rules, which decide by top-level domain and path. The model must
+not learn what the rules look at as a sign of a good host, so it reads neither.
 """
 
 from __future__ import annotations
@@ -18,8 +21,15 @@ SYMBOLS = len(ALPHABET) + 1
 #: Host and path prefix of each rule, and its verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Words in a host that mark an address as one of the rejected examples to learn from.
-REJECTED_WORDS = ("spam", "casino", "pills", "viagra", "porn", "xxx", "poker", "jackpot", "warez", "escort")
+#: Parts of a host that mark an address as one of the rejected examples to learn from, wherever they stand.
+REJECTED_WORDS = ("spam", "casino", "pills", "viagra", "porn", "xxx", "poker", "jackpot", "warez", "escort", "gambl", "betting")
+
+#: The same for words that also occur inside harmless ones: these must stand alone, as in free-bets.
+REJECTED_ALONE = ("bet", "bets", "slots", "lotto", "lottery", "adult", "adults", "sex", "nude", "nudes", "ad", "ads", "adserver", "banner", "banners",
+                  "click", "clicks", "popup", "popups", "track", "tracker", "trackers", "tracking")
+
+#: Domains that only public and teaching institutions get; addresses there are accepted examples.
+INSTITUTIONS = r"\.(edu|gov|mil|int|(ac|edu|gov)\.[a-z]{2})$"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -41,9 +51,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return rule
 
 
-def character_cells(host: Column, path: Column) -> Column:
-    """For each character of an address a number that names it and the two before it."""
-    folded = F.concat(F.lit("::"), F.translate(F.lower(F.concat(host, path)), "123456789", "000000000"))
+def character_cells(host: Column) -> Column:
+    """For each character of a host, without its top-level domain, a number that names it and the two before it."""
+    folded = F.concat(F.lit("::"), F.translate(F.regexp_replace(host, r"\.[^.]*$", ""), "123456789", "000000000"))
 
     def code(at: Column) -> Column:
         # Characters outside the alphabet are at place 0.
@@ -55,7 +65,7 @@ def character_cells(host: Column, path: Column) -> Column:
 def log_ratios(examples: DataFrame, smoothing: float = 4.0) -> DataFrame:
     """One row with an array: for each cell the log-likelihood ratio of its character, rejected to accepted.
 
-    examples: cells of an address and whether it is rejected. The chance of a character after two
+    examples: cells of a host and whether it is rejected. The chance of a character after two
     others leans on that after one, and this on equal chances, with the weight of `smoothing` places.
     """
     cells = examples.select("rejected", F.explode("cells").alias("cell")).groupBy("cell").agg(
@@ -73,21 +83,23 @@ def log_ratios(examples: DataFrame, smoothing: float = 4.0) -> DataFrame:
 
 
 def mean_ratio(cells: Column, ratios: Column) -> Column:
-    """Log-likelihood ratio of an address for each of its characters; 0 for an empty one."""
+    """Log-likelihood ratio of a host for each of its characters; 0 for an empty one."""
     total = F.aggregate(cells, F.lit(0.0), lambda sum_, cell: sum_ + F.element_at(ratios, (cell + 1).cast("int")))
     return F.when(F.size(cells) > 0, total / F.size(cells)).otherwise(0.0)
 
 
-def calibrated_threshold(scored: DataFrame) -> float:
+def calibrated_threshold(scored: DataFrame) -> float | None:
     """The score over which rejected examples outweigh accepted ones with the fewest errors of both kinds.
 
-    Scores are counted in steps of 0.01. Without examples of both kinds nothing is over the threshold.
+    scored: score of each example, whether it is rejected, and whether it was set aside. Only those set
+    aside count, in steps of 0.01. None unless there are examples of both kinds among them and among the others.
     """
     step = F.least(F.greatest(F.round(F.col("score") * 100), F.lit(-1000)), F.lit(1000)).cast("int")
-    steps = scored.groupBy(step.alias("step")).agg(F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")).orderBy("step").collect()
+    counted = scored.groupBy("set_aside", step.alias("step")).agg(F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")).orderBy("step").collect()
+    if len({(r.set_aside, kind) for r in counted for kind in ("bad", "good") if r[kind]}) < 4:
+        return None
+    steps = [r for r in counted if r.set_aside]
     all_bad, all_good = sum(r.bad for r in steps), sum(r.good for r in steps)
-    if not all_bad or not all_good:
-        return float("inf")
     missed, errors = 0.0, [(1.0, -1001)]
     passed = 0.0
     for r in steps:
@@ -102,25 +114,29 @@ def calibrated_threshold(scored: DataFrame) -> float:
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Judge the url of every row: page_id, host, path, rule, verdict (allow or block) and score.
 
-    Rules decide first; the language model judges the rest by score. It learns from the addresses
-    themselves: those whose host has a word of REJECTED_WORDS are the rejected examples, all others
-    that no rule blocks the accepted ones. Two thirds of them are counted, one third calibrates the
-    threshold. A null address has an empty host and path and is allowed. Repeated rows count and are
-    judged one by one.
+    Rules decide first; the language model judges the rest by the score of their host. It learns from
+    the addresses themselves. Hosts with one of the rejected words are the rejected examples. Accepted
+    ones are those that a rule allows and those of institutions; nothing is learned from other hosts.
+    A third of the hosts calibrates the threshold for counts of the others; the scores then come from
+    the counts of all. With too few examples to calibrate, only the rejected ones are blocked. A null
+    address has an empty host and path and is allowed. Repeated rows count and are judged one by one.
     """
     host, path = host_and_path(F.coalesce("url", F.lit("")))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("cells", character_cells(F.col("host"), F.col("path")))
+    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("cells", character_cells(F.col("host")))
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
-    rejected = F.col("host").rlike("|".join(REJECTED_WORDS))
-    examples = judged.where((F.length("host") > 0) & (rejected | verdict.isNull() | (verdict == "allow"))).withColumn("rejected", rejected)
-    set_aside = F.crc32(F.concat("host", "path").cast("binary")) % 3 == 1
-    ratios, score = log_ratios(examples.where(~set_aside)).scalar(), mean_ratio(F.col("cells"), F.col("ratios")).alias("score")
-    threshold = calibrated_threshold(examples.where(set_aside).withColumn("ratios", ratios).select("rejected", score))
-    return (judged.withColumn("ratios", ratios).select("*", score)
-            .select("page_id", "host", "path", "rule", F.coalesce(verdict, F.when(F.col("score") > threshold, "block").otherwise("allow")).alias("verdict"), "score"))
+    rejected = F.col("host").rlike(f"{'|'.join(REJECTED_WORDS)}|(^|[^a-z])({'|'.join(REJECTED_ALONE)})([^a-z]|$)")
+    accepted = F.coalesce(verdict == "allow", F.col("host").rlike(INSTITUTIONS))
+    examples = judged.where((F.length("host") > 0) & (rejected | accepted)).select(
+        "cells", rejected.alias("rejected"), (F.crc32(F.col("host").cast("binary")) % 3 == 1).alias("set_aside"))
+    score = mean_ratio(F.col("cells"), F.col("ratios")).alias("score")
+    threshold = calibrated_threshold(
+        examples.withColumn("ratios", log_ratios(examples.where("not set_aside")).scalar()).select("rejected", "set_aside", score))
+    blocked = rejected if threshold is None else F.col("score") > threshold
+    return (judged.withColumn("ratios", log_ratios(examples).scalar()).select("*", score)
+            .select("page_id", "host", "path", "rule", F.coalesce(verdict, F.when(blocked, "block").otherwise("allow")).alias("verdict"), "score"))
 
 
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,3 +49,15 @@ def test_rules_decide_before_the_language_model(spark):
     assert (got[5].host, got[5].path, got[6].host, got[7].host) == ("", "", "", "")
     assert all(got[k].verdict == ("block" if "casino" in url else "allow") for k, url in rows if k >= 8)
     assert filter_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
+
+
+def test_nothing_is_learned_from_hosts_without_a_label(spark):
+    # Made-up hosts: the rejected kinds, look-alikes of them that have no label, and harmless ones.
+    bad = ["free-bets.example.com", "m.ads-track.example.com", "adult-x.example.com", "www.cheap-pills.example.com", "m.free-betz.example.com", "freebets.example.com"]
+    good = [f"{a}{b}.example" for a in ("garden", "museum", "harbour", "weather", "village") for b in ("house", "world", "notes", "paper", "guide")]
+    urls = [f"https://{host}/en/{k}" for host in bad for k in range(20)] + [f"https://{host}.{end}{k}" for host in good for end in ("org/fr/", "com/en/") for k in range(5)]
+    rows = [(k, url) for k, url in enumerate(urls)]
+    got = {r.host: r.verdict for r in filter_urls(spark.createDataFrame(rows, "page_id bigint, url string")).collect()}
+    assert got == {host: "block" for host in bad} | {f"{host}.{end}": "allow" for host in good for end in ("org", "com")}
+    alone = spark.createDataFrame([(1, "http://free-bets.example.com/"), (2, "http://alphabet.example.com/")], "page_id bigint, url string")
+    assert {r.page_id: r.verdict for r in filter_urls(alone).collect()} == {1: "block", 2: "allow"}
