@@ -1,10 +1,11 @@
 """Find documents that are nearly the same, at any scale of copying.
 
-A document is the weighted set of its five-word shingles. ProbMinHash draws a signature from it: each
-shingle's arrivals are a Poisson process with its weight as rate, every arrival falls in a random
-register, and each register keeps the shingle that came first; a document is done when no later
-arrival can come first anywhere. The share of registers on which two documents agree estimates their
-probability Jaccard similarity. Bands of registers give candidates, which their texts verify.
+A document is the set of its five-word shingles, however often it repeats one. ProbMinHash draws a
+signature from it: each shingle's arrivals are a Poisson process, all with the same rate, every arrival
+falls in a random register, and each register keeps the shingle that came first; a document is done
+when no later arrival can come first anywhere. The share of registers on which two documents agree
+estimates the Jaccard similarity of their sets, by which their texts verify the candidates that bands
+of registers give.
 
 Documents with the same shingles are one node from the start. In each band's bucket all nodes are
 compared with one of them only, so the work is linear in the bucket however large it is. Buckets that
@@ -33,8 +34,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 BLOCK_NODES = 20_000
 
 
-def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Of each block: first row, number of texts; text, hash and count of each text's distinct shingles.
+def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Of each block: first row, number of texts; text and hash of each text's distinct shingles.
 
     A text of fewer than five words, but not none, is one shingle.
     """
@@ -49,10 +50,10 @@ def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         order = np.lexsort((hashes, text))
         text, hashes = text[order], hashes[order]
         new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[: len(text)])
-        yield block.first, len(n_words), text[new], hashes[new], np.diff(new, append=len(text))
+        yield block.first, len(n_words), text[new], hashes[new]
 
 
-def signatures(texts: int, text: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def signatures(texts: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each text and register the element that arrives first."""
     first, winner = np.full(texts * REGISTERS, np.inf), np.zeros(texts * REGISTERS, np.uint64)
     time, done = np.zeros(len(hashes)), 0
@@ -60,7 +61,7 @@ def signatures(texts: int, text: np.ndarray, hashes: np.ndarray, weights: np.nda
         # Texts with few elements need many arrivals of each; these are drawn several at a time.
         steps = 1 if done < 3 else int(min(64, max(1, 200_000 // len(hashes))))
         draws = mix(hashes[:, None] + np.arange(done + 1, done + steps + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-        times = time[:, None] + np.cumsum(-np.log1p((draws >> np.uint64(11)) * -(2.0**-53)), axis=1) / weights[:, None]
+        times = time[:, None] + np.cumsum(-np.log1p((draws >> np.uint64(11)) * -(2.0**-53)), axis=1)
         cells = text[:, None] * REGISTERS + (mix(draws ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(first, cells.ravel(), times.ravel())
         came_first = times == first[cells]
@@ -70,7 +71,7 @@ def signatures(texts: int, text: np.ndarray, hashes: np.ndarray, weights: np.nda
         latest = np.zeros(texts)
         latest[live] = first.reshape(texts, REGISTERS)[live].max(1)
         going_on = time < latest[text]
-        text, hashes, weights, time = text[going_on], hashes[going_on], weights[going_on], time[going_on]
+        text, hashes, time = text[going_on], hashes[going_on], time[going_on]
     return winner.reshape(texts, REGISTERS)
 
 
@@ -84,9 +85,8 @@ def digests(texts: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, node (digest of the shingles; null without words), bands and the registers' low bytes."""
     for batch in batches:
-        for at, texts, text, hashes, counts in shingles(batch["text"]):
-            # A shingle that a text repeats weighs more, but not in proportion.
-            winner = signatures(texts, text, hashes, 1 + np.log(counts))
+        for at, texts, text, hashes in shingles(batch["text"]):
+            winner = signatures(texts, text, hashes)
             bands = np.zeros((texts, BANDS), np.uint64)
             for k in range(BAND_REGISTERS):
                 bands = mix(bands * np.uint64(3) + winner[:, k::BAND_REGISTERS])
@@ -104,7 +104,7 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right, sets = np.ones(len(batch), bool), []
         for node, column in (("a", "text_a"), ("b", "text_b")):
             own: list[np.ndarray] = []
-            for at, texts, text, hashes, _ in shingles(batch[column]):
+            for at, texts, text, hashes in shingles(batch[column]):
                 own += np.split(hashes, np.searchsorted(text, np.arange(1, texts)))
                 # Rows that share a doc_id may have brought another text than the node's.
                 right[at : at + texts] &= digests(texts, text, hashes) == batch[node].to_numpy()[at : at + texts]

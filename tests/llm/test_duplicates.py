@@ -86,3 +86,13 @@ def test_nodes_of_small_classes_meet_all_blocks_of_their_bucket(spark, monkeypat
         groups.setdefault((r.bucket, r.block, r.seekers), {True: [], False: []})[r.seeks].append(r.node)
     met = sorted((a, b) for group in groups.values() for a in group[True] for b in group[False])
     assert met == sorted((a, b) for a in classes if classes[a] != 1 for b in classes)
+
+
+def test_texts_that_repeat_a_passage_often_are_still_linked(spark):
+    # Made-up words; the second text of each pair repeats a third of the first one twenty times.
+    texts = []
+    for pair in range(16):
+        made_up = [f"w{pair}x{k}" for k in range(200)]
+        texts += [" ".join(made_up), " ".join(made_up + made_up[:60] * 20)]
+    got = {r.doc_id: r.class_id for r in group_near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert got == {k: k - k % 2 for k in range(32)}
