@@ -10,7 +10,8 @@ of registers give.
 Documents with the same shingles are one node from the start. In each band's bucket all nodes are
 compared with one of them only, so the work is linear in the bucket however large it is. Buckets that
 hold several classes afterwards are searched again, block by block, for the closest nodes of different
-classes.
+classes. Where these turn out not to be similar enough, the next closest follow, in rounds, until the
+classes are linked or no candidate is left.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BANDS, BAND_REGISTERS = 40, 7
 REGISTERS = BANDS * BAND_REGISTERS
 #: A bucket with more nodes than this is compared in several tasks.
 BLOCK_NODES = 20_000
+#: Each round takes so many times as many candidates as all before it, up to a bound that keeps tasks small.
+MORE_EACH_ROUND, MOST_A_ROUND = 8, 512
 
 
 def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -114,26 +117,28 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(right & (common >= LEAST_SIMILARITY * (both - common) - 1e-9)))
 
 
-def closest_strangers(table: pa.Table) -> pa.Table:
-    """For each node that seeks, the closest of the others in every class but its own.
+def closest_strangers(table: pa.Table, first: int, last: int) -> pa.Table:
+    """For each node that seeks, the closest of the others in every class but its own: places first to last (exclusive).
 
-    Only nodes that agree on at least 0.65 of the registers count.
+    Only nodes that agree on at least 0.65 of the registers count, and none that is linked to the node
+    by now. Places do not depend on what is linked, so that rounds neither repeat nor miss a node.
     """
     low = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(len(table), REGISTERS)
     _, part = np.unique(table["class"].to_numpy(), return_inverse=True)
-    nodes, seeks = table["node"].to_numpy(), table["seeks"].to_numpy()
+    nodes, seeks, linked = table["node"].to_numpy(), table["seeks"].to_numpy(), table["linked"].to_numpy()
     others = np.flatnonzero(~seeks)
-    others = others[np.argsort(part[others], kind="stable")]
-    low_others, part_others, a, b = low[others], part[others], [], []
-    starts = np.flatnonzero(np.diff(part_others, prepend=-1))
+    others = others[np.argsort(nodes[others])]
+    low_others, a, b = low[others], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for row in np.flatnonzero(seeks) if len(others) else ():
         agreed = (low[row] == low_others).mean(1)
-        agreed[part_others == part[row]] = 0
-        for start, best in zip(starts, np.maximum.reduceat(agreed, starts)):
-            if best >= 0.65:
-                a.append(nodes[row])
-                b.append(nodes[others[start + int(np.argmax(agreed[start:] == best))]])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        near = np.flatnonzero((agreed >= 0.65) & (part[others] != part[row]))
+        near = near[np.lexsort((-agreed[near], part[others[near]]))]
+        _, place = runs(np.unique(part[others[near]], return_counts=True)[1])
+        chosen = others[near[(place >= first) & (place < last)]]
+        chosen = chosen[linked[chosen] != linked[row]]
+        a.append(np.full(len(chosen), nodes[row]))
+        b.append(nodes[chosen])
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -214,13 +219,20 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = verified(shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "links")
     classes = connected(links, folder, "classes")
     members = shared.where("n > 2").join(classes, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-    strangers = (in_blocks(members).join(drawn.select("node", "low"), "node")
-                 .groupBy("bucket", "block", "seekers").applyInArrow(closest_strangers, "a bigint, b bigint"))
-    strangers = stored(strangers.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), folder, "strangers")
-    if not strangers.isEmpty():
-        more = verified(strangers, "more-links")
+    placed = in_blocks(members).join(drawn.select("node", "low"), "node")
+    first, last, turn = 0, 1, 0
+    while True:
+        now = classes.select("node", F.col("class").alias("linked"))
+        strangers = (placed.join(now, "node", "left").withColumn("linked", F.coalesce("linked", "node")).groupBy("bucket", "block", "seekers")
+                     .applyInArrow(lambda table: closest_strangers(table, first, last), "a bigint, b bigint"))
+        strangers = stored(strangers.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), folder, f"strangers-{turn}")
+        if strangers.isEmpty():
+            break
+        more = verified(strangers, f"more-links-{turn}")
         if not more.isEmpty():
-            classes = connected(links.unionByName(more), folder, "all-classes")
+            links = links.unionByName(more)
+            classes = connected(links, folder, f"all-classes-{turn}")
+        first, last, turn = last, last + min(last * (MORE_EACH_ROUND - 1), MOST_A_ROUND), turn + 1
 
     grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"))

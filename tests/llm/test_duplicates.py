@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from orderpulse.llm import near_duplicates
 from orderpulse.llm.decontaminate import drop_contaminated, find_benchmark_passages
@@ -96,3 +97,14 @@ def test_texts_that_repeat_a_passage_often_are_still_linked(spark):
         texts += [" ".join(made_up), " ".join(made_up + made_up[:60] * 20)]
     got = {r.doc_id: r.class_id for r in group_near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
     assert got == {k: k - k % 2 for k in range(32)}
+
+
+def test_next_closest_nodes_follow_until_their_class_is_linked():
+    # Node 1 seeks; 2 to 5 are of one other class and agree with it on fewer and fewer registers, 6 is of a third class.
+    agreed, n = {1: 1.0, 2: 0.9, 3: 0.8, 4: 0.7, 5: 0.6, 6: 0.75}, near_duplicates.REGISTERS
+    table = pa.table({"node": list(agreed), "class": [1, 2, 2, 2, 2, 6], "linked": [1, 2, 2, 2, 2, 6], "seeks": [True] + [False] * 5,
+                      "low": [bytes(int(n * x)) + b"\1" * (n - int(n * x)) if k > 1 else bytes(n) for k, x in agreed.items()]})
+    met = lambda table, first, last: sorted(near_duplicates.closest_strangers(table, first, last)["b"].to_pylist())
+    assert [met(table, 0, 1), met(table, 1, 2), met(table, 2, 9), met(table, 3, 9)] == [[2, 6], [3], [4], []]
+    linked = table.set_column(2, "linked", pa.array([1, 1, 1, 1, 1, 6]))
+    assert met(linked, 0, 9) == [6]
