@@ -4,7 +4,7 @@ A byte goes if a span of 50 bytes over it also starts in a document with a small
 the whole corpus are too many to shuffle, so only those around anchors are: places that equal spans
 choose alike. One pass finds the anchors that several documents share. A second one sends the text
 around these to where it meets its copies. There the distinct surroundings' suffixes are sorted,
-deep-shallow: multikey quicksort orders them by their first bytes, and blind tries order the groups
+deep-shallow: a sort by eight bytes at a time orders them by their first bytes, and blind tries order the groups
 that are still equal. Equal neighbours tell which spans have an earlier copy.
 """
 
