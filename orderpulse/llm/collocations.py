@@ -12,13 +12,13 @@ block's own words, so no task and no broadcast holds the vocabulary of the corpu
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +32,9 @@ PHRASES_A_LANGUAGE = 2000
 #: A phrase goes if a longer one around it has at least this share of its occurrences, in percent.
 COVERED_PERCENT = 50
 #: A block ends with the text that brings it to so many bytes; a filter takes the phrases of one block.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Words that a merging task's range of quotients stands for, on average.
-WORDS_A_RANGE = 2_000_000
+WORDS_A_RANGE = 500_000
 
 #: Piece separators become line feeds and tabs become spaces; A-Z become lower case.
 _FOLD = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -49,13 +49,14 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids = np.concatenate(sequence)
         n = np.bincount(ids, minlength=next(numbers))
         words = [{"lang": lang, "word": word.decode(), "place": k, "n": int(n[k])} for lang, own in places.items() for word, k in own.items() if k > 0]
-        return pa.RecordBatch.from_pylist([{"block": uuid.uuid4().hex, "words": words, "sequence": ids.astype("<i4").tobytes()}], pa.schema([
-            ("block", pa.string()), ("words", pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("place", pa.int32()), ("n", pa.int64())]))), ("sequence", pa.binary())]))
+        return pa.RecordBatch.from_pylist([{"block": next(names), "words": words, "sequence": ids.astype("<i4").tobytes()}], pa.schema([
+            ("block", pa.int64()), ("words", pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("place", pa.int32()), ("n", pa.int64())]))), ("sequence", pa.binary())]))
 
     def empty() -> tuple:
         numbers = count(1)
         return numbers, defaultdict(lambda: defaultdict(numbers.__next__, {b"": -1, b"\n": 0})), [np.zeros(1, np.int64)], 0
 
+    names = count(TaskContext.get().partitionId() << 32)
     numbers, places, sequence, size = empty()
     for batch in batches:
         for text, lang in zip(batch["text"].cast(pa.large_binary()), batch["lang"].to_pylist()):
@@ -154,7 +155,7 @@ def mine_collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     spark.checkpoint.dir.
     """
     folder = new_run_dir(spark, "collocations")
-    encoded = stored(docs.select("text", "lang").mapInArrow(encode_blocks, "block string, words array<struct<lang:string,word:string,place:int,n:bigint>>, sequence binary"), folder, "blocks")
+    encoded = stored(docs.select("text", "lang").mapInArrow(encode_blocks, "block bigint, words array<struct<lang:string,word:string,place:int,n:bigint>>, sequence binary"), folder, "blocks")
     found = encoded.select("block", F.inline("words"))
     totals = found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     all_words = stored(totals.groupBy("lang").agg(F.sum("n").alias("n")), folder, "languages")
