@@ -1,7 +1,7 @@
 """Mine each language's collocations: phrases whose words occur together far more often than apart.
 
-Every phrase is counted exactly. Words get numbers, a phrase is its words' numbers packed into 96
-bits, and a counting quotient filter holds the counts: an invertible permutation spreads the packed
+Every phrase is counted exactly. Words get numbers of up to 32 bits, a phrase is its words' numbers packed together,
+and a counting quotient filter holds the counts: an invertible permutation spreads the packed
 phrases evenly, its first bits (the quotient) say where in the filter an entry belongs, and all other
 bits (the remainder) are kept. So nothing is lost, entries are small, and sorted filters of several
 shards merge quotient by quotient, each range of quotients in a task of its own.
@@ -13,7 +13,7 @@ block's own words, so no task and no broadcast holds the vocabulary of the corpu
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -72,16 +72,31 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block()
 
 
-def permuted(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spread packed phrases of 32 and 64 bits evenly; no two have the same result."""
-    first = first ^ (mix(rest + np.uint64(1)) >> np.uint64(32))
-    return first, rest ^ mix(first + np.uint64(2))
+def permuted(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spread packed phrases of `bits` and twice as many bits evenly; no two have the same result."""
+    first = first ^ (mix(rest + np.uint64(1)) >> np.uint64(64 - bits))
+    return first, rest ^ (mix(first + np.uint64(2)) >> np.uint64(64 - 2 * bits))
 
 
-def restored(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def restored(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """What permuted() was given."""
-    rest = rest ^ mix(first + np.uint64(2))
-    return first ^ (mix(rest + np.uint64(1)) >> np.uint64(32)), rest
+    rest = rest ^ (mix(first + np.uint64(2)) >> np.uint64(64 - 2 * bits))
+    return first ^ (mix(rest + np.uint64(1)) >> np.uint64(64 - bits)), rest
+
+
+def widths(bits: int, range_bits: int) -> tuple[int, int]:
+    """Bytes of an entry's two parts. The quotient is the same for a whole range and takes none."""
+    return (bits - range_bits + 7) // 8, (2 * bits + 7) // 8
+
+
+def low_bytes(numbers: np.ndarray, width: int) -> np.ndarray:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def from_low_bytes(data: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(data), 8), np.uint8)
+    whole[:, : data.shape[1]] = data
+    return whole.view("<u8").ravel().astype(np.uint64)
 
 
 def summed(first: np.ndarray, rest: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,16 +107,16 @@ def summed(first: np.ndarray, rest: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
     return first[new], rest[new], np.add.reduceat(n, new) if len(new) else n
 
 
-def phrases(ids: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+def phrases(ids: np.ndarray, words: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Every `words` neighbours of ids that all have a number, packed: the first word (0 if there are two only) and the last two."""
     parts = [ids[k : len(ids) - words + 1 + k] for k in range(words)]
     whole = np.all([x > 0 for x in parts], axis=0)
     parts = [np.zeros(int(whole.sum()), np.uint64)] * (MOST_WORDS - words) + [x[whole].astype(np.uint64) for x in parts]
-    return parts[0], parts[1] << np.uint64(32) | parts[2]
+    return parts[0], parts[1] << np.uint64(bits) | parts[2]
 
 
-def count_phrases(range_bits: int):
-    """Blocks to filters, cut at range_bits bits of the quotient: range, entries (12 bytes each) and counts."""
+def count_phrases(bits: int, range_bits: int) -> Callable:
+    """Blocks to filters, cut at range_bits bits of the quotient: range, remainders and counts."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sequence, known in zip(batch["sequence"], batch["known"]):
@@ -110,30 +125,32 @@ def count_phrases(range_bits: int):
                 if known.is_valid:
                     numbers[known.values.field("place").to_numpy()] = known.values.field("id").to_numpy()
                 ids = numbers[local]
-                found = [phrases(ids, words) for words in range(2, MOST_WORDS + 1)]
-                first, rest = permuted(*(np.concatenate(x) for x in zip(*found)))
+                found = [phrases(ids, words, bits) for words in range(2, MOST_WORDS + 1)]
+                first, rest = permuted(*(np.concatenate(x) for x in zip(*found)), bits)
                 first, rest, n = summed(first, rest, np.ones(len(first), np.int64))
-                cuts = np.searchsorted(first, np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(32 - range_bits))
+                cuts = np.searchsorted(first, np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(bits - range_bits))
                 ranges = np.flatnonzero(cuts[1:] > cuts[:-1])
                 parts = [slice(cuts[k], cuts[k + 1]) for k in ranges]
+                first &= np.uint64((1 << bits - range_bits) - 1)
+                entries = np.concatenate([low_bytes(x, width) for x, width in zip((first, rest), widths(bits, range_bits))], axis=1)
                 yield pa.RecordBatch.from_pydict({
-                    "range": pa.array(ranges, pa.int64()), "remainders": pa.array([first[x].astype("<u4").tobytes() + rest[x].astype("<u8").tobytes() for x in parts], pa.binary()),
+                    "range": pa.array(ranges, pa.int64()), "remainders": pa.array([entries[x].tobytes() for x in parts], pa.binary()),
                     "counts": pa.array([n[x].astype("<u4").tobytes() for x in parts], pa.binary())})
     return task
 
 
-def merge_filters(table: pa.Table) -> pa.Table:
+def merge_filters(bits: int, range_bits: int) -> Callable:
     """The phrases of one range of quotients that occur often enough in all filters together."""
-    first, rest = [], []
-    for x in table["remainders"].to_pylist():
-        n = len(x) // 12
-        first.append(np.frombuffer(x, "<u4", n).astype(np.uint64))
-        rest.append(np.frombuffer(x, "<u8", n, 4 * n))
-    n = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int64)
-    first, rest, n = summed(np.concatenate(first), np.concatenate(rest), n)
-    often = n >= LEAST_COUNT
-    first, rest = restored(first[often], rest[often])
-    return pa.table({"w1": first.astype(np.int64), "w2": (rest >> np.uint64(32)).astype(np.int64), "w3": (rest & np.uint64(0xFFFFFFFF)).astype(np.int64), "a": n[often]})
+    def merge(table: pa.Table) -> pa.Table:
+        split, width = widths(bits, range_bits)
+        entries = np.frombuffer(b"".join(table["remainders"].to_pylist()), np.uint8).reshape(-1, split + width)
+        n = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int64)
+        first, rest, n = summed(from_low_bytes(entries[:, :split]), from_low_bytes(entries[:, split:]), n)
+        often = n >= LEAST_COUNT
+        quotient = np.uint64(table["range"][0].as_py() << bits - range_bits)
+        first, rest = restored(first[often] | quotient, rest[often], bits)
+        return pa.table({"w1": first.astype(np.int64), "w2": (rest >> np.uint64(bits)).astype(np.int64), "w3": (rest & np.uint64((1 << bits) - 1)).astype(np.int64), "a": n[often]})
+    return merge
 
 
 def numbered(words: DataFrame, buckets: int) -> DataFrame:
@@ -164,8 +181,9 @@ def mine_collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     own = found.join(known.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     size = all_words.agg(F.sum("n")).first()[0] or 0
     range_bits = max(int(size // WORDS_A_RANGE), tasks).bit_length()
-    filters = encoded.select("block", "sequence").join(own, "block", "left").select("sequence", "known").mapInArrow(count_phrases(range_bits), "range bigint, remainders binary, counts binary")
-    counted = stored(filters.groupBy("range").applyInArrow(merge_filters, "w1 bigint, w2 bigint, w3 bigint, a bigint"), folder, "phrases")
+    bits = max(range_bits, int(known.agg(F.max("id")).first()[0] or 0).bit_length())
+    filters = encoded.select("block", "sequence").join(own, "block", "left").select("sequence", "known").mapInArrow(count_phrases(bits, range_bits), "range bigint, remainders binary, counts binary")
+    counted = stored(filters.groupBy("range").applyInArrow(merge_filters(bits, range_bits), "w1 bigint, w2 bigint, w3 bigint, a bigint"), folder, "phrases")
     return best_phrases(counted, known, all_words)
 
 

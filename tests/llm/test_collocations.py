@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from orderpulse.llm import collocations
 
@@ -58,10 +59,13 @@ def test_empty_table(spark):
     assert collocations.mine_collocations(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_permutation_is_invertible():
+@pytest.mark.parametrize("bits", [3, 20, 32])
+def test_permutation_is_invertible(bits):
     draw = np.random.default_rng(1)
-    first, rest = draw.integers(0, 1 << 32, 1000, np.uint64), draw.integers(0, 1 << 64, 1000, np.uint64, endpoint=False)
-    again = collocations.restored(*collocations.permuted(first, rest))
+    first, rest = (draw.integers(0, 1 << n, 1000, np.uint64) if n < 64 else draw.integers(0, (1 << 64) - 1, 1000, np.uint64) for n in (bits, 2 * bits))
+    spread = collocations.permuted(first, rest, bits)
+    assert (spread[0] < 1 << bits).all() and (spread[1] <= (1 << 2 * bits) - 1).all()
+    again = collocations.restored(*spread, bits)
     assert (again[0] == first).all() and (again[1] == rest).all()
 
 
