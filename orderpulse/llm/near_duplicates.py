@@ -8,10 +8,10 @@ estimates the Jaccard similarity of their sets, by which their texts verify the
 of registers give.
 
 Documents with the same shingles are one node from the start. In each band's bucket all nodes are
-compared with one of them only, so the work is linear in the bucket however large it is. Buckets that
-hold several classes afterwards are searched again, block by block, for the closest nodes of different
-classes. Where these turn out not to be similar enough, the next closest follow, in rounds, until the
-classes are linked or no candidate is left.
+compared with one of them, so the work is linear in the bucket however large it is. That links
+most. In buckets that hold several classes afterwards, every node outside the largest class is
+compared with all others, block by block: products of matrices that say which node has which
+shingle count what each two have in common.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.llm.graph import connected, in_blocks, stored, united
 from orderpulse.llm.text import blocks, mix, runs, span_hashes, words
 from orderpulse.sources.tables import new_run_dir
 
@@ -31,10 +32,11 @@ LEAST_SIMILARITY = 0.8
 #: At a similarity of 0.8 one pair in 12,000 shares no band; at 0.85 one in 900,000.
 BANDS, BAND_REGISTERS = 40, 7
 REGISTERS = BANDS * BAND_REGISTERS
-#: A bucket with more nodes than this is compared in several tasks.
-BLOCK_NODES = 20_000
-#: Each round takes so many times as many candidates as all before it, up to a bound that keeps tasks small.
-MORE_EACH_ROUND, MOST_A_ROUND = 8, 512
+#: A bucket whose nodes have more shingles than this together is compared in several tasks.
+BLOCK_SHINGLES = 2_000_000
+#: What a node counts besides its shingles, so that a block of short texts is not too large either.
+NODE_WEIGHT = 200
+SEEKERS_AT_ONCE, SHINGLES_AT_ONCE = 256, 1024
 
 
 def shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -86,7 +88,7 @@ def digests(texts: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, node (digest of the shingles; null without words), bands and the registers' low bytes."""
+    """doc_id, node (digest of the shingles; null without words) and bands."""
     for batch in batches:
         for at, texts, text, hashes in shingles(batch["text"]):
             winner = signatures(texts, text, hashes)
@@ -94,101 +96,70 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_REGISTERS):
                 bands = mix(bands * np.uint64(3) + winner[:, k::BAND_REGISTERS])
             bands += np.arange(BANDS, dtype=np.uint64)
-            low = (winner & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"][at : at + texts], "node": pa.array(digests(texts, text, hashes), mask=np.bincount(text, minlength=texts) == 0),
-                "bands": pa.ListArray.from_arrays(np.arange(0, texts * BANDS + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64))),
-                "low": [x.tobytes() for x in low]})
+                "bands": pa.ListArray.from_arrays(np.arange(0, texts * BANDS + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))})
 
 
-def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs a, b whose texts' shingle sets have a Jaccard similarity of LEAST_SIMILARITY or more."""
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node and its shingles, sorted, for every text with words."""
     for batch in batches:
-        right, sets = np.ones(len(batch), bool), []
-        for node, column in (("a", "text_a"), ("b", "text_b")):
-            own: list[np.ndarray] = []
-            for at, texts, text, hashes in shingles(batch[column]):
-                own += np.split(hashes, np.searchsorted(text, np.arange(1, texts)))
-                # Rows that share a doc_id may have brought another text than the node's.
-                right[at : at + texts] &= digests(texts, text, hashes) == batch[node].to_numpy()[at : at + texts]
-            sets.append(own)
-        common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], np.int64)
-        both = np.array([len(x) + len(y) for x, y in zip(*sets)], np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(right & (common >= LEAST_SIMILARITY * (both - common) - 1e-9)))
-
-
-def closest_strangers(table: pa.Table, first: int, last: int) -> pa.Table:
-    """For each node that seeks, the closest of the others in every class but its own: places first to last (exclusive).
-
-    Only nodes that agree on at least 0.65 of the registers count, and none that is linked to the node
-    by now. Places do not depend on what is linked, so that rounds neither repeat nor miss a node.
-    """
-    low = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(len(table), REGISTERS)
-    _, part = np.unique(table["class"].to_numpy(), return_inverse=True)
-    nodes, seeks, linked = table["node"].to_numpy(), table["seeks"].to_numpy(), table["linked"].to_numpy()
-    others = np.flatnonzero(~seeks)
-    others = others[np.argsort(nodes[others])]
-    low_others, a, b = low[others], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for row in np.flatnonzero(seeks) if len(others) else ():
-        agreed = (low[row] == low_others).mean(1)
-        near = np.flatnonzero((agreed >= 0.65) & (part[others] != part[row]))
-        near = near[np.lexsort((-agreed[near], part[others[near]]))]
-        _, place = runs(np.unique(part[others[near]], return_counts=True)[1])
-        chosen = others[near[(place >= first) & (place < last)]]
-        chosen = chosen[linked[chosen] != linked[row]]
-        a.append(np.full(len(chosen), nodes[row]))
-        b.append(nodes[chosen])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Deal buckets that hold several classes to blocks of about BLOCK_NODES nodes.
-
-    members: bucket, node, class. Every node outside its bucket's largest class seeks: it meets all
-    blocks of the bucket, whatever the bucket's size, and no task holds more than two blocks.
-    """
-    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("size", "class")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("classes")).where("classes > 1")
-
-    def blocks_for(n):
-        return F.ceil(n / BLOCK_NODES).cast("int")
+        for _, texts, text, hashes in shingles(batch["text"]):
+            own, nodes = np.split(hashes, np.searchsorted(text, np.arange(1, texts))), digests(texts, text, hashes)
+            some = [k for k, x in enumerate(own) if len(x)]
+            yield pa.RecordBatch.from_pydict({"node": nodes[some], "shingles": pa.array([own[k].tobytes() for k in some], pa.binary())})
 
-    def own(n):
-        return F.pmod(F.xxhash64("node"), n).cast("int")
 
-    others, seekers = blocks_for(F.col("size")), blocks_for(F.col("size") - F.col("largest.size"))
-    places = F.transform(F.sequence(F.lit(0), seekers - 1), lambda k: F.struct(F.lit(False).alias("seeks"), own(others).alias("block"), k.alias("seekers")))
-    sought = F.transform(F.sequence(F.lit(0), others - 1), lambda k: F.struct(F.lit(True).alias("seeks"), k.alias("block"), own(seekers).alias("seekers")))
-    places = F.when(F.col("class") == F.col("largest.class"), places).otherwise(F.concat(places, sought))
-    return members.join(mixed, "bucket").select("bucket", "node", "class", F.inline(places))
+def similar(common: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """Whether sets with so many common elements, and so many in both together, are similar enough."""
+    return common >= LEAST_SIMILARITY * (both - common) - 1e-9
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write df to the shared folder and read it back, so that no later step depends on executors."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-
-def connected(edges: DataFrame, folder: str, name: str) -> DataFrame:
-    """The smallest node (class) of each node's component, for all nodes that have an edge (a, b).
-
-    Each round links every neighbour of a node to the smallest of them, first the larger neighbours,
-    then the smaller ones, until nothing changes.
-    """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before, turn = stored(edges, folder, f"{name}-0"), None, 0
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        turn += 1
-        edges = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct(), folder, f"{name}-{turn}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("class"))).distinct()
-        before = now
+def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs a, b whose shingle sets have a Jaccard similarity of LEAST_SIMILARITY or more."""
+    for batch in batches:
+        sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch[column]] for column in ("shingles_a", "shingles_b")]
+        common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], np.int64)
+        both = np.array([len(x) + len(y) for x, y in zip(*sets)], np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(similar(common, both)))
+
+
+def common_elements(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """The number of elements that a[i] and b[j] have in common, for all i and j."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    counts, sides = np.zeros((len(a), len(b)), np.float32), []
+    for sets in (a, b):
+        owner, elements = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+        place = np.minimum(np.searchsorted(shared, elements), max(0, len(shared) - 1))
+        kept = np.flatnonzero(shared[place] == elements) if len(shared) else place[:0]
+        kept = kept[np.argsort(place[kept], kind="stable")]
+        sides.append((owner[kept], place[kept], len(sets)))
+    for first in range(0, len(shared), SHINGLES_AT_ONCE):
+        present = []
+        for owner, place, n in sides:
+            part = slice(*np.searchsorted(place, [first, first + SHINGLES_AT_ONCE]))
+            has = np.zeros((n, SHINGLES_AT_ONCE), np.float32)
+            has[owner[part], place[part] - first] = 1
+            present.append(has)
+        counts += present[0] @ present[1].T
+    return counts.astype(np.int64)
+
+
+def links_between_classes(table: pa.Table) -> pa.Table:
+    """Links a, b that join all classes of which a seeking node and another node are similar enough."""
+    nodes, seeks = table["node"].to_numpy(), table["seeks"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    _, first, own = np.unique(table["class"].to_numpy(), return_index=True, return_inverse=True)
+    classes, others = np.arange(len(first)), np.flatnonzero(~seeks)
+    seekers = np.flatnonzero(seeks)
+    sizes = np.array([len(x) for x in sets])
+    for start in range(0, len(seekers) if len(others) else 0, SEEKERS_AT_ONCE):
+        some = seekers[start : start + SEEKERS_AT_ONCE]
+        common = common_elements([sets[k] for k in some], [sets[k] for k in others])
+        a, b = np.nonzero(similar(common, sizes[some][:, None] + sizes[others]))
+        classes = united(classes, own[some[a]], own[others[b]])
+    moved = np.flatnonzero(classes != np.arange(len(first)))
+    return pa.table({"a": nodes[first[moved]], "b": nodes[first[classes[moved]]]})
 
 
 def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -202,37 +173,24 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node bigint, bands array<bigint>, low binary"), folder, "signed")
+    signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node bigint, bands array<bigint>"), folder, "signed")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    drawn = signed.where("node is not null").select("node", "bands", "low").dropDuplicates(["node"])
-    buckets = drawn.select("node", F.explode("bands").alias("bucket"))
+    buckets = signed.where("node is not null").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = stored(buckets.join(centres, "bucket"), folder, "buckets")
+    texts = docs.join(shared.select("node").distinct().join(nodes, "node").select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(texts.select("text").mapInArrow(shingle_sets, "node bigint, shingles binary").dropDuplicates(["node"]), folder, "sets")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        for node in ("a", "b"):
-            pairs = pairs.join(nodes.select(F.col("node").alias(node), F.col("doc_id").alias(f"doc_{node}")), node)
-        for node in ("a", "b"):
-            pairs = pairs.join(docs.select(F.col("doc_id").alias(f"doc_{node}"), F.col("text").alias(f"text_{node}")), f"doc_{node}")
-        return stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint"), folder, name)
-
-    links = verified(shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "links")
+    pairs = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    for node in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(f"shingles_{node}")), node)
+    links = stored(pairs.mapInArrow(verify, "a bigint, b bigint"), folder, "links")
     classes = connected(links, folder, "classes")
-    members = shared.where("n > 2").join(classes, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-    placed = in_blocks(members).join(drawn.select("node", "low"), "node")
-    first, last, turn = 0, 1, 0
-    while True:
-        now = classes.select("node", F.col("class").alias("linked"))
-        strangers = (placed.join(now, "node", "left").withColumn("linked", F.coalesce("linked", "node")).groupBy("bucket", "block", "seekers")
-                     .applyInArrow(lambda table: closest_strangers(table, first, last), "a bigint, b bigint"))
-        strangers = stored(strangers.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), folder, f"strangers-{turn}")
-        if strangers.isEmpty():
-            break
-        more = verified(strangers, f"more-links-{turn}")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            classes = connected(links, folder, f"all-classes-{turn}")
-        first, last, turn = last, last + min(last * (MORE_EACH_ROUND - 1), MOST_A_ROUND), turn + 1
+    members = (shared.where("n > 2").join(classes, "node", "left").join(sets.select("node", F.length("shingles").alias("bytes")), "node")
+               .select("bucket", "node", F.coalesce("class", "node").alias("class"), (F.col("bytes") / 8 + NODE_WEIGHT).alias("weight")))
+    tasks = in_blocks(members, BLOCK_SHINGLES).join(sets, "node").groupBy("bucket", "block", "seekers")
+    more = stored(tasks.applyInArrow(links_between_classes, "a bigint, b bigint"), folder, "more-links")
+    classes = connected(links.unionByName(more), folder, "all-classes")
 
     grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -5,11 +5,10 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
-from orderpulse.llm import near_duplicates
 from orderpulse.llm.decontaminate import drop_contaminated, find_benchmark_passages
-from orderpulse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from orderpulse.llm.graph import in_blocks
+from orderpulse.llm.near_duplicates import common_elements, drop_near_duplicates, group_near_duplicates
 from orderpulse.llm.repeats import remove_repeats, sorted_ranks
 
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
@@ -78,15 +77,22 @@ def test_benchmark_passages_are_found_and_mapped_to_the_original(spark, made_up_
     assert drop_contaminated(spark, made_up_docs, items.limit(0)).count() == made_up_docs.count()
 
 
-def test_nodes_of_small_classes_meet_all_blocks_of_their_bucket(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
-    classes = {node: 1 if node < 14 else 2 + node % 3 for node in range(23)}
-    members = spark.createDataFrame([(7, node, class_) for node, class_ in classes.items()] + [(8, 1, 1), (8, 2, 1)], 'bucket bigint, node bigint, class bigint')
-    groups = {}
-    for r in near_duplicates.in_blocks(members).collect():
-        groups.setdefault((r.bucket, r.block, r.seekers), {True: [], False: []})[r.seeks].append(r.node)
-    met = sorted((a, b) for group in groups.values() for a in group[True] for b in group[False])
-    assert met == sorted((a, b) for a in classes if classes[a] != 1 for b in classes)
+def test_every_seeking_node_meets_all_others_of_its_bucket(spark):
+    rows = [(bucket, node, 1 if node % 3 else node, 1) for bucket in (7, 8) for node in range(40)] + [(9, 1, 5, 1), (9, 2, 5, 1)]
+    met, tasks = set(), {}
+    for r in in_blocks(spark.createDataFrame(rows, "bucket int, node int, class int, weight int"), 4).collect():
+        tasks.setdefault((r.bucket, r.block, r.seekers), []).append(r)
+    for (bucket, _, _), members in tasks.items():
+        met |= {(bucket, a.node, b.node) for a in members if a.seeks for b in members if not b.seeks}
+    assert met == {(bucket, a, b) for bucket in (7, 8) for a in range(0, 40, 3) for b in range(40)}
+    assert max(map(len, tasks.values())) < 40
+
+
+def test_common_elements_of_all_pairs():
+    draw = np.random.default_rng(4)
+    a, b = ([np.unique(draw.integers(0, 4000, n).astype(np.uint64)) for n in sizes] for sizes in ((0, 5, 900, 3000), (3000, 0, 40)))
+    assert common_elements(a, b).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+    assert common_elements(a[:1], b).tolist() == [[0, 0, 0]]
 
 
 def test_texts_that_repeat_a_passage_often_are_still_linked(spark):
@@ -97,14 +103,3 @@ def test_texts_that_repeat_a_passage_often_are_still_linked(spark):
         texts += [" ".join(made_up), " ".join(made_up + made_up[:60] * 20)]
     got = {r.doc_id: r.class_id for r in group_near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
     assert got == {k: k - k % 2 for k in range(32)}
-
-
-def test_next_closest_nodes_follow_until_their_class_is_linked():
-    # Node 1 seeks; 2 to 5 are of one other class and agree with it on fewer and fewer registers, 6 is of a third class.
-    agreed, n = {1: 1.0, 2: 0.9, 3: 0.8, 4: 0.7, 5: 0.6, 6: 0.75}, near_duplicates.REGISTERS
-    table = pa.table({"node": list(agreed), "class": [1, 2, 2, 2, 2, 6], "linked": [1, 2, 2, 2, 2, 6], "seeks": [True] + [False] * 5,
-                      "low": [bytes(int(n * x)) + b"\1" * (n - int(n * x)) if k > 1 else bytes(n) for k, x in agreed.items()]})
-    met = lambda table, first, last: sorted(near_duplicates.closest_strangers(table, first, last)["b"].to_pylist())
-    assert [met(table, 0, 1), met(table, 1, 2), met(table, 2, 9), met(table, 3, 9)] == [[2, 6], [3], [4], []]
-    linked = table.set_column(2, "linked", pa.array([1, 1, 1, 1, 1, 6]))
-    assert met(linked, 0, 9) == [6]
