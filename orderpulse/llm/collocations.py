@@ -41,16 +41,17 @@ _FOLD = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32
 
 
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as numbers of their own words: block, words (lang, word, place, n) and sequence.
+    """Blocks of texts as numbers of their own words: block, words (lang, word, place, n), width and sequence.
 
-    In sequence, places from 1 stand for words and 0 for the end of a piece.
+    In sequence, places from 1 stand for words and 0 for the end of a piece; each takes `width` bytes.
     """
     def block() -> pa.RecordBatch:
         ids = np.concatenate(sequence)
         n = np.bincount(ids, minlength=next(numbers))
         words = [{"lang": lang, "word": word.decode(), "place": k, "n": int(n[k])} for lang, own in places.items() for word, k in own.items() if k > 0]
-        return pa.RecordBatch.from_pylist([{"block": next(names), "words": words, "sequence": ids.astype("<i4").tobytes()}], pa.schema([
-            ("block", pa.int64()), ("words", pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("place", pa.int32()), ("n", pa.int64())]))), ("sequence", pa.binary())]))
+        width = (len(n).bit_length() + 7) // 8
+        return pa.RecordBatch.from_pylist([{"block": next(names), "words": words, "width": width, "sequence": low_bytes(ids, width).tobytes()}], pa.schema([
+            ("block", pa.int64()), ("words", pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("place", pa.int32()), ("n", pa.int64())]))), ("width", pa.int32()), ("sequence", pa.binary())]))
 
     def empty() -> tuple:
         numbers = count(1)
@@ -119,8 +120,8 @@ def count_phrases(bits: int, range_bits: int) -> Callable:
     """Blocks to filters, cut at range_bits bits of the quotient: range, remainders and counts."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sequence, known in zip(batch["sequence"], batch["known"]):
-                local = np.frombuffer(sequence.as_py(), "<i4")
+            for sequence, width, known in zip(batch["sequence"], batch["width"].to_pylist(), batch["known"]):
+                local = from_low_bytes(np.frombuffer(sequence.as_buffer(), np.uint8).reshape(-1, width)).astype(np.int64)
                 numbers = np.zeros(int(local.max(initial=0)) + 1, np.int64)
                 if known.is_valid:
                     numbers[known.values.field("place").to_numpy()] = known.values.field("id").to_numpy()
@@ -172,7 +173,7 @@ def mine_collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     spark.checkpoint.dir.
     """
     folder = new_run_dir(spark, "collocations")
-    encoded = stored(docs.select("text", "lang").mapInArrow(encode_blocks, "block bigint, words array<struct<lang:string,word:string,place:int,n:bigint>>, sequence binary"), folder, "blocks")
+    encoded = stored(docs.select("text", "lang").mapInArrow(encode_blocks, "block bigint, words array<struct<lang:string,word:string,place:int,n:bigint>>, width int, sequence binary"), folder, "blocks")
     found = encoded.select("block", F.inline("words"))
     totals = found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     all_words = stored(totals.groupBy("lang").agg(F.sum("n").alias("n")), folder, "languages")
@@ -182,7 +183,7 @@ def mine_collocations(spark: SparkSession, docs: DataFrame) -> DataFrame:
     size = all_words.agg(F.sum("n")).first()[0] or 0
     range_bits = max(int(size // WORDS_A_RANGE), tasks).bit_length()
     bits = max(range_bits, int(known.agg(F.max("id")).first()[0] or 0).bit_length())
-    filters = encoded.select("block", "sequence").join(own, "block", "left").select("sequence", "known").mapInArrow(count_phrases(bits, range_bits), "range bigint, remainders binary, counts binary")
+    filters = encoded.select("block", "width", "sequence").join(own, "block", "left").select("width", "sequence", "known").mapInArrow(count_phrases(bits, range_bits), "range bigint, remainders binary, counts binary")
     counted = stored(filters.groupBy("range").applyInArrow(merge_filters(bits, range_bits), "w1 bigint, w2 bigint, w3 bigint, a bigint"), folder, "phrases")
     return best_phrases(counted, known, all_words)
 
