@@ -66,13 +66,13 @@ def scan(column: pa.Array, automaton: ahocorasick.Automaton) -> Iterator[tuple[i
             yield int(before[text + 1] - before[text]), matches.get(text, [])
 
 
-def character_bounds(text: str, first: int, last: int) -> tuple[int, int]:
-    """Where words first to last (exclusive) start and stop in the original text."""
+def character_bounds(text: str, first: list[int], last: list[int]) -> tuple[list[int], list[int]]:
+    """Where the words first[i] to last[i] (exclusive) start and stop in the original text."""
     data = np.frombuffer(text.encode(), np.uint8)
     inside = np.concatenate([[False], FOLD[data] != 32, [False]])
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     starts, stops = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
-    return int(characters[starts[first]]), int(characters[stops[last - 1]])
+    return characters[starts[first]].tolist(), characters[stops[np.array(last) - 1]].tolist()
 
 
 def merge_spans(spans: list[dict]) -> list[dict]:
@@ -121,10 +121,9 @@ def _scanner(shard):
             for row, (n_words, matches) in enumerate(scan(batch["text"], automaton)):
                 items, spans = set(), []
                 if matches:
-                    text = batch["text"][row].as_py()
-                    for span in merge_spans([{"first": first, "last": last, "stop": 0} for first, last, _ in matches]):
-                        start, stop = character_bounds(text, span["first"], span["last"])
-                        spans.append({"first": span["first"], "last": span["last"], "start": start, "stop": stop})
+                    spans = merge_spans([{"first": first, "last": last, "stop": 0} for first, last, _ in matches])
+                    bounds = character_bounds(batch["text"][row].as_py(), [x["first"] for x in spans], [x["last"] for x in spans])
+                    spans = [span | {"start": start, "stop": stop} for span, start, stop in zip(spans, *bounds)]
                     items = set().union(*(owners for _, _, owners in matches)) - {None}
                 if earlier:
                     items, spans = items | set(earlier[row]["items"]), merge_spans(spans + earlier[row]["spans"])

@@ -100,7 +100,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
 
     A null text and one without a letter get `und` with score 0, as does any text if the model has
     no language. Repeated rows are judged one by one. keep_all_columns returns the rows of docs
-    whose text has a letter instead, as they are, even if the model has no language.
+    whose text has a letter instead, even if the model has no language. In these a null `lang` becomes
+    the predicted language; all else stays as it is.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -113,10 +114,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
             for at, seen in presence(batch["text"]) if model.languages else ():
                 shares = model.scores(seen)
                 best[at : at + len(seen)], score[at : at + len(seen)] = shares.argmax(1), shares.max(1)
+            names = pc.take(pa.array([*model.languages, "und"]), pa.array(np.where(known, best, len(model.languages))))
             if keep_all_columns:
+                if "lang" in batch.schema.names and model.languages:
+                    place = batch.schema.get_field_index("lang")
+                    batch = batch.set_column(place, batch.schema.field(place), pc.coalesce(batch["lang"], names.cast(batch["lang"].type)))
                 yield batch.filter(pa.array(letters))
                 continue
-            names = pc.take(pa.array([*model.languages, "und"]), pa.array(np.where(known, best, len(model.languages))))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": names, "score": np.where(known, score, 0.0)})
 
     if keep_all_columns:
