@@ -14,7 +14,7 @@ from orderpulse.sources.tables import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Name the language of unlabelled documents, and drop those in none: null texts and those without a letter."""
     return language.identify_languages(spark, docs, language.fit_language_model(docs), keep_all_columns=True)
 
 
