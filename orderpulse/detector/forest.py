@@ -130,10 +130,21 @@ def fit_nodes(samples: DataFrame, features: list[str], seed: int, psi: int) -> D
     return samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
 
 
-def tree_samples(train: DataFrame, key_cols: list[str], features: list[str], trees: int, seed: int, psi: int) -> DataFrame:
-    """Each tree's ``psi`` training rows, drawn without replacement by seeded hashes."""
+def tree_samples(train: DataFrame, key_cols: list[str], features: list[str], trees: int, seed: int, psi: int, rows: int) -> DataFrame:
+    """Each tree's ``psi`` training rows, drawn without replacement by seeded hashes.
+
+    The pool is the trees * psi rows with the smallest hashes. Hashes are spread evenly over ``rows``
+    rows, so a bound finds little more than those, and partitions send no other rows to be sorted.
+    """
     row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    pool = train.select(*features, row_hash.alias("row_hash")).orderBy("row_hash").limit(trees * psi)
+    hashed, wanted, share = train.select(*features, row_hash.alias("row_hash")), min(trees * psi, rows), 1.1 * trees * psi / rows
+    while share < 1:
+        below = hashed.where(F.col("row_hash") < int(2**64 * share) - 2**63)
+        if below.count() >= wanted:
+            hashed = below
+            break
+        share *= 2
+    pool = hashed.orderBy("row_hash").limit(trees * psi)
     per_tree = pool.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id")
     ).withColumn("sample_hash", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("row_hash")))

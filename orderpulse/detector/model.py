@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -53,11 +53,11 @@ class DetectorModel:
     medians: dict[str, float]
     means: dict[str, float]
     stddevs: dict[str, float]
-    forest: Forest
-    nodes: pd.DataFrame
-    threshold: float
     training_rows: int
-    psi: int
+    forest: Forest | None = None
+    nodes: pd.DataFrame | None = None
+    threshold: float = math.nan
+    psi: int = 0
     contamination: float = config.CONTAMINATION
     temperature: float = config.TEMPERATURE
     trees: int = config.FOREST_TREES
@@ -80,6 +80,27 @@ class DetectorModel:
         max_samples: int = config.FOREST_MAX_SAMPLES,
     ) -> "DetectorModel":
         """Fit on ``train``; ``key_cols`` identify a row and seed its sampling hash."""
+        baseline = cls.fit_baseline(train, features, contamination=contamination, temperature=temperature, trees=trees, seed=seed)
+        features, n = baseline.features, baseline.training_rows
+        filled = impute(train, baseline.medians, features)
+        psi = min(max_samples, n)
+        samples = tree_samples(filled, key_cols, features, trees, seed, psi, n)
+        nodes = fit_nodes(samples, features, seed, psi).toPandas()
+        forest = Forest.from_nodes(nodes, psi)
+        # The quantile makes several passes; score the training rows once and keep the result.
+        scored = score_frame(filled.select(*features), forest, features).select("severity")
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            threshold = exact_quantile(
+                scored.select(F.lit("all").alias("g"), "severity"), "g", "severity", 1.0 - contamination
+            )["all"]
+        finally:
+            scored.unpersist()
+        return replace(baseline, forest=forest, nodes=nodes, threshold=float(threshold), psi=psi)
+
+    @classmethod
+    def fit_baseline(cls, train: DataFrame, features: list[str] | None = None, **settings) -> "DetectorModel":
+        """Medians, means and deviations only: enough to attribute causes, but not to score."""
         features = list(features or config.FEATURES)
         check_features(train, features)
         n = train.count()
@@ -101,34 +122,7 @@ class DetectorModel:
         ).first()
         means = {f: float(stats[f"mean_{f}"]) for f in features}
         stddevs = {f: usable_stddev(stats[f"std_{f}"]) for f in features}
-        psi = min(max_samples, n)
-        samples = tree_samples(filled, key_cols, features, trees, seed, psi)
-        nodes = fit_nodes(samples, features, seed, psi).toPandas()
-        forest = Forest.from_nodes(nodes, psi)
-        # The quantile makes several passes; score the training rows once and keep the result.
-        scored = score_frame(filled.select(*features), forest, features).select("severity")
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            threshold = exact_quantile(
-                scored.select(F.lit("all").alias("g"), "severity"), "g", "severity", 1.0 - contamination
-            )["all"]
-        finally:
-            scored.unpersist()
-        return cls(
-            features=features,
-            medians=medians,
-            means=means,
-            stddevs=stddevs,
-            forest=forest,
-            nodes=nodes,
-            threshold=float(threshold),
-            training_rows=int(n),
-            psi=psi,
-            contamination=contamination,
-            temperature=temperature,
-            trees=trees,
-            seed=seed,
-        )
+        return cls(features=features, medians=medians, means=means, stddevs=stddevs, training_rows=int(n), **settings)
 
     # -- scoring ------------------------------------------------------------------------
 
@@ -264,6 +258,13 @@ def cause_attribution(model: DetectorModel, vectors: DataFrame) -> DataFrame:
     )
 
 
+def first_new_hour(rows: DataFrame) -> Column:
+    """The first hour of the newer half of the distinct hours; the middle one belongs to the older half."""
+    hours = rows.select(F.unix_micros("run_hour").alias("hour")).distinct()
+    first_new = hours.orderBy("hour").offset((hours.count() + 1) // 2).limit(1).first()
+    return F.timestamp_micros(F.lit(first_new.hour)) if first_new else F.lit(None).cast("timestamp")
+
+
 def feature_baseline_drift(rows: DataFrame, boundary: Column | None = None) -> DataFrame:
     """Per feature the median, mean and deviation before and from ``boundary`` on, and their changes.
 
@@ -272,9 +273,7 @@ def feature_baseline_drift(rows: DataFrame, boundary: Column | None = None) -> D
     """
     spark = rows.sparkSession
     if boundary is None:
-        hours = rows.select(F.unix_micros("run_hour").alias("hour")).distinct()
-        first_new = hours.orderBy("hour").offset((hours.count() + 1) // 2).limit(1).first()
-        boundary = F.timestamp_micros(F.lit(first_new.hour)) if first_new else F.lit(None).cast("timestamp")
+        boundary = first_new_hour(rows)
     window = F.when(F.col("run_hour") >= boundary, "new").otherwise("old")
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in config.FEATURES])
     long = rows.select(window.alias("window"), F.inline(pairs)).withColumn("part", F.concat_ws(" ", "window", "feature"))

@@ -32,8 +32,8 @@ VERSION_ORDER = ["processing_time"] + [
 ]
 
 
-def bronze_from_events(events: DataFrame) -> DataFrame:
-    """Typed order events as bronze rows: the ten fields, their file, and ingest metadata.
+def bronze_from_events(events: DataFrame, *more: Column) -> DataFrame:
+    """Typed order events as bronze rows: the ten fields, their file, ingest metadata and ``more`` columns.
 
     ``processing_time`` is the file's arrival time, so versions of a key order by delivery.
     """
@@ -43,6 +43,7 @@ def bronze_from_events(events: DataFrame) -> DataFrame:
         "arrived_at",
         F.col("arrived_at").alias("processing_time"),
         utc_date("event_timestamp").alias("event_date"),
+        *more,
     )
 
 

@@ -126,15 +126,8 @@ def revenue_reconciliation(clean: DataFrame) -> DataFrame:
     All summaries are computed from the same clean rows in one plan; equal totals show
     that no summary loses or double-counts a row.
     """
-    sources = [
-        ("clean_orders", total_revenue(clean), "total_revenue"),
-        ("hourly_order_metrics", hourly_order_metrics(clean), "total_revenue"),
-        ("daily_business_metrics", daily_business_metrics(clean), "total_daily_revenue"),
-        ("category_summary", category_summary(clean), "total_category_revenue"),
-        ("category_daily_metrics", category_daily_metrics(clean), "total_revenue"),
-        ("product_performance", product_performance(clean), "total_product_revenue"),
-        ("product_daily_metrics", product_daily_metrics(clean), "total_revenue"),
-    ]
+    sources = [("clean_orders", total_revenue(clean), "total_revenue")]
+    sources += [(name, SUMMARY_BUILDERS[name](clean), measure) for name, measure in REVENUE_COLUMNS.items()]
     frames = [
         table.agg(F.sum(measure).alias("revenue_total")).select(
             F.lit(name).alias("table_name"), "revenue_total"
@@ -147,6 +140,16 @@ def revenue_reconciliation(clean: DataFrame) -> DataFrame:
     return result
 
 
+# The summaries that carry revenue, and the column that holds it.
+REVENUE_COLUMNS = {
+    "hourly_order_metrics": "total_revenue",
+    "daily_business_metrics": "total_daily_revenue",
+    "category_summary": "total_category_revenue",
+    "category_daily_metrics": "total_revenue",
+    "product_performance": "total_product_revenue",
+    "product_daily_metrics": "total_revenue",
+}
+
 SUMMARY_BUILDERS = {
     "hourly_order_metrics": hourly_order_metrics,
     "daily_business_metrics": daily_business_metrics,

@@ -111,14 +111,23 @@ TELEMETRY_COLUMNS = [
 ]
 
 
+def telemetry_hours(bronze: DataFrame, clean: DataFrame, expected_columns: list[str] | None = None) -> DataFrame:
+    """Volume and quality of every bronze hour: all of the telemetry that does not depend on other hours."""
+    hours = hourly_volume_quality(bronze, expected_columns).join(hourly_mismatch(clean), "run_hour", "left")
+    return hours.withColumn("mismatch_count", F.coalesce(F.col("mismatch_count"), F.lit(0)).cast("bigint"))
+
+
 def monitoring_telemetry(bronze: DataFrame, clean: DataFrame, expected_columns: list[str] | None = None) -> DataFrame:
-    """One row per bronze hour with volume, quality, calendar and lag features.
+    """One row per bronze hour with volume, quality, calendar and lag features."""
+    return telemetry_from_hours(telemetry_hours(bronze, clean, expected_columns))
+
+
+def telemetry_from_hours(hours: DataFrame) -> DataFrame:
+    """Add calendar and lag features to the rows of ``telemetry_hours``.
 
     The first hour (no previous volume) is dropped. ``run_id`` is derived from the hour, so
     a rerun replaces that hour's row instead of adding another.
     """
-    hours = hourly_volume_quality(bronze, expected_columns).join(hourly_mismatch(clean), "run_hour", "left")
-    hours = hours.withColumn("mismatch_count", F.coalesce(F.col("mismatch_count"), F.lit(0)).cast("bigint"))
     order = Window.orderBy("run_hour")
     features = volume_window_features(order)
     calendar = calendar_features(F.col("run_hour"))

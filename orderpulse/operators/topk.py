@@ -9,11 +9,12 @@ before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.timeutil import utc_hour_start
+from orderpulse.functions.timeutil import utc_date, utc_hour_start
 
 
 def newest_hours(rows: DataFrame, events: DataFrame, n: int) -> DataFrame:
@@ -62,3 +63,26 @@ def top_products_by_day(product_daily: DataFrame, k: int = 5, day=None) -> DataF
         .agg(F.sum("total_revenue").alias("total_revenue"))
     )
     return _top_per_day(per_product, "product_id", "total_revenue", k, day)
+
+
+def standing_answers(table: Callable[[str], DataFrame]) -> DataFrame:
+    """The answers to four standing questions, one row each, read from stored summary tables.
+
+    ``table`` gives a summary by its name. 'hours' are the newest hours' revenue, 'customers' those who
+    spent most, 'categories' and 'products' the best of the newest stored day.
+    """
+    def answers(question: str, ranked: DataFrame, item: str | Column, value: str) -> DataFrame:
+        return ranked.select(F.lit(question).alias("question"), "rank", (F.col(item) if isinstance(item, str) else item).alias("item"), F.col(value).alias("value"))
+
+    hours = last_n_hours(table("hourly_order_metrics"))
+    hours = hours.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("hour_start"))).cast("int"))
+    seconds = F.unix_seconds("hour_start")
+    text = F.concat(utc_date("hour_start").cast("string"), F.format_string(" %02d:00", F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int")))
+    categories, products = table("category_daily_metrics"), table("product_daily_metrics")
+    newest = categories.agg(F.max("event_date")).first()[0]
+    return (
+        answers("hours", hours, text, "total_revenue")
+        .unionByName(answers("customers", top_customers(table("customer_360")), "customer_id", "total_lifetime_spend"))
+        .unionByName(answers("categories", top_categories_by_day(categories, day=newest), "category", "total_revenue"))
+        .unionByName(answers("products", top_products_by_day(products, day=newest), "product_id", "total_revenue"))
+    )

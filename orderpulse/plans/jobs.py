@@ -20,6 +20,7 @@ from orderpulse.functions.sqlfunctions import register_sql_functions
 from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk, trends
 from orderpulse.operators import telemetry as telemetry_ops
 from orderpulse.plans import refresh
+from orderpulse.plans.monitoring import Monitor
 from orderpulse.sources import landing
 from orderpulse.sources.sinks import merge_partitions, table_exists, write_partitioned, write_table
 from orderpulse.sources.tables import new_run_dir, read_table
@@ -374,8 +375,8 @@ def feature_baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cause_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute each scenario vector to volume or schema quality by its weighted deviation."""
-    model, _, _ = _train_detector(spark, tables_dir)
-    return detector_model.cause_attribution(model, read_table(spark, tables_dir, "scenario_vectors"))
+    train = _training_features(spark, tables_dir, new_run_dir(spark, "baseline"))
+    return detector_model.cause_attribution(DetectorModel.fit_baseline(train), read_table(spark, tables_dir, "scenario_vectors"))
 
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,3 +479,28 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i in range(len(folders)):
         pipeline.incremental_refresh(refresh.delivery_files(events, folders[: i + 1]))
     return pipeline.table_counts()
+
+
+def delivery_withdrawal(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Take a delivery (by default the newest) back out of refreshed tables; returns the clean orders that changed."""
+    events = order_events(spark, tables_dir)
+    pipeline = refresh.Pipeline(spark, new_run_dir(spark, "pipeline"))
+    pipeline.full_refresh(events)
+    return pipeline.withdraw_delivery(folder or refresh.newest_delivery(events))
+
+
+def stored_table_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the standing questions from tables that were refreshed before the newest delivery landed."""
+    events = order_events(spark, tables_dir)
+    pipeline = refresh.Pipeline(spark, new_run_dir(spark, "pipeline"))
+    pipeline.full_refresh(events.where(landing.delivery_folder("source_file") != refresh.newest_delivery(events)))
+    return topk.standing_answers(pipeline.table)
+
+
+def monitoring_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in the newest delivery with telemetry and a detector from before it; returns the hours it touched, scored."""
+    events = order_events(spark, tables_dir)
+    newest = refresh.newest_delivery(events)
+    root = new_run_dir(spark, "monitor")
+    Monitor(spark, root).start(events.where(landing.delivery_folder("source_file") != newest))
+    return Monitor(spark, root).deliver(events, newest)

@@ -6,6 +6,8 @@ A pipeline lives in one folder:
   clean_orders/             partitioned by event_date, one row per (order_id, event_timestamp)
   <summary>/                the seven summaries; day-keyed ones partitioned by event_date
   _processed_files/         which landing files each committed batch ingested
+  _withdrawn_files/         landing files taken back out, which no refresh ingests again
+  _withdrawals/             which clean orders each withdrawal changed
   _audit/                   one row per table write
   _run_log/                 one row per run state change
   _rollup_*/                per-day rollups behind the lifetime summaries, by event_date
@@ -20,15 +22,19 @@ stopped anywhere and started again ends with the same tables:
   the touched dates only; the lifetime summaries (category, product, customer) are then
   aggregated from the rollups, whose measures all add or merge across days;
 * the batch is recorded as processed last, so an unfinished batch is simply redone.
+
+What a run stages is named for the last recorded run as well as for its input. So a retry finds it,
+and a run after any other one never does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -42,8 +48,9 @@ from orderpulse.config import (
 )
 from orderpulse.operators import cleanse, marts, rollups
 from orderpulse.operators.runs import RUN_LOG_SCHEMA, append_run_state
+from orderpulse.sources import landing
 from orderpulse.sources.landing import EVENT_SCHEMA
-from orderpulse.sources.sinks import merge_partitions, table_exists, write_table
+from orderpulse.sources.sinks import merge_partitions, remove_own_folder, table_exists, write_table
 from orderpulse.functions.timeutil import utc_date
 
 AUDIT_SCHEMA = (
@@ -51,7 +58,8 @@ AUDIT_SCHEMA = (
     "rows_updated bigint, rows_deleted bigint, rows_dropped bigint"
 )
 
-PROCESSED_SCHEMA = "source_file string, ingest_batch bigint"
+PROCESSED_SCHEMA = "source_file string, update_id string, ingest_batch bigint"
+WITHDRAWAL_SCHEMA = "order_id string, event_timestamp timestamp, change string, revenue_before double, revenue_after double"
 EVENT_FILE_SCHEMA = StructType(
     [*EVENT_SCHEMA.fields, StructField("source_file", StringType()), StructField("arrived_at", TimestampType())]
 )
@@ -64,7 +72,13 @@ DAY_KEYED = {
     "product_daily_metrics": "event_date",
 }
 
-BRONZE_COLUMNS = EVENT_COLUMNS + ["source_file", "arrived_at", "processing_time", "event_date"]
+BRONZE_COLUMNS = EVENT_COLUMNS + ["source_file", "arrived_at", "processing_time", "event_date", "_rescued_data"]
+
+
+def _bronze(events: DataFrame, batch: int) -> DataFrame:
+    """Bronze rows of one batch; events that come typed have nothing rescued."""
+    rescued = F.col("_rescued_data") if "_rescued_data" in events.columns else F.lit(None).cast("string").alias("_rescued_data")
+    return cleanse.bronze_from_events(events, rescued, F.lit(batch).cast("long").alias("ingest_batch"))
 
 
 def _now() -> dt.datetime:
@@ -99,9 +113,9 @@ class Pipeline:
     def _read(self, name: str) -> DataFrame:
         """A table with its known columns, which the files of an empty table cannot tell."""
         if name not in self._schemas:
-            bronze = cleanse.bronze_from_events(self.spark.createDataFrame([], EVENT_FILE_SCHEMA))
+            bronze = _bronze(self.spark.createDataFrame([], EVENT_FILE_SCHEMA), 0)
             if name == BRONZE_TABLE:
-                empty = bronze.withColumn("ingest_batch", F.lit(0).cast("long"))
+                empty = bronze
             elif name == CLEAN_TABLE:
                 empty = cleanse.clean_orders(bronze)
             else:
@@ -118,6 +132,10 @@ class Pipeline:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path("_audit"))
 
     def processed_files(self) -> DataFrame:
+        """The landing files ingested so far, with their batch and the run that recorded it."""
+        return self._processed().where("source_file is not null")
+
+    def _processed(self) -> DataFrame:
         if not table_exists(self.spark, self.path("_processed_files")):
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
         return self.spark.read.schema(PROCESSED_SCHEMA).parquet(self.path("_processed_files"))
@@ -130,7 +148,7 @@ class Pipeline:
         log = self.path("_run_log")
         append_run_state(self.spark, log, self.pipeline_id, update_id, run_type, "RUNNING", start)
         try:
-            audit_rows = work()
+            audit_rows = work(update_id)
         except Exception as exc:
             append_run_state(
                 self.spark, log, self.pipeline_id, update_id, run_type, "FAILED", start, _now(), str(exc)
@@ -146,20 +164,46 @@ class Pipeline:
 
     def full_refresh(self, events: DataFrame) -> DataFrame:
         """Recompute every table from all of ``events``; returns this run's nine audit rows."""
-        return self._logged("FULL_REFRESH", lambda: self._full(events))
+        return self._logged("FULL_REFRESH", lambda update_id: self._full(events, update_id))
 
     def incremental_refresh(self, events: DataFrame) -> DataFrame:
         """Ingest only files of ``events`` not yet processed; returns this run's audit rows."""
-        return self._logged("INCREMENTAL", lambda: self._incremental(events))
+        return self._logged("INCREMENTAL", lambda update_id: self._incremental(events, update_id))
+
+    def refresh_json_folder(self, folder: str) -> DataFrame:
+        """Ingest the JSON files of a landing folder not yet processed; returns this run's audit rows.
+
+        Files are told apart by name, however old they are; only new ones are opened.
+        """
+        files = landing.json_files(self.spark, folder)
+        new = files.join(self._new_files(files), "source_file", "left_semi").collect()
+
+        def ingest(update_id: str) -> list[tuple]:
+            events = landing.read_json_files(self.spark, [x["path"] for x in new])
+            return self._incremental(events, update_id, [x["source_file"] for x in new])
+
+        return self._logged("INCREMENTAL", ingest if new else lambda update_id: [])
+
+    def _new_files(self, events: DataFrame) -> DataFrame:
+        """The files of events that are neither processed nor withdrawn."""
+        files = self._admitted(events.select("source_file").distinct())
+        return files.join(self.processed_files().select("source_file"), "source_file", "left_anti")
+
+    def _admitted(self, events: DataFrame) -> DataFrame:
+        """events without the files that were withdrawn."""
+        if not table_exists(self.spark, self.path("_withdrawn_files")):
+            return events
+        withdrawn = self.spark.read.schema("source_file string").parquet(self.path("_withdrawn_files"))
+        return events.join(withdrawn, "source_file", "left_anti")
 
     # -- full refresh ----------------------------------------------------------------------
 
-    def _full(self, events: DataFrame) -> list[tuple]:
+    def _full(self, events: DataFrame, update_id: str, files: list[str] | None = None) -> list[tuple]:
         audit: list[tuple] = []
         # Forget what was ingested before bronze is replaced: if this run stops, the next one starts afresh.
-        self._write_processed(self.spark.createDataFrame([], PROCESSED_SCHEMA), "static")
-        bronze = cleanse.bronze_from_events(events).withColumn("ingest_batch", F.lit(0).cast("long"))
-        written = self._write_bronze(bronze, mode="static")
+        self._write_processed(self.spark.createDataFrame([(None, update_id, -1)], PROCESSED_SCHEMA), "static")
+        events = self._admitted(events)
+        written = self._write_bronze(_bronze(events, 0), mode="static")
         self._record(audit, (BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
 
         staged = self.table(BRONZE_TABLE)
@@ -179,48 +223,51 @@ class Pipeline:
         clean_table = self.table(CLEAN_TABLE)
         self._record(audit, *self._refresh_summaries(clean_table, clean_table, "static"))
 
-        files = events.select("source_file").distinct().withColumn("ingest_batch", F.lit(0).cast("long"))
-        self._write_processed(files, "static")
+        self._write_processed(self._batch_files(events.select("source_file").distinct() if files is None else files, update_id, 0), "static")
         return audit
 
+    def _batch_files(self, files: DataFrame | list[str], update_id: str, batch: int) -> DataFrame:
+        if isinstance(files, list):
+            files = self.spark.createDataFrame([(x,) for x in files], "source_file string")
+        return files.select("source_file", F.lit(update_id).alias("update_id"), F.lit(batch).cast("long").alias("ingest_batch"))
+
     def _write_processed(self, files: DataFrame, mode: str) -> None:
         writer = files.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy("ingest_batch").parquet(self.path("_processed_files"))
 
     # -- incremental refresh -----------------------------------------------------------------
 
-    def _incremental(self, events: DataFrame) -> list[tuple]:
-        processed = self.processed_files()
-        batch_row = processed.agg(F.max("ingest_batch").alias("b")).first()
-        batch = 0 if batch_row["b"] is None else int(batch_row["b"]) + 1
-        new_events = events.join(processed.select("source_file"), "source_file", "left_anti")
-        new_files = new_events.select("source_file").distinct()
-        delivery = new_files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("source_file")).alias("digest")).first()
-        if not delivery["n"]:
+    def _last_batch(self):
+        """The newest recorded batch and its run; nothing, or a batch below 0, if there are no complete tables."""
+        return self._processed().agg(F.max(F.struct("ingest_batch", "update_id")).alias("last")).first()["last"]
+
+    def _incremental(self, events: DataFrame, update_id: str, files: list[str] | None = None) -> list[tuple]:
+        """Ingest the given files of events, by default all new ones."""
+        last = self._last_batch()
+        if last is None or last["ingest_batch"] < 0:
+            return self._full(events, update_id, files)
+        if files is None:
+            files = [x["source_file"] for x in self._new_files(events).collect()]
+            events = events.where(F.col("source_file").isin(files))
+        if not files:
             return []
-        # A retry of the same delivery finds what this run has staged; one of a larger delivery does not.
-        staging = f"{self.root}/_staging/batch={batch}-{delivery['n']}-{delivery['digest']}"
+        batch = last["ingest_batch"] + 1
+        staging = self._staging(last["update_id"], *sorted(files))
         audit: list[tuple] = []
-        bronze = cleanse.bronze_from_events(new_events).withColumn("ingest_batch", F.lit(batch).cast("long"))
-        written = self._write_bronze(bronze, mode="dynamic" if batch else "static")
+        written = self._write_bronze(_bronze(events, batch), mode="dynamic")
         self._record(audit, (BRONZE_TABLE, _now(), "WRITE", written, 0, 0, 0))
 
         batch_rows = self._read(BRONZE_TABLE).where(F.col("ingest_batch") == batch).select(*BRONZE_COLUMNS)
         dropped = batch_rows.where(~cleanse.keep_condition()).count()
         changes = write_table(cleanse.clean_orders(batch_rows), f"{staging}/changes")
-        if table_exists(self.spark, self.path(CLEAN_TABLE)):
-            # A key's event date is part of the key, so only the batch's dates can hold it:
-            # the semi-join on event_date lets Spark prune the other date partitions.
-            batch_dates = changes.select("event_date").distinct()
-            existing_keys = (
-                self.table(CLEAN_TABLE).join(batch_dates, "event_date", "left_semi").select(*ORDER_KEY)
-            )
-            stats = changes.join(existing_keys.withColumn("_old", F.lit(1)), ORDER_KEY, "left").agg(
-                F.count(F.lit(1)).alias("n"), F.count("_old").alias("updated")
-            ).first()
-            change_rows, updated = int(stats["n"]), int(stats["updated"])
-        else:
-            change_rows, updated = changes.count(), 0
+        # A key's event date is part of the key, so only the batch's dates can hold it:
+        # the semi-join on event_date lets Spark prune the other date partitions.
+        batch_dates = changes.select("event_date").distinct()
+        existing_keys = self.table(CLEAN_TABLE).join(batch_dates, "event_date", "left_semi").select(*ORDER_KEY)
+        stats = changes.join(existing_keys.withColumn("_old", F.lit(1)), ORDER_KEY, "left").agg(
+            F.count(F.lit(1)).alias("n"), F.count("_old").alias("updated")
+        ).first()
+        change_rows, updated = int(stats["n"]), int(stats["updated"])
         order = cleanse.VERSION_ORDER
         merge_partitions(
             changes,
@@ -237,9 +284,84 @@ class Pipeline:
         affected = clean_table.join(touched, "event_date", "left_semi")
         self._record(audit, *self._refresh_summaries(clean_table, affected, "dynamic"))
 
-        self._write_processed(new_files.withColumn("ingest_batch", F.lit(batch).cast("long")), "dynamic")
+        self._write_processed(self._batch_files(files, update_id, batch), "dynamic")
+        remove_own_folder(self.spark, f"{staging}/changes")
+        return audit
+
+    def _staging(self, last_update: str, *names: str) -> str:
+        return f"{self.root}/_staging/{last_update}-{hashlib.sha256(chr(10).join(names).encode()).hexdigest()[:16]}"
+
+    # -- withdrawing a delivery ----------------------------------------------------------------
+
+    def withdraw_delivery(self, folder: str) -> DataFrame:
+        """Take a delivery folder's files out of all tables; returns the clean orders that changed.
+
+        ``change`` is 'removed' if the key has no row left, 'restored' if an earlier or other version
+        took its place. Only the days that the delivery has rows in are rebuilt, from bronze. Files
+        stay withdrawn: no later refresh ingests them. Withdrawing a folder again changes nothing.
+        """
+        last = self._last_batch()
+        bronze = self._read(BRONZE_TABLE)
+        own = landing.delivery_folder("source_file") == folder
+        staging = self._staging(last["update_id"], "withdrawal", folder)
+        parts_path, changed = f"{staging}/partitions", f"{self.path('_withdrawals')}/{staging.rpartition('/')[2]}"
+        if table_exists(self.spark, f"{changed}/_SUCCESS") and bronze.where(own).isEmpty():
+            return self.spark.createDataFrame([], WITHDRAWAL_SCHEMA)
+        if not table_exists(self.spark, f"{parts_path}/_SUCCESS"):
+            write_table(bronze.where(own).groupBy("ingest_batch", "event_date").count(), parts_path)
+        # One row for each day and batch that the delivery has rows in.
+        parts = self.spark.read.schema("ingest_batch bigint, event_date date, count bigint").parquet(parts_path).collect()
+        if parts:
+            self._logged("WITHDRAWAL", lambda update_id: self._withdraw(bronze, own, parts, staging, changed))
+            remove_own_folder(self.spark, staging)
+            return self.spark.read.schema(WITHDRAWAL_SCHEMA).parquet(changed)
+        return self.spark.createDataFrame([], WITHDRAWAL_SCHEMA)
+
+    def _withdraw(self, bronze: DataFrame, own: Column, parts: list, staging: str, changed: str) -> list[tuple]:
+        """Correct clean orders and summaries from bronze first, and bronze last, so that a stopped run can start again."""
+        audit: list[tuple] = []
+        bronze.where(own).select("source_file").distinct().write.mode("append").parquet(self.path("_withdrawn_files"))
+        days = sorted({x["event_date"] for x in parts if x["event_date"]})
+        touched = F.col("event_date").isin(days)
+        staged_bronze = f"{staging}/bronze"
+        if not table_exists(self.spark, f"{staged_bronze}/_SUCCESS"):
+            if not table_exists(self.spark, f"{staging}/before/_SUCCESS"):
+                write_table(self.table(CLEAN_TABLE).where(touched), f"{staging}/before")
+            before = self.spark.read.schema(self.table(CLEAN_TABLE).schema).parquet(f"{staging}/before")
+            clean = cleanse.clean_orders(bronze.where(touched & ~own))
+            clean.hint("rebalance", "event_date").sortWithinPartitions("event_date", *ORDER_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(self.path(CLEAN_TABLE))
+            left = {x["event_date"] for x in bronze.where(touched & ~own & cleanse.keep_condition()).select("event_date").distinct().collect()}
+            gone = [x for x in days if x not in left]
+            self._empty_days(CLEAN_TABLE, gone)
+            changes = write_table(_changed_orders(before, self.table(CLEAN_TABLE).where(touched)), changed)
+            counts = changes.agg(F.count_if(F.col("change") == "restored").alias("restored"), F.count_if(F.col("change") == "removed").alias("removed")).first()
+            self._record(audit, (CLEAN_TABLE, _now(), "MERGE", counts["restored"], counts["restored"], counts["removed"], 0))
+            for name in [*DAY_KEYED, *rollups.ROLLUP_BUILDERS]:
+                self._empty_days(name, gone)
+            table = self.table(CLEAN_TABLE)
+            self._record(audit, *self._refresh_summaries(table, table.where(touched), "dynamic"))
+            batches = F.col("ingest_batch").isin(sorted({x["ingest_batch"] for x in parts}))
+            dated = touched | F.col("event_date").isNull() if any(x["event_date"] is None for x in parts) else touched
+            bronze.where(batches & dated & ~own).write.mode("overwrite").partitionBy("ingest_batch", "event_date").parquet(staged_bronze)
+        kept = self.spark.read.schema(bronze.schema).parquet(staged_bronze)
+        left = {(x["ingest_batch"], x["event_date"]) for x in kept.select("ingest_batch", "event_date").distinct().collect()}
+        self._write_bronze(kept, "dynamic")
+        for x in parts:
+            if (x["ingest_batch"], x["event_date"]) not in left:
+                self._empty_partition(BRONZE_TABLE, {"ingest_batch": x["ingest_batch"], "event_date": x["event_date"]})
+        self._record(audit, (BRONZE_TABLE, _now(), "DELETE", 0, 0, sum(x["count"] for x in parts), 0))
         return audit
 
+    def _empty_days(self, name: str, days: list) -> None:
+        for day in days:
+            self._empty_partition(name, {"event_date": day})
+
+    def _empty_partition(self, name: str, values: dict) -> None:
+        """Replace a partition by one without rows, which a dynamic overwrite cannot do."""
+        folder = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in values.items())
+        empty = self.spark.createDataFrame([], self._read(name).drop(*values).schema)
+        empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     # -- writers ----------------------------------------------------------------------------
 
     def _write_bronze(self, bronze: DataFrame, mode: str) -> int:
@@ -302,18 +424,42 @@ class Pipeline:
 
     def table_counts(self) -> DataFrame:
         """Row count of each of the nine tables."""
-        frames = [
-            self.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("total_rows")).select(
-                F.lit(name).alias("table_name"), "total_rows"
-            )
-            for name in [BRONZE_TABLE, CLEAN_TABLE] + SUMMARY_TABLES
-        ]
+        return self.table_totals().select("table_name", "total_rows")
+
+    def table_totals(self) -> DataFrame:
+        """For each of the nine tables its rows, bronze's rows with rescued values, and the revenue it adds up to."""
+        frames = []
+        for name in [BRONZE_TABLE, CLEAN_TABLE] + SUMMARY_TABLES:
+            rescued, revenue = F.lit(0), F.lit(None).cast("double")
+            if name == BRONZE_TABLE:
+                rescued = F.count("_rescued_data")
+            elif name == CLEAN_TABLE:
+                revenue = F.sum(marts.revenue())
+            elif name in marts.REVENUE_COLUMNS:
+                revenue = F.sum(marts.REVENUE_COLUMNS[name])
+            frames.append(self.table(name).agg(F.count(F.lit(1)).alias("total_rows"), rescued.cast("bigint").alias("rescued_rows"), revenue.alias("total_revenue"))
+                          .select(F.lit(name).alias("table_name"), "total_rows", "rescued_rows", "total_revenue"))
         result = frames[0]
         for frame in frames[1:]:
             result = result.unionByName(frame)
         return result
 
 
+def _changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys of ``before`` whose row is gone or different in ``after``."""
+    def row(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*ORDER_KEY, F.struct(*CLEAN_COLUMNS).alias(name), (F.col("quantity") * F.col("unit_price")).alias(f"revenue_{name}"))
+
+    both = row(before, "before").join(row(after, "after"), ORDER_KEY, "left").where(~F.col("before").eqNullSafe(F.col("after")))
+    return both.select(*ORDER_KEY, F.when(F.col("after").isNull(), "removed").otherwise("restored").alias("change"), "revenue_before", "revenue_after")
+
+
+def newest_delivery(events: DataFrame) -> str:
+    """The delivery folder that arrived last; of several, the one with the greatest name."""
+    folders = events.groupBy(landing.delivery_folder("source_file").alias("folder")).agg(F.max("arrived_at").alias("arrived_at"))
+    return folders.agg(F.max(F.struct("arrived_at", "folder")).alias("newest")).first()["newest"]["folder"]
+
+
 def deliveries(events: DataFrame) -> list[str]:
     """Delivery folders (the part of ``source_file`` before the last '/'), oldest first."""
     folders = events.groupBy(F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1).alias("folder")).agg(

@@ -8,7 +8,7 @@ instead of failing the load. Lines that are not JSON objects are kept whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -186,7 +186,7 @@ def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None)
     """
     ingest_time = processing_time if processing_time is not None else F.current_timestamp()
     present = lines.where(strip_white_space(F.col("line")) != "")
-    parsed = present.select("source_file", "line_number", "line", parse_object(F.col("line")).alias("m"))
+    parsed = present.withColumn("m", parse_object(F.col("line")))
     with_values = _typed_fields(parsed)
     rescued = F.map_filter(F.col("m"), lambda field, _value: _is_rescued(field))
     rescued_json = (
@@ -203,6 +203,28 @@ def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None)
     )
 
 
+def json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a landing folder and the folders below it: source_file (the name rows get) and path. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("source_file"), "path")
+
+
+def read_json_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Order events of raw JSON files: the ten fields, ``_rescued_data``, the file and its modification time.
+
+    Every line is rescued as in ``parse_landing_lines``. The time a file was last written counts
+    as its arrival.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.lit(None).cast("bigint").alias("line_number"),
+        F.col("value").alias("line"),
+    )
+    events = parse_landing_lines(lines, F.col("arrived_at"))
+    return events.select(*EVENT_COLUMNS, "_rescued_data", "source_file", F.col("processing_time").alias("arrived_at"))
+
+
 def write_json_lines(events: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the ten event fields as JSON lines; timestamps as ISO-8601 text in UTC."""
     if mode not in ("overwrite", "append"):

@@ -51,6 +51,12 @@ def table_exists(spark, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def merge_partitions(
     changes: DataFrame,
     path: str,
@@ -69,10 +75,12 @@ def merge_partitions(
     merged partitions are first written complete to ``staging_path`` and only then swapped
     into the table with dynamic partition overwrite. A swap that was stopped midway has already
     deleted old partitions, so a retry that finds a complete staged result only repeats the swap.
-    ``staging_path`` must therefore be this batch's own, named for its number and its input.
+    ``staging_path`` must therefore be this batch's own, named for its number and its input; it is
+    removed after the swap, as merging the same changes again gives the same table.
     """
     spark = changes.sparkSession
-    if not table_exists(spark, f"{staging_path}/_SUCCESS"):
+    resumed = table_exists(spark, f"{staging_path}/_SUCCESS")
+    if not resumed:
         _stage_merge(changes, path, staging_path, keys, partition_col, winner_order, prefer_changes, sort_cols)
     (
         read_back(changes, staging_path)
@@ -81,6 +89,8 @@ def merge_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
+    if not resumed:
+        remove_own_folder(spark, staging_path)
     return read_back(changes, path)
 
 

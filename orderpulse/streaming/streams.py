@@ -275,7 +275,8 @@ def bronze_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str) -
         )
 
     _run(lines.writeStream.foreachBatch(write), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
+    known = parse_landing_lines(spark.createDataFrame([], LANDING_LINE_SCHEMA))
+    return spark.read.schema(known.schema).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def clean_orders_upsert_stream(

@@ -4,6 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from orderpulse.sources import landing
+from orderpulse.streaming import streams
 
 UTC = dt.timezone.utc
 LINE_SCHEMA = "source_file string, line_number bigint, arrived_at timestamp, line string"
@@ -89,3 +90,13 @@ def test_json_roundtrip_is_exact(spark, data_dir):
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
     landing.write_json_lines(events, folder, mode="append")
     assert landing.read_json_events(spark, folder).count() == 2 * events.count()
+
+
+def test_stream_ingests_blank_files_and_lines_without_event_times(spark, tmp_path):
+    """Lines made up for the test; after a blank delivery, event_date is still a date."""
+    ingest = lambda: streams.bronze_ingest_stream(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    spark.createDataFrame([("a", 1, ARRIVED, " "), ("a", 2, ARRIVED, "")], LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    assert ingest().count() == 0
+    spark.createDataFrame([("b", 1, ARRIVED, '{"order_id": "O1"}')], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    (row,) = ingest().collect()
+    assert (row.order_id, row.event_date) == ("O1", None) and dict(ingest().dtypes)["event_date"] == "date"

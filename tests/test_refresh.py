@@ -1,5 +1,9 @@
 import datetime as dt
+import json
+import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.config import SUMMARY_TABLES
@@ -60,14 +64,97 @@ def rows_quantity(events, order_id):
     return events.where((F.col("order_id") == order_id) & (F.col("quantity") > 0)).first().quantity
 
 
-def test_rerun_of_a_batch_changes_nothing(spark):
+def test_rerun_of_a_stopped_batch_changes_nothing(spark, monkeypatch):
     events = made_up_events(spark)
-    inc = Pipeline(spark, new_run_dir(spark, "test-rerun"))
-    inc.incremental_refresh(events)
-    before = inc.table_counts().collect()
-    # Forget that the last batch was recorded, as if the run stopped before its last step.
-    processed = inc.processed_files()
-    assert processed.count() > 0
-    inc_again = Pipeline(spark, inc.root)
-    inc_again.incremental_refresh(events)
-    assert inc_again.table_counts().collect() == before
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-rerun"))
+    pipeline.full_refresh(delivery_files(events, ["landing/d00"]))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the batch was recorded")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "_write_processed", stop)
+        with pytest.raises(RuntimeError):
+            pipeline.incremental_refresh(events)
+    before = pipeline.table_counts().collect()
+    pipeline.incremental_refresh(events)
+    assert pipeline.table_counts().collect() == before
+    fresh = Pipeline(spark, new_run_dir(spark, "test-rerun-fresh"))
+    fresh.full_refresh(events)
+    assert_same_tables(pipeline, fresh)
+
+
+ALL_TABLES = ["bronze_orders", "clean_orders"] + SUMMARY_TABLES
+
+
+def assert_same_tables(a, b):
+    for name in ALL_TABLES:
+        x, y = a.table(name), b.table(name)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+
+
+def test_corrected_source_is_not_replaced_by_an_earlier_merge(spark):
+    events = made_up_events(spark)
+    older = delivery_files(events, ["landing/d00", "landing/d01"])
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-corrected"))
+    pipeline.full_refresh(older)
+    pipeline.incremental_refresh(events)
+    corrected = events.withColumn("unit_price", F.col("unit_price") * 2)
+    pipeline.full_refresh(delivery_files(corrected, ["landing/d00", "landing/d01"]))
+    pipeline.incremental_refresh(corrected)
+    fresh = Pipeline(spark, new_run_dir(spark, "test-fresh"))
+    fresh.full_refresh(corrected)
+    assert_same_tables(pipeline, fresh)
+    left = list(Path(pipeline.root, "_staging").rglob("*.parquet"))
+    assert left == []
+
+
+def test_withdrawn_delivery_leaves_tables_as_if_it_had_never_arrived(spark):
+    events = made_up_events(spark)
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-withdrawal"))
+    pipeline.full_refresh(delivery_files(events, ["landing/d00", "landing/d01"]))
+    pipeline.incremental_refresh(events)
+    changed = {r.order_id: (r.change, r.revenue_before, r.revenue_after) for r in pipeline.withdraw_delivery("landing/d01").collect()}
+    # O0 came again unchanged, but its stored row carries the later arrival.
+    assert changed == {"O0": ("restored", 10.0, 10.0), "O1": ("restored", 99.0, 22.0)}
+    assert pipeline.withdraw_delivery("landing/d01").count() == 0
+    removed = {r.order_id: r.change for r in pipeline.withdraw_delivery("landing/d02").collect()}
+    assert removed == {"N1": "removed"}
+    rest = Pipeline(spark, new_run_dir(spark, "test-rest"))
+    rest.full_refresh(delivery_files(events, ["landing/d00"]))
+    pipeline.incremental_refresh(events)
+    assert_same_tables(pipeline, rest)
+    pipeline.full_refresh(events)
+    assert_same_tables(pipeline, rest)
+
+
+def test_withdrawing_everything_empties_the_tables(spark):
+    events = delivery_files(made_up_events(spark), ["landing/d00"])
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-all-withdrawn"))
+    pipeline.full_refresh(events)
+    assert pipeline.withdraw_delivery("landing/d00").count() == 30
+    assert [r.total_rows for r in pipeline.table_counts().collect()] == [0] * 9
+
+
+def test_json_folder_goes_through_all_tables(spark, tmp_path):
+    """Lines made up for the test: deliveries with a rescued value, a blank file, and one without event times."""
+    line = lambda i, **more: json.dumps({"order_id": f"O{i}", "customer_id": "C1", "product_id": "P1", "category": "app", "quantity": 1 + i, "unit_price": 10.0,
+                                         "event_timestamp": f"2026-01-0{1 + i % 5}T10:00:00Z"} | more)
+    landing = tmp_path / "landing"
+    (landing / "d0").mkdir(parents=True)
+    (landing / "d0" / "a b.json").write_text("\n".join([line(1), line(2), line(2, quantity="three"), "not json", ""]))
+    (landing / "d0" / "blank.json").write_text("\n \n")
+    os.utime(landing / "d0" / "a b.json", (10**9, 10**9))
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-json"))
+    pipeline.refresh_json_folder(str(landing))
+    (landing / "d1").mkdir()
+    (landing / "d1" / "b.json").write_text(line(1, unit_price=7.5) + "\r\n" + line(3, event_timestamp=None) + "\n")
+    os.utime(landing / "d1" / "b.json", (10**9 + 5, 10**9 + 5))
+    pipeline.refresh_json_folder(str(landing))
+    totals = {r.table_name: r for r in pipeline.table_totals().collect()}
+    assert (totals["bronze_orders"].total_rows, totals["bronze_orders"].rescued_rows) == (6, 2)
+    assert {round(r.total_revenue, 6) for r in totals.values() if r.total_revenue is not None} == {2 * 7.5 + 3 * 10.0}
+    assert pipeline.refresh_json_folder(str(landing)).count() == 0
+    once = Pipeline(spark, new_run_dir(spark, "test-json-once"))
+    once.refresh_json_folder(str(landing))
+    assert_same_tables(pipeline, once)
