@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.runs import RUN_LOG_SCHEMA, append_run_state
 from orderpulse.plans.refresh import Pipeline
+from orderpulse.sources import sinks
 from orderpulse.sources.landing import infer_json_schema, parse_landing_lines
 from orderpulse.sources.sinks import merge_partitions
 from orderpulse.sources.tables import new_run_dir
@@ -20,7 +21,7 @@ def test_a_merge_stopped_during_the_swap_is_completed_by_the_retry(spark):
     rows = lambda *xs: spark.createDataFrame([(x, dt.date(2026, 1, 1 + k % 2), 1) for k, x in enumerate(xs)], "id string, day date, n int")
     merge = lambda df, step: merge_partitions(df, f"{folder}/table", f"{folder}/staging-{step}", ["id"], "day", prefer_changes=True)
     merge(rows("O1", "O2"), 1)
-    merge(rows("O3", "O4"), 2)
+    sinks._stage_merge(rows("O3", "O4"), f"{folder}/table", f"{folder}/staging-2", ["id"], "day", None, True, None)
     # As if the run had stopped after one old partition was deleted and before its new one was in place.
     local = f"{folder}/table".removeprefix("file://")
     shutil.rmtree(os.path.join(local, "day=2026-01-01"))
