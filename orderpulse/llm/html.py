@@ -1,8 +1,9 @@
 """Extract the main text of web pages.
 
-A page is cut into flat text blocks at block-level tags. A decision tree, trained on a small table
-of labelled blocks, keeps a block or drops it by its number of words and its link density, those of
-its neighbours, and the kind of element that it stands in.
+A page is cut into flat text blocks at block-level tags. A decision tree, trained on a small table of
+labelled pages, keeps a block or drops it by its number of words and its link density, by those of
+the blocks before and after it and of the list and section around it, and by two weaker signs: whether
+it stands in an article, or in an element that its tag or name marks as page furniture.
 """
 
 from __future__ import annotations
@@ -23,11 +24,20 @@ FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "butt
 #: Elements that may hold blocks and can be closed by their own end tag only.
 CONTAINERS = FURNITURE | {"div", "section", "article", "main", "ul", "ol", "table", "figure", "body", "blockquote", "dl", "fieldset", "details"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "hr", "caption", "figcaption", "address", "title", "html", "summary", "legend", "thead", "tbody", "tfoot"}
-#: Words in an element's class, id or role that mark page furniture.
-FURNITURE_WORDS = re.compile(
-    r"(?i)(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|footers?|"
-    r"headers?|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|popups?|promos?|promotions?|related|replies|"
-    r"responses|search|share|sharing|sidebars?|social|sponsored|sponsors?|subscribe|widgets?|complementary|contentinfo|alerts?)(?![a-z])")
+#: Elements that make a section of a page; lists, tables and quotations belong to the section around them.
+SECTIONS = FURNITURE | {"div", "section", "article", "main", "body", "details"}
+#: Class names, ids and roles that mark page furniture, alone or at the end of a longer name.
+FURNITURE_NAMES = (
+    "ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|comment|comments|cookie|cookies|consent|disqus|footer|"
+    "header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|pagination|popup|promo|promotion|related|replies|"
+    "responses|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|widget|complementary|contentinfo|alert")
+#: Parts that may follow and say only how a thing stands: ad-box is furniture, share-price is not.
+NEUTRAL_PARTS = (
+    "area|articles|bar|block|body|bottom|box|button|buttons|container|content|form|icons|inner|item|left|links|list|"
+    "media|message|outer|panel|posts|right|section|slot|text|thread|top|unit|wrap|wrapper")
+#: Names like has-sidebar describe a page's layout.
+FURNITURE_NAME = re.compile(
+    rf"(?i)(?<![^\s\"'])(?!(?:has|no|with)[-_])(?:[^\s\"']*[-_])?({FURNITURE_NAMES})\d*(?:[-_]+(?:{NEUTRAL_PARTS}|\d+))*(?![^\s\"'])")
 
 SKIPPED = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<[!?][^>]*>")
 TAG = re.compile(r"""(?s)<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^<>]*\Z|<\Z""")
@@ -35,25 +45,70 @@ NAMED = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"
 #: White space as HTML pages have it, non-breaking spaces included.
 SPACE = re.compile(r"\s+")
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
-
-#: Labelled blocks, made up for training: the features in the order above, then 1 for main text.
-#: words: of the block, the one before and the one after; links: share of words in links, in percent.
-LABELLED_BLOCKS = [
-    (1, 100, 0, 0, 1, 100, 1, 0, 0), (2, 100, 1, 100, 3, 100, 1, 0, 0), (9, 0, 1, 100, 12, 0, 1, 0, 0), (14, 0, 40, 0, 0, 0, 1, 0, 0),
-    (60, 0, 9, 0, 55, 0, 1, 0, 0), (25, 5, 80, 0, 30, 0, 1, 1, 0), (6, 0, 70, 0, 6, 50, 1, 1, 0), (120, 0, 12, 0, 90, 0, 1, 0, 0),
-    (3, 0, 90, 0, 45, 0, 1, 1, 0), (45, 0, 3, 0, 50, 0, 1, 1, 0),
-    (1, 0, 1, 0, 1, 0, 0, 1, 1), (8, 0, 1, 100, 60, 0, 0, 1, 1), (70, 0, 8, 0, 45, 2, 0, 1, 1), (2, 0, 45, 0, 0, 0, 0, 1, 1),
-    (30, 10, 80, 0, 1, 0, 0, 1, 1), (12, 60, 50, 0, 40, 0, 0, 1, 1), (3, 100, 60, 0, 70, 0, 0, 1, 1), (200, 1, 3, 0, 0, 0, 0, 1, 1),
-    (5, 0, 9, 0, 14, 0, 0, 1, 1), (1, 100, 30, 0, 25, 0, 0, 1, 1), (2, 0, 45, 0, 1, 100, 0, 1, 1), (12, 0, 3, 0, 2, 100, 0, 1, 1),
-    (6, 0, 1, 100, 3, 100, 0, 1, 1), (4, 100, 2, 100, 1, 100, 0, 1, 1), (20, 80, 6, 0, 2, 100, 0, 1, 1), (9, 0, 20, 60, 1, 100, 0, 1, 1),
-    (1, 100, 0, 0, 1, 100, 0, 0, 0), (2, 100, 2, 100, 2, 100, 0, 0, 0), (3, 100, 1, 100, 60, 0, 0, 0, 0), (10, 90, 40, 0, 5, 100, 0, 0, 0),
-    (25, 70, 12, 100, 30, 80, 0, 0, 0), (15, 60, 3, 100, 2, 100, 0, 0, 0), (4, 0, 2, 100, 1, 100, 0, 0, 0), (3, 0, 3, 100, 2, 100, 0, 0, 0),
-    (60, 0, 4, 0, 80, 0, 0, 0, 1), (40, 5, 60, 0, 30, 0, 0, 0, 1), (18, 0, 40, 0, 22, 10, 0, 0, 1), (6, 0, 1, 100, 70, 0, 0, 0, 1),
-    (5, 0, 45, 0, 60, 0, 0, 0, 1), (12, 0, 2, 100, 0, 0, 0, 0, 1), (30, 20, 1, 100, 1, 100, 0, 0, 1),
+FEATURES = ("words", "links", "words before", "links before", "words after", "links after", "links in list", "text in section", "in article", "furniture")
+
+#: Labelled pages, made up for training. A section's kind comes first; then its blocks, a | between lists.
+#: 12/3 is a block of 12 words, 3 of them in links; + marks main text.
+LABELLED_PAGES = [
+    "furniture: 1/1 2/2 1/1; furniture: 9; article: 11+ 52+ 3+ 75/2+ 1+ 30+; furniture: 6",
+    "furniture: 2/2 1/1; furniture: 60; article: 1+; furniture: 14/1",
+    "furniture: 12; article: 6/6+ 8+ 40/30+ 2/2+ 24+ | 4/4 6/6 5/5 | 2+; furniture: 45 38; furniture: 3",
+    "article: 5+ 2+ 3+; furniture: 25 80/3; article: 4+ | 3+ 2/1+ 5+ | 9+ | 8/8 7/7; plain: 5",
+    "plain: 1/1 1/1 2/2; plain: 8+ 64+ 4+ 90/3+ 2+ 41+; plain: 6",
+    "plain: 3; plain: 2/2 3/3 1/1; plain: 5+ 33+ 12/9+ 48+ | 3+ 2+ 6+ | 27+ | 9/9 7/7 8/8 |; plain: 7/2; plain: 4",
+    "furniture: 2/2 2/2; plain: 9/9+ 3+ 55+ 70+ 1+; plain: 12/12 10/10 14/13; furniture: 30; plain: 8",
+    "plain: 4/4 20/16 5/5 25/20; plain: 2 | 6/6 5/5 9/9 |; plain: 7+ 120+ 15+; plain: 3/3 2/2",
+    "plain: 1/1 1/1; plain: 44+; plain: 6+; plain: 58+; plain: 5+; plain: 39+; plain: 3/3 2/2; plain: 6",
+    "plain: 2/2 3/3; plain: 10; plain: 3/3 4/4; plain: 35+ 9+ 28+; plain: 2/2; plain: 11; plain: 3/3",
 ]
 
 
+@dataclass
+class Block:
+    """Words of a text block, how many of them are links, and where it stands: numbers tell lists and sections apart."""
+
+    text: str
+    words: int
+    links: int
+    list: int
+    section: int
+    article: bool
+    furniture: bool
+
+
+def features(blocks: list[Block]) -> list[tuple]:
+    """A row of FEATURES for each block of a page; links are a share of words, in percent."""
+
+    def share(words: int, links: int) -> float:
+        return 100 * min(1, links / words)
+
+    lists: dict[int, tuple[int, int]] = {}
+    sections: dict[int, int] = {}
+    for b in blocks:
+        words, links = lists.get(b.list, (0, 0))
+        lists[b.list] = words + b.words, links + b.links
+        sections[b.section] = sections.get(b.section, 0) + max(0, b.words - b.links)
+    around = [(0, 0), *((b.words, share(b.words, b.links)) for b in blocks), (0, 0)]
+    return [(*around[k + 1], *around[k], *around[k + 2], share(*lists[b.list]), sections[b.section], b.article, b.furniture) for k, b in enumerate(blocks)]
+
+
+def labelled_blocks(pages: list[str] = LABELLED_PAGES) -> np.ndarray:
+    """The features of all blocks of labelled pages, then 1 for main text and 0 for the rest."""
+    rows = []
+    for page in pages:
+        blocks, labels = [], []
+        for section, (kind, content) in enumerate(part.split(":") for part in page.split(";")):
+            for number, group in enumerate(content.split("|")):
+                for item in group.split():
+                    words, _, links = item.rstrip("+").partition("/")
+                    # What stands between lists belongs to the section itself.
+                    own = 100 * section + (number if number % 2 else 0)
+                    blocks.append(Block("", int(words), int(links or 0), own, section, kind.strip() == "article", kind.strip() == "furniture"))
+                    labels.append(item.endswith("+"))
+        rows += [(*row, label) for row, label in zip(features(blocks), labels)]
+    return np.array(rows, np.float64)
+
+
 @dataclass
 class Tree:
     """A leaf has a verdict only; other nodes send rows with feature <= limit to the left."""
@@ -88,16 +143,18 @@ def grow_tree(table: np.ndarray) -> Tree:
     return tree
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, words in links, in page furniture, in an article: of each block, in page order."""
+def text_blocks(page: str) -> list[Block]:
+    """The text blocks of a page, in order."""
     page = SKIPPED.sub(lambda m: "" if m[0].startswith("<!--") else " ", page)
-    blocks, parts, links, in_link, own, at = [], [], 0, False, False, 0
-    open_: list[tuple[str, bool]] = []
+    blocks, parts, links, in_link, own, at, opened = [], [], 0, False, False, 0, 0
+    # Each open element: its name, whether it or one around it is furniture or an article, its list and its section.
+    open_: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
 
     def close_block() -> None:
         nonlocal parts, links
         if text := SPACE.sub(" ", html.unescape("".join(parts))).strip():
-            blocks.append((text, text.count(" ") + 1, links, own or any(x for _, x in open_), any(x == "article" for x, _ in open_)))
+            _, furniture, article, list_, section = open_[-1]
+            blocks.append(Block(text, text.count(" ") + 1, links, list_, section, article, own or furniture))
         parts, links = [], 0
 
     for tag in TAG.finditer(page):
@@ -114,18 +171,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         close_block()
         own = False
         if tag[1]:
-            if any(x == name for x, _ in open_):
+            if any(x[0] == name for x in open_):
                 while open_.pop()[0] != name:
                     pass
             continue
+        _, furniture, article, list_, section = open_[-1]
         # The header of an article is its headline, not the page's.
-        in_article = any(x == "article" for x, _ in open_)
-        marked = FURNITURE_WORDS.search(" ".join(NAMED.findall(tag[3]))) if tag[3] and name not in ("html", "body", "article", "main") else None
-        furniture = name in FURNITURE and not (name == "header" and in_article) or marked is not None and not (in_article and "header" in marked[0].lower())
+        named = FURNITURE_NAME.search(" ".join(NAMED.findall(tag[3]))) if tag[3] and name not in ("html", "body", "article", "main") else None
+        headline = article and (name == "header" or named is not None and named[1].lower() == "header")
+        marked = not headline and (name in FURNITURE or named is not None)
         if name in CONTAINERS:
-            open_.append((name, furniture))
+            opened += 1
+            if not headline:
+                list_, section = opened, opened if name in SECTIONS else section
+            open_.append((name, furniture or marked, article or name == "article", list_, section))
         else:
-            own = furniture
+            own = marked
     parts.append(page[at:])
     close_block()
     return blocks
@@ -134,9 +195,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
 def main_text(page: str | None, tree: Tree) -> str:
     """The blocks that the tree keeps, one a line; empty for a null or empty page."""
     blocks = text_blocks(page or "")
-    share = [(words, 100 * min(1, links / words)) for _, words, links, _, _ in blocks]
-    around = [(0, 0), *share, (0, 0)]
-    return "\n".join(block[0] for k, block in enumerate(blocks) if tree.judge((*around[k + 1], *around[k], *around[k + 2], block[3], block[4])))
+    return "\n".join(block.text for block, row in zip(blocks, features(blocks)) if tree.judge(row))
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -144,7 +203,7 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     A null, empty or wholly furnished page has an empty text. Repeated rows are read one by one.
     """
-    tree = grow_tree(np.array(LABELLED_BLOCKS, np.float64))
+    tree = grow_tree(labelled_blocks())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,6 @@
 """Licence notices, phrase fingerprints, main texts of pages and verdicts on addresses."""
 
-import numpy as np
-
-from orderpulse.llm.html import LABELLED_BLOCKS, extract_main_text, grow_tree, main_text
+from orderpulse.llm.html import extract_main_text, grow_tree, labelled_blocks, main_text
 from orderpulse.llm.licenses import scan_licenses
 from orderpulse.llm.phrases import fingerprint_documents
 from orderpulse.llm.urls import filter_urls
@@ -33,11 +31,28 @@ def test_main_text_leaves_out_page_furniture(spark):
         <header><h1>Head &amp; line</h1></header><p>One <a href="x">two</a>&nbsp;three <!-- no --> four.<br>Five</p><p class="advert">Buy</p>
         <p>Short.<script>var a = "<p>x</p>"</script></p><section class="comments"><p>I liked this very much, thank you all.</p></section>
         </article></main><aside><p>Other news</p></aside><form>Mail <input></form><footer>&copy; us</footer></body></html>"""
-    assert main_text(page, grow_tree(np.array(LABELLED_BLOCKS, float))) == "Head & line\nOne two three four. Five\nShort."
+    assert main_text(page, grow_tree(labelled_blocks())) == "Head & line\nOne two three four. Five\nShort."
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (2, None, None), (3, "v", "")], "page_id bigint, url string, html string")
     assert sorted(r.n_chars for r in extract_main_text(spark, pages).collect()) == [0, 0, 0, 43]
 
 
+def test_stories_without_an_article_element():
+    # Made-up pages: a story in plain elements, and an article with lists of links and reader comments.
+    tree, line = grow_tree(labelled_blocks()), " ".join(["word"] * 40)
+    plain = f"""<div><a href="/">Home</a></div><div class="story has-sidebar"><h1>Head line</h1><p>{line}</p><p>Short.</p><p class="share-price">Down two.</p>
+        <ul><li>Milk</li><li>Eggs</li></ul><p>{line}</p></div><div>&copy; 2026 Example</div>"""
+    assert main_text(plain, tree).split("\n") == ["Head line", line, "Short.", "Down two.", "Milk", "Eggs", line]
+    article = f"""<article><header class="entry-header"><h1><a href="x">Head line</a></h1></header><p>{line}</p><ul><li><a href="a">Another story</a></li>
+        <li><a href="b">One more</a></li></ul><p>End.</p><section class="reader-comments"><p>{line} too</p></section></article>"""
+    assert main_text(article, tree).split("\n") == ["Head line", line, "End."]
+
+
+def test_links_of_neighbours_decide_about_a_block():
+    tree = grow_tree(labelled_blocks())
+    page = "<article><p>First words of a story</p><ul><li>Read this</li><li>{0}Some more words here{1}</li></ul></article>"
+    assert "Read this" in main_text(page.format("", ""), tree) and "Read this" not in main_text(page.format("<a href='x'>", "</a>"), tree)
+
+
 def test_rules_decide_before_the_language_model(spark):
     good = [f"https://www.{a}{b}.example.org/en/{k}" for k, (a, b) in enumerate((x, y) for x in ("news", "garden", "travel", "music") for y in ("daily", "house", "world", "paper"))]
     bad = [f"http://{a}-{b}.example.org/win?{k}" for k, (a, b) in enumerate((x, y) for x in ("casino", "best-casino", "casino1") for y in ("win", "bonus", "cash", "spin"))]
