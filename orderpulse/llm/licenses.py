@@ -3,12 +3,14 @@
 Every pair of neighbouring words of a text is hashed and joined with the pairs of a small table of
 notices. A match votes for the place where its notice would begin: the diagonal, word position in
 the text less position in the notice. Votes on neighbouring diagonals are merged, so that a notice
-with a word added or left out is still found, and a place counts if enough of the notice is there.
+with a word added or left out is still found. A place with enough votes is then verified: the word pairs
+that tell a licence from its relatives (version 3, not 2) must be there, those of a relative must not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +23,43 @@ from orderpulse.llm.text import blocks, mix, runs, span_hashes, words
 #: Phrases that count wherever their words stand one after the other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices that may differ a little, with the label each one gives.
-NOTICES = {
-    "Released under the MIT License": "mit",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
-    "Licensed under the Apache License, Version 2.0": "apache-2.0",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
-    "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl-notice",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "Licensed under CC BY-SA 4.0": "cc-by-sa",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl-2.0",
-}
+
+class Notice(NamedTuple):
+    """A text that may differ a little, and the label it gives.
+
+    telling: word pairs of the text that must be found. other: pairs that make it another licence; each
+    begins with a word of the text.
+    """
+
+    label: str
+    text: str
+    telling: tuple[str, ...] = ()
+    other: tuple[str, ...] = ()
+
+
+NOTICES = [
+    Notice("mit", "Released under the MIT License", ("MIT License",)),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "Version 2")),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Notice("gpl-2.0", "GNU General Public License, version 2", ("GNU General", "version 2")),
+    Notice("gpl-3.0", "GNU General Public License, version 3", ("GNU General", "version 3")),
+    Notice("gpl-2.0", "GNU General Public License as published by the Free Software Foundation, either version 2", ("GNU General", "version 2")),
+    Notice("gpl-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3", ("GNU General", "version 3")),
+    Notice("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", ("GNU General",)),
+    Notice("lgpl", "GNU Lesser General Public License", ("Lesser General",)),
+    Notice("agpl", "GNU Affero General Public License", ("Affero General",)),
+    Notice("cc-by-nc", "CC BY-NC", ("BY-NC",), ("NC-SA", "NC-ND")),
+    Notice("cc-by-sa", "CC BY-SA", ("BY-SA",)),
+    Notice("cc-by-nd", "CC BY-ND", ("BY-ND",)),
+    Notice("cc-by-nc-sa", "CC BY-NC-SA", ("BY-NC", "NC-SA")),
+    Notice("cc-by-nc-nd", "CC BY-NC-ND", ("BY-NC", "NC-ND")),
+    Notice("cc-by-4.0", "Creative Commons Attribution 4.0 International License", ("Commons Attribution", "Attribution 4")),
+    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", ("Attribution-ShareAlike",)),
+    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", ("Attribution-NonCommercial",), ("NonCommercial-ShareAlike", "NonCommercial-NoDerivatives")),
+    Notice("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike", ("Attribution-NonCommercial", "NonCommercial-ShareAlike")),
+    Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public", "v. 2")),
+]
 
 #: How many neighbouring diagonals are merged, and which share of a notice's word pairs must be found.
 SLACK = 3
@@ -53,20 +79,34 @@ def pair_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield block.first, np.diff(before), mix(each[:-1] * np.uint64(3) + each[1:])[same].astype(np.int64)
 
 
-def notice_table(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def notice_table(spark: SparkSession, phrases: dict[str, str], notices: list[Notice]) -> DataFrame:
     """Every word pair of every notice: pair, notice, label, position, number of pairs, whether it is a phrase.
 
-    A notice has 2 to 64 words.
+    vote has the pair's own bit, or none for a pair of another licence; telling has the bits of all pairs that
+    must be found, which for a phrase are all of its pairs. A notice has 2 to 64 words.
     """
-    rows = [(END_OF_TEXT, -1, "", 0, 1, False)]
-    texts = [*((text, label, True) for text, label in phrases.items()), *((text, label, False) for text, label in notices.items())]
-    for notice, (text, label, phrase) in enumerate(texts):
+
+    def hashes(text: str) -> list[int]:
         (_, _, pairs), = pair_hashes(pa.array([text]))
-        rows += [(int(pair), notice, label, k, len(pairs), phrase) for k, pair in enumerate(pairs)]
-    return spark.createDataFrame(rows, "pair bigint, notice int, label string, position int, pairs int, phrase boolean")
+        return pairs.tolist()
+
+    def word_list(text: str) -> list[bytes]:
+        block, = blocks(pa.array([text]))
+        folded, starts, stops, _ = words(block)
+        return [folded[a:b].tobytes() for a, b in zip(starts, stops)]
+
+    rows = [(END_OF_TEXT, -1, "", 0, 1, False, 0, 0)]
+    known = [*((Notice(label, text, (text,)), True) for text, label in phrases.items()), *((notice, False) for notice in notices)]
+    for number, (notice, phrase) in enumerate(known):
+        pairs = hashes(notice.text)
+        bits = [1 << k for k in range(len(pairs))]
+        telling = sum(bits[pairs.index(pair)] for text in notice.telling for pair in hashes(text))
+        rows += [(pair, number, notice.label, k, len(pairs), phrase, bits[k], telling) for k, pair in enumerate(pairs)]
+        rows += [(hashes(text)[0], number, notice.label, word_list(notice.text).index(word_list(text)[0]), len(pairs), phrase, 0, telling) for text in notice.other]
+    return spark.createDataFrame(rows, "pair bigint, notice int, label string, position int, pairs int, phrase boolean, vote bigint, telling bigint")
 
 
-def scan_licenses(spark: SparkSession, docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(spark: SparkSession, docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[Notice] = NOTICES) -> DataFrame:
     """Licence phrases and notices of every whole text.
 
     Returns doc_id, n_words, n_base (all places of phrases), first_word and last_word (the smallest and
@@ -88,16 +128,19 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, phrases: dict[str, str]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(pairs, f"doc_id {kind}, row bigint, at int, pair bigint")
-    place = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(0, SLACK - 1)
+    same = Window.partitionBy("row", "notice").orderBy("diagonal")
+    merged, near = same.rangeBetween(0, SLACK - 1), same.rangeBetween(1 - SLACK, SLACK - 1)
     places = (
         # The table of notices is a few hundred rows, whatever the documents.
         found.join(F.broadcast(notice_table(spark, phrases, notices)), "pair")
         .groupBy("row", "notice", (F.col("at") - F.col("position")).cast("long").alias("diagonal"))
         .agg(F.first("doc_id").alias("doc_id"), F.first("label").alias("label"), F.first("phrase").alias("phrase"), F.first("pairs").alias("pairs"),
-             F.bit_or(F.expr("shiftleft(1L, position)")).alias("votes"))
-        .withColumn("share", F.bit_count(F.when(F.col("phrase"), F.col("votes")).otherwise(F.bit_or("votes").over(place))) / F.col("pairs")))
+             F.first("telling").alias("telling"), F.bit_or("vote").alias("votes"), F.bool_or((F.col("vote") == 0) & (F.col("notice") >= 0)).alias("other"))
+        .withColumns({"votes": F.when(F.col("phrase"), F.col("votes")).otherwise(F.bit_or("votes").over(merged)), "other": F.bool_or("other").over(near)})
+        .withColumn("share", F.bit_count("votes") / F.col("pairs")))
+    verified = (F.col("votes").bitwiseAND(F.col("telling")) == F.col("telling")) & ~F.col("other")
     base = F.col("phrase") & (F.col("share") == 1)
-    known = base | ~F.col("phrase") & (F.col("notice") >= 0) & (F.col("share") >= LEAST_SHARE)
+    known = base | ~F.col("phrase") & (F.col("notice") >= 0) & (F.col("share") >= LEAST_SHARE) & verified
 
     def labels(which):
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

@@ -1,7 +1,10 @@
 """Licence notices, phrase fingerprints, main texts of pages and verdicts on addresses."""
 
+import random
+import re
+
 from orderpulse.llm.html import extract_main_text, grow_tree, labelled_blocks, main_text
-from orderpulse.llm.licenses import scan_licenses
+from orderpulse.llm.licenses import PHRASES, scan_licenses
 from orderpulse.llm.phrases import fingerprint_documents
 from orderpulse.llm.urls import filter_urls
 
@@ -17,6 +20,28 @@ def test_licence_phrases_and_altered_notices(spark):
     assert scan_licenses(spark, docs.limit(0)).count() == 0
 
 
+def test_relatives_of_a_licence_get_their_own_labels(spark):
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl,gpl-2.0", "the GNU General Public License (version 3)": "gpl,gpl-3.0",
+        "GNU General Public License": "gpl", "GNU Lesser General Public License, version 3": "gpl,lgpl", "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "CC BY-NC-SA": "cc-by,cc-by-nc-sa", "CC BY-NC and CC BY-NC-ND": "cc-by,cc-by-nc,cc-by-nc-nd",
+        "Licensed under the Apache License, Version 1.1": "", "Licensed under the new Apache License, Version 2.0": "apache-2.0"}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(spark, docs).collect()} == dict(enumerate(expected.values()))
+
+
+def test_licence_phrases_against_a_search_word_by_word(spark):
+    rng = random.Random(3)
+    texts = [rng.choice(" .-\n").join(rng.choice(["cc", "BY", "all", "Rights", "reserved", "general", "public", "license", "é"]) for _ in range(rng.randrange(60))) for _ in range(80)]
+    docs = spark.createDataFrame([(k, text, "clash") for k, text in enumerate(texts)], "doc_id bigint, text string, pair string")
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in scan_licenses(spark, docs).collect()}
+    for k, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(at, label) for phrase, label in PHRASES.items() for at in range(len(found)) if found[at : at + phrase.count(" ") + 1] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert got[k] == (len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+
+
 def test_fingerprints_follow_the_order_of_ids(spark, made_up_docs, made_up_texts):
     got = {r.doc_id: r for r in fingerprint_documents(made_up_docs).collect()}
     assert len(got) == len(made_up_texts)
