@@ -101,3 +101,18 @@ def test_nothing_is_learned_from_hosts_without_a_label(spark):
     assert got == {host: "block" for host in bad} | {f"{host}.{end}": "allow" for host in good for end in ("org", "com")}
     alone = spark.createDataFrame([(1, "http://free-bets.example.com/"), (2, "http://alphabet.example.com/")], "page_id bigint, url string")
     assert {r.page_id: r.verdict for r in filter_urls(alone).collect()} == {1: "block", 2: "allow"}
+
+
+def test_unfamiliar_addresses_are_not_taken_for_bad_ones(spark):
+    # Ordinary addresses and made-up bad ones; the model has learned neither.
+    good = """www.bbc.co.uk/news github.com/apache/spark www.nature.com/articles/s41586 library.example.com/en/1 www.cnn.com/politics
+        www.washingtonpost.com/opinions pandas.pydata.org/docs www.heise.de/news www.lefigaro.fr/sciences www.amazon.com/books www.rust-lang.org/learn
+        www.un.org/en/about www.berlin.de/kultur garden-house.example.com/de/5 blog.travel-diary.example.net/en/4 www.cam.ac.uk/study www.nps.gov/yellowstone
+        medium.com/tech www.vogue.com/fashion www.espn.com/football alphabet.example.com/en/1 www.essex.ac.uk/courses www.pottery-barn.example.com/vase""".split()
+    bad = """www.mega-casino.example.org/en/3 free-bets.example.com/de/4 m.ads-track.example.com/en/5 adult-x.example.net/es/4 cheap-pills.example.com/en/450 spam-
+        farm.example.org/en/728 casino-win.example.org/fr/1 pokerstar-bonus.com/win www.pornhot.net/videos sexdating.example.com/en/3 www.viagra-shop.net/buy
+        bet-bonus.example.net/en/44 jackpot-slots.com/play www.click-ads.net/banner""".split()
+    rows = [(k, f"https://{address}", "clash") for k, address in enumerate(good + bad)]
+    got = {r.page_id: r.verdict for r in filter_urls(spark.createDataFrame(rows, "page_id bigint, url string, host string"), {}).collect()}
+    assert sum(got[k] == "allow" for k in range(len(good))) >= 0.9 * len(good)
+    assert sum(got[k] == "block" for k in range(len(good), len(rows))) >= 0.9 * len(bad)
