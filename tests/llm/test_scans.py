@@ -72,6 +72,12 @@ def test_stories_without_an_article_element():
     assert main_text(article, tree).split("\n") == ["Head line", line, "End."]
 
 
+def test_pages_with_further_columns_and_without_rows(spark):
+    pages = spark.createDataFrame([(1, "u", "<article><p>One line</article>", "clash")], "page_id bigint, url string, html string, text string")
+    assert [tuple(r) for r in extract_main_text(spark, pages).collect()] == [(1, "u", "One line", 8)]
+    assert extract_main_text(spark, pages.limit(0)).count() == 0
+
+
 def test_links_of_neighbours_decide_about_a_block():
     tree = grow_tree(labelled_blocks())
     page = "<article><p>First words of a story</p><ul><li>Read this</li><li>{0}Some more words here{1}</li></ul></article>"
