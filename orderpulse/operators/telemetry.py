@@ -51,6 +51,15 @@ def hourly_mismatch(clean: DataFrame) -> DataFrame:
     )
 
 
+def hourly_missing_fields(bronze: DataFrame) -> DataFrame:
+    """Per UTC hour of bronze: the event fields, sorted, that are in ``present_fields`` of none of its rows."""
+    timed = bronze.where(F.col("event_timestamp").isNotNull())
+    seen = [F.bool_or(F.array_contains("present_fields", name)).alias(f"has_{name}") for name in EVENT_COLUMNS]
+    absent = [F.when(~F.coalesce(f"has_{name}", F.lit(False)), F.lit(name)) for name in sorted(EVENT_COLUMNS)]
+    per_hour = timed.groupBy(utc_hour_start("event_timestamp").alias("run_hour")).agg(*seen)
+    return per_hour.select("run_hour", F.array_compact(F.array(*absent)).alias("missing_fields"))
+
+
 def calendar_features(ts: Column) -> dict[str, Column]:
     """UTC hour of day and weekday (Sunday = 1), weekend flag and the hour's sine and cosine."""
     hour = utc_hour_of_day(ts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,57 @@ def category_revenue_trend(category_daily: DataFrame) -> DataFrame:
     )
 
 
+#: Days that a revenue forecast looks ahead, and days of history that it rests on.
+FORECAST_DAYS = 14
+HISTORY_DAYS = 28
+
+
+def revenue_forecast(category_daily: DataFrame, last_day: dt.date, origin: dt.date | None = None) -> DataFrame:
+    """Forecast each category's daily revenue for two weeks from ``origin`` on, with what came of it.
+
+    The forecast is halfway between the category's mean day and its mean same weekday, both over the
+    four weeks before origin, or as many of them as the table covers. A single week's noise thus weighs
+    little, and half of a weekday's habit stays. Days without sales count as 0.0, also those before a
+    category's first sale, so that a rare category's only sale is not taken for its daily trade.
+
+    ``last_day`` is the last day with complete figures; later days have no actual revenue. By default
+    the forecast ends there, so that all of it can be judged.
+    """
+    origin = origin or last_day - dt.timedelta(days=FORECAST_DAYS - 1)
+    revenue, age = F.nanvl("total_revenue", F.lit(0.0)), F.date_diff(F.lit(origin), "event_date")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, revenue)), F.lit(0.0))
+
+    # Weekday k is that of the k-th forecast day; its last day before origin is 7 - k days old.
+    earlier = category_daily.where(F.col("event_date") < F.lit(origin))
+    days = min(earlier.agg(F.max(age).alias("age")).first()["age"] or 0, HISTORY_DAYS)
+    past = earlier.groupBy("category").agg(
+        total(age <= HISTORY_DAYS).alias("all_days"),
+        F.array(*[total((age <= HISTORY_DAYS) & (age % 7 == (7 - k) % 7)) for k in range(7)]).alias("weekdays"),
+        F.array(*[total(age == 7 - k) for k in range(7)]).alias("last_week"),
+    )
+    ahead = past.select("*", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1))).alias("ahead")).withColumn("k", F.col("ahead") % 7)
+    mean_day = F.col("all_days") / F.lit(days)
+    # A table that covers less than a week has no day yet for some weekdays.
+    mean_weekday = F.try_divide(F.get("weekdays", "k"), F.floor((F.lit(days) + F.col("k")) / 7))
+    event_date = F.date_add(F.lit(origin), F.col("ahead"))
+    forecast = ahead.select(
+        "category",
+        event_date.alias("event_date"),
+        ((mean_day + F.coalesce(mean_weekday, mean_day)) / 2).alias("forecast_revenue"),
+        F.get("last_week", "k").alias("last_week_revenue"),
+    )
+    actual = category_daily.select("category", "event_date", "total_revenue")
+    return forecast.join(actual, ["category", "event_date"], "left").select(
+        "category",
+        "event_date",
+        "forecast_revenue",
+        F.when(F.col("event_date") <= F.lit(last_day), F.coalesce("total_revenue", F.lit(0.0))).alias("actual_revenue"),
+        "last_week_revenue",
+    )
+
+
 def late_arrival_profile(bronze: DataFrame) -> DataFrame:
     """Per delivery folder, how many accepted orders arrive how many weeks after their event day.
 

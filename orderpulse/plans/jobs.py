@@ -8,19 +8,22 @@ the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.config import EVENT_COLUMNS, ORDER_KEY
 from orderpulse.detector import model as detector_model
 from orderpulse.detector.model import DetectorModel
+from orderpulse.detector.registry import DetectorRegistry
 from orderpulse.functions import mask_customer_id, normalize_category, quality_score
 from orderpulse.functions.timeutil import utc_date
 from orderpulse.functions.sqlfunctions import register_sql_functions
-from orderpulse.operators import cleanse, dedup, marts, profiles, reports, runs, topk, trends
+from orderpulse.operators import cleanse, dedup, freshness, marts, profiles, reports, runs, topk, trends
 from orderpulse.operators import telemetry as telemetry_ops
 from orderpulse.plans import refresh
-from orderpulse.plans.monitoring import Monitor
+from orderpulse.plans.monitoring import Monitor, watch_raw_feed
 from orderpulse.sources import landing
 from orderpulse.sources.sinks import merge_partitions, table_exists, write_partitioned, write_table
 from orderpulse.sources.tables import new_run_dir, read_table
@@ -190,6 +193,17 @@ def category_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.category_revenue_trend(marts.category_daily_metrics(clean(spark, tables_dir)))
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str, origin: dt.date | None = None) -> DataFrame:
+    """Forecast each category's daily revenue for two weeks, by default the last two with known revenue.
+
+    Orders dated after the newest delivery don't move the last day.
+    """
+    daily = category_daily_metrics(spark, tables_dir)
+    newest = order_events(spark, tables_dir).agg(utc_date(F.max("arrived_at")).alias("day")).first()["day"]
+    last_day = daily.where(F.col("event_date") <= F.lit(newest)).agg(F.max("event_date").alias("day")).first()["day"]
+    return trends.revenue_forecast(daily, last_day or newest or dt.date.today(), origin)
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.late_arrival_profile(bronze(spark, tables_dir))
 
@@ -284,6 +298,12 @@ def table_lineage(spark: SparkSession, tables_dir: str, lookup: list[str] | None
     )
 
 
+def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and source: the newest source write that has flowed through to it, and how many wait."""
+    history, edges = read_table(spark, tables_dir, "write_history"), read_table(spark, tables_dir, "lineage_edges")
+    return freshness.data_freshness(history, edges, new_run_dir(spark, "freshness"))
+
+
 # ---------------------------------------------------------------------------------------
 # Monitoring telemetry and the detector's features.
 
@@ -414,6 +434,21 @@ def scenario_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detector_model.scenario_evaluation(model, read_table(spark, tables_dir, "scenario_vectors"))
 
 
+def detector_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the older half of the hours, then on all; the second version takes over only if it passes a normal hour."""
+    out = new_run_dir(spark, "promotion")
+    rows, vectors = _training_features(spark, tables_dir, out), read_table(spark, tables_dir, "scenario_vectors")
+    DetectorRegistry(spark, out).submit(DetectorModel.fit(rows.where(F.col("run_hour") < detector_model.first_new_hour(rows)), SERIES_KEY), 1)
+    registry = DetectorRegistry(spark, out)
+    registry.submit(DetectorModel.fit(rows, SERIES_KEY), 2)
+    champion, report = registry.champion(), []
+    for version in (1, 2):
+        model = registry.load(version)
+        passed = detector_model.scenario_evaluation(model, vectors).first()["passed"]
+        report.append((version, model.training_rows, passed, registry.normal_verdict(model), version == champion))
+    return spark.createDataFrame(report, "version int, training_rows bigint, scenarios_passed bigint, normal_verdict string, is_champion boolean")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save, reload and compare: the reloaded model must score every scenario identically."""
     trained, _, out = _train_detector(spark, tables_dir)
@@ -504,3 +539,8 @@ def monitoring_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "monitor")
     Monitor(spark, root).start(events.where(landing.delivery_folder("source_file") != newest))
     return Monitor(spark, root).deliver(events, newest)
+
+
+def schema_incident_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch a raw feed whose producers drop or rename fields: hourly telemetry, missing fields, verdict and cause."""
+    return watch_raw_feed(spark, read_table(spark, tables_dir, "drift_json"), new_run_dir(spark, "raw-feed"))

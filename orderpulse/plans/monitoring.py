@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.config import EVENT_COLUMNS
 from orderpulse.detector.model import DetectorModel, alert_records
 from orderpulse.functions.timeutil import utc_date, utc_hour_start
 from orderpulse.operators import cleanse, telemetry
 from orderpulse.plans.refresh import EVENT_FILE_SCHEMA
-from orderpulse.sources.landing import delivery_folder
-from orderpulse.sources.sinks import merge_partitions
+from orderpulse.sources.landing import delivery_folder, parse_landing_lines
+from orderpulse.sources.sinks import merge_partitions, write_table
 from orderpulse.sources.tables import new_run_dir
 
 SCORE_COLUMNS = ["volume_deviation", "schema_deviation", "anomaly_detected", "severity_score", "volume_spike_probability", "schema_quality_probability"]
@@ -65,3 +66,29 @@ class Monitor:
 
     def _schema(self):
         return self._hours(self.spark.createDataFrame([], EVENT_FILE_SCHEMA)).schema
+
+
+def watch_raw_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Hourly telemetry of a raw JSON feed with the fields each hour lacks, scored by a detector trained on it.
+
+    A field is missing in an hour if no JSON object among its rows has it; null and rescued values
+    count as present, the same value under another name does not. Telemetry, detector and alerts are
+    written below ``root``, a folder of this run's own.
+    """
+    present = F.array_intersect(F.map_keys("m"), F.array(*map(F.lit, EVENT_COLUMNS)))
+    parsed = parse_landing_lines(lines, F.col("arrived_at"), present_fields=present).withColumn("arrived_at", F.col("processing_time"))
+    bronze = write_table(cleanse.bronze_from_events(parsed, F.col("_rescued_data"), F.col("present_fields")), f"{root}/bronze_orders")
+    hours = telemetry.telemetry_hours(bronze, cleanse.clean_orders(bronze)).drop("missingcol_count")
+    missing = telemetry.hourly_missing_fields(bronze)
+    counted = hours.join(missing, "run_hour").withColumn("missingcol_count", F.size("missing_fields"))
+    hours = write_table(counted, f"{root}/hours")
+    rows = write_table(telemetry.telemetry_from_hours(hours), f"{root}/telemetry")
+    model = DetectorModel.fit(rows, ["run_timestamp"])
+    model.save(spark, f"{root}/model")
+    scored = write_table(model.score(rows), f"{root}/scores")
+    write_table(alert_records(scored, ["run_timestamp"], model.features), f"{root}/alerts")
+    whole = {"current_volume": "bigint", "mismatch_count": "bigint", "missingcol_count": "int"}
+    fields = hours.select(F.col("run_hour").alias("run_timestamp"), "missing_fields")
+    return scored.withColumns({c: F.col(c).cast(kind) for c, kind in whole.items()}).join(fields, "run_timestamp").select(
+        "run_timestamp", "current_volume", "null_pct", "dup_pct", "mismatch_count", "missingcol_count", "missing_fields", *SCORE_COLUMNS
+    )

@@ -177,12 +177,13 @@ def delivery_schema_check(lines: DataFrame) -> DataFrame:
     return departing.unionByName(wanted.join(counts.select("delivery", "field_name"), ["delivery", "field_name"], "left_anti").select(*departing.columns))
 
 
-def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None) -> DataFrame:
+def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None, **more: Column) -> DataFrame:
     """Typed bronze rows from raw landing lines, rescuing what does not fit.
 
     Blank lines are skipped; repeated lines stay. A wrongly typed or malformed value gives
     NULL and is rescued with its original JSON value, as is every unknown field; a line that
-    is not a JSON object gives all fields NULL and ``{"_line": <raw line>}``.
+    is not a JSON object gives all fields NULL and ``{"_line": <raw line>}``. Further columns may
+    read the parsed object, ``m``.
     """
     ingest_time = processing_time if processing_time is not None else F.current_timestamp()
     present = lines.where(strip_white_space(F.col("line")) != "")
@@ -200,6 +201,7 @@ def parse_landing_lines(lines: DataFrame, processing_time: Column | None = None)
         rescued_json.alias("_rescued_data"),
         ingest_time.alias("processing_time"),
         utc_date("event_timestamp").alias("event_date"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 

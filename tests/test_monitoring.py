@@ -1,6 +1,7 @@
 """Monitoring with a saved detector: updated telemetry, alerts, and hours scored as they arrive."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.detector.model import DetectorModel
 from orderpulse.operators.telemetry import series_telemetry_features
 from orderpulse.plans import jobs
-from orderpulse.plans.monitoring import Monitor
+from orderpulse.plans.monitoring import Monitor, watch_raw_feed
 from orderpulse.plans.refresh import newest_delivery
 from orderpulse.sources.landing import delivery_folder
 from orderpulse.sources.tables import new_run_dir, read_table
@@ -65,3 +66,28 @@ def test_hours_are_scored_once_as_they_arrive(spark, tmp_path, monkeypatch, hour
     expected = model.score(features.where(F.col("run_hour") >= start)).select(*scored.columns)
     assert same_rows(scored, expected) and scored.count() == 16
     assert scored.where("anomaly_detected = 'YES'").count() > 0
+
+
+def test_raw_feed_tells_the_fields_each_hour_lacks(spark, tmp_path):
+    """Raw lines made up for the test; a producer renames and drops fields in single hours."""
+    start, lines = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc), []
+    for hour in range(24):
+        for n in range(5):
+            event = {"order_id": f"O{hour}-{n}", "customer_id": "C", "product_id": "P", "category": "app", "quantity": 1 + n, "unit_price": 9.5,
+                     "discount": 0.0, "payment_method": "UPI", "device_type": "Mobile", "event_timestamp": f"2026-01-05T{hour:02}:{n:02}:00Z"}
+            if hour == 7:
+                event["qty"], event["unit_price"] = event.pop("quantity"), "cheap"
+                del event["device_type"]
+            if hour == 9:
+                event["discount"] = None
+            if hour == 11 and n:
+                del event["category"]
+            lines.append((json.dumps(event), "in/1/a.json", len(lines), start))
+    lines += [("not json", "in/1/a.json", -1, start), ('{"event_timestamp": 5}', "in/1/a.json", -2, start)]
+    feed = spark.createDataFrame(lines, "line string, source_file string, line_number bigint, arrived_at timestamp")
+    rows = {int(r.hour): r for r in watch_raw_feed(spark, feed, str(tmp_path)).withColumn("hour", (F.unix_seconds("run_timestamp") - int(start.timestamp())) / 3600).collect()}
+    assert sorted(rows) == list(range(1, 24)) and all(r.current_volume == 5 for r in rows.values())
+    assert {h: r.missing_fields for h, r in rows.items() if r.missing_fields} == {7: ["device_type", "quantity"]}
+    assert all(r.missingcol_count == len(r.missing_fields) for r in rows.values())
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == sum(r.anomaly_detected == "YES" for r in rows.values())
+    assert rows[7].anomaly_detected == "YES" and rows[7].schema_quality_probability > 0.5

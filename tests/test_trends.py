@@ -5,6 +5,7 @@ import datetime as dt
 from orderpulse.config import EVENT_COLUMNS, FEATURES
 from orderpulse.detector.model import feature_baseline_drift
 from orderpulse.operators import cleanse, marts, topk, trends
+from orderpulse.plans import jobs
 from orderpulse.sources.landing import delivery_schema_check
 
 SCHEMA = (
@@ -76,3 +77,29 @@ def test_newest_hours_and_empty_order_ids(spark):
     assert {r.order_id for r in topk.newest_hours(rows, rows, 2).collect()} == {"b", "", "c"}
     assert topk.newest_hours(rows, rows.limit(0), 2).count() == 4
     assert marts.daily_business_metrics(cleanse.clean_orders(rows)).first().total_daily_orders == 4
+
+
+def test_forecast_rests_on_the_four_weeks_before_it(spark):
+    """Made-up revenue: a steady category that sells double on Mondays, a new one, and one that has ended."""
+    origin = dt.date(2026, 3, 2)  # a Monday
+    days = [origin + dt.timedelta(days=k) for k in range(-35, 10)]
+    rows = [(d, "steady", 200.0 if d.weekday() == 0 else 100.0) for d in days]
+    rows += [(origin - dt.timedelta(days=3), "new", 30.0), (origin - dt.timedelta(days=90), "ended", 50.0), (origin, "later", 9.0)]
+    daily = spark.createDataFrame(rows, "event_date date, category string, total_revenue double")
+    got = {(r.category, (r.event_date - origin).days): tuple(r)[2:] for r in trends.revenue_forecast(daily, days[-1], origin).collect()}
+    assert len(got) == 3 * 14 and got["ended", 0] == (0.0, 0.0, 0.0)
+    mean = 800 / 7
+    for k in range(14):
+        usual = 200.0 if k % 7 == 0 else 100.0
+        forecast, actual, last_week = got["steady", k]
+        assert abs(forecast - (mean + usual) / 2) < 1e-9 and last_week == usual and actual == (usual if k < 10 else None)
+    assert got["new", 4] == ((30 / 28 + 30 / 4) / 2, 0.0, 30.0) and got["new", 5] == (15 / 28, 0.0, 0.0)
+    young = trends.revenue_forecast(daily.where("category = 'new'"), days[-1], origin)
+    assert [r.forecast_revenue for r in young.orderBy("event_date").limit(6).collect()] == [10.0, 10.0, 10.0, 10.0, 20.0, 5.0]
+
+
+def test_forecast_is_closer_than_last_week(spark, data_dir):
+    for scale in ("sf0.001", "sf0.01"):
+        rows = jobs.revenue_forecast(spark, f"{data_dir}/{scale}").collect()
+        assert all(r.forecast_revenue >= 0 and r.actual_revenue is not None for r in rows)
+        assert sum(abs(r.forecast_revenue - r.actual_revenue) for r in rows) < sum(abs(r.last_week_revenue - r.actual_revenue) for r in rows)
