@@ -151,6 +151,28 @@ def shared_keys(table: pa.Table, parts: int) -> pa.Table:
                      "keys": pa.array([r["keys"] for r in rows], pa.binary())})
 
 
+def span_shares(around: np.ndarray, left: np.ndarray, right: np.ndarray, some: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The spans of some surroundings, as row and offset, in shares of about ROWS_AT_ONCE surroundings' spans.
+
+    Equal spans are in the same share, so each can be sorted by itself. That keeps the memory for a line
+    that very many documents have, with other text around it, to a share's spans.
+    """
+    shares = -(-len(some) // ROWS_AT_ONCE)
+    offsets = np.arange(BEFORE + 1)
+    share = np.full((len(some), BEFORE + 1), shares, np.uint32 if shares > 65_000 else np.uint16)
+    for low in range(0, len(some), ROWS_AT_ONCE):
+        part = some[low : low + ROWS_AT_ONCE]
+        inside = (offsets >= BEFORE - left[part].astype(int)[:, None]) & (offsets + SPAN <= BEFORE + right[part].astype(int)[:, None])
+        if shares > 1:
+            hashes = window_hashes(around[part].ravel(), SPAN)[np.arange(len(part))[:, None] * AROUND + offsets]
+            share[low : low + len(part)][inside] = hashes[inside] % np.uint64(shares)
+        else:
+            share[inside] = 0
+    for number in range(shares):
+        row, offset = np.nonzero(share == number)
+        yield some[row], offset
+
+
 def earlier_copies(table: pa.Table, parts: int) -> pa.Table:
     """Of all surroundings in one part: the spans that also start in an earlier document."""
     around = joined(table["around"], "u1").reshape(-1, AROUND)
@@ -178,16 +200,14 @@ def earlier_copies(table: pa.Table, parts: int) -> pa.Table:
         high = int(borders[min(np.searchsorted(borders, low + ROWS_AT_ONCE), len(borders) - 1)])
         some = others[low:high]
         low = high
-        offset = np.arange(BEFORE + 1)
-        row, offset = np.nonzero((offset >= BEFORE - left[some].astype(int)[:, None]) & (offset + SPAN <= BEFORE + right[some].astype(int)[:, None]))
-        row = some[row]
-        rank = sorted_ranks(np.lib.stride_tricks.sliding_window_view(around, SPAN, axis=1)[row, offset])
-        earliest = np.full(rank.max(initial=-1) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, rank, ids[row])
-        later = earliest[rank] < ids[row]
-        starts.append(at[row[later]] + offset[later] - BEFORE)
-        stops.append(starts[-1] + SPAN)
-        rows.append(row[later])
+        for row, offset in span_shares(around, left, right, some):
+            rank = sorted_ranks(np.lib.stride_tricks.sliding_window_view(around, SPAN, axis=1)[row, offset])
+            earliest = np.full(rank.max(initial=-1) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(earliest, rank, ids[row])
+            later = earliest[rank] < ids[row]
+            starts.append(at[row[later]] + offset[later] - BEFORE)
+            stops.append(starts[-1] + SPAN)
+            rows.append(row[later])
     row = np.concatenate(rows)
     found = list(by_group(ids[row] % parts, texts=texts[row], starts=np.concatenate(starts).astype(np.int32), stops=np.concatenate(stops).astype(np.int32)))
     return pa.table({"bucket": pa.array([r["group"] for r in found], pa.int32())} | {x: pa.array([r[x] for r in found], pa.binary()) for x in ("texts", "starts", "stops")})

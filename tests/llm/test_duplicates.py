@@ -5,7 +5,9 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
+from orderpulse.llm import repeats
 from orderpulse.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from orderpulse.llm.graph import in_blocks
 from orderpulse.llm.near_duplicates import common_elements, drop_near_duplicates, group_near_duplicates
@@ -49,6 +51,33 @@ def test_suffixes_are_ranked_by_their_bytes():
     assert [distinct[k] for k in sorted_ranks(rows)] == [r.tobytes() for r in rows]
 
 
+def common_line(documents):
+    """Made-up surroundings of one line that all documents have; some share further text on one side of it."""
+    rng = np.random.default_rng(documents)
+    around = rng.integers(97, 123, (documents, repeats.AROUND), np.uint8)
+    around[:, repeats.BEFORE : repeats.BEFORE + 30] = np.frombuffer(b"subscribe to our news letter..", np.uint8)
+    around[::3, repeats.BEFORE - 25 : repeats.BEFORE] = 65 + rng.integers(0, 3, (len(around[::3]), 1))
+    sides = {"left": rng.integers(0, repeats.BEFORE + 1, documents).astype("u1"), "right": rng.integers(30, repeats.SPAN + 1, documents).astype("u1")}
+    ids = np.arange(documents)
+    columns = {"around": around, "ids": ids, "texts": ids, "at": np.full(documents, 40, "i4"), **sides}
+    return around, sides, pa.table({"part": pa.array([0], pa.int32())} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()})
+
+
+def test_a_line_of_many_documents_is_sorted_in_shares(monkeypatch):
+    around, sides, table = common_line(200)
+    first, expected = {}, set()
+    for k, row in enumerate(around):
+        for start in range(repeats.BEFORE - sides["left"][k], repeats.BEFORE + int(sides["right"][k]) - repeats.SPAN + 1):
+            if first.setdefault(row[start : start + repeats.SPAN].tobytes(), k) < k:
+                expected |= {(k, 40 + start - repeats.BEFORE + x) for x in range(repeats.SPAN)}
+    assert len(expected) > 1000
+    for rows_at_once in (7, 60, 10_000):
+        monkeypatch.setattr(repeats, "ROWS_AT_ONCE", rows_at_once)
+        found = repeats.earlier_copies(table, 1)
+        owners, starts, stops = (repeats.joined(found[x], t) for x, t in (("texts", "i8"), ("starts", "i4"), ("stops", "i4")))
+        assert {(int(k), x) for k, low, high in zip(owners, starts, stops) for x in range(low, high)} == expected
+
+
 def test_near_duplicates_are_linked_as_by_comparing_all_pairs(spark, made_up_docs, made_up_texts):
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in made_up_texts]
     class_of = list(range(len(sets)))
