@@ -208,8 +208,14 @@ def earlier_copies(table: pa.Table, parts: int) -> pa.Table:
             starts.append(at[row[later]] + offset[later] - BEFORE)
             stops.append(starts[-1] + SPAN)
             rows.append(row[later])
-    row = np.concatenate(rows)
-    found = list(by_group(ids[row] % parts, texts=texts[row], starts=np.concatenate(starts).astype(np.int32), stops=np.concatenate(stops).astype(np.int32)))
+    row, start, stop = np.concatenate(rows), np.concatenate(starts).astype(np.int32), np.concatenate(stops).astype(np.int32)
+    # Spans of a text lie side by side, joined where they touch: fewer rows, which also compress better.
+    order = np.lexsort((stop, start, texts[row]))
+    row, start, stop = row[order], start[order], stop[order]
+    apart = np.flatnonzero(np.append(True, (texts[row][1:] != texts[row][:-1]) | (start[1:] > stop[:-1]))[: len(row)])
+    stop = np.maximum.reduceat(stop, apart) if len(apart) else stop
+    row, start = row[apart], start[apart]
+    found = list(by_group(ids[row] % parts, texts=texts[row], starts=start, stops=stop))
     return pa.table({"bucket": pa.array([r["group"] for r in found], pa.int32())} | {x: pa.array([r[x] for r in found], pa.binary()) for x in ("texts", "starts", "stops")})
 
 
