@@ -29,16 +29,17 @@ def connected(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """The smallest node (class) of each node's component, for all nodes that have an edge (a, b).
 
     Each round links every neighbour of a node to the smallest of them, first the larger neighbours,
-    then the smaller ones, until nothing changes.
+    then the smaller ones, until nothing changes. The joins are sort-merge joins: broadcast tables of
+    all rounds would gather in the driver's memory.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before, turn = stored(edges, folder, f"{name}-0"), None, 0
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        smaller = larger.join(least.hint("merge"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         turn += 1
         edges = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct(), folder, f"{name}-{turn}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
@@ -67,4 +68,4 @@ def in_blocks(members: DataFrame, most: int) -> DataFrame:
     met = F.transform(F.sequence(F.lit(0), seekers - 1), lambda k: F.struct(F.lit(False).alias("seeks"), own(others).alias("block"), k.alias("seekers")))
     sought = F.transform(F.sequence(F.lit(0), others - 1), lambda k: F.struct(F.lit(True).alias("seeks"), k.alias("block"), own(seekers).alias("seekers")))
     places = F.when(F.col("class") == F.col("largest.class"), met).otherwise(F.concat(met, sought))
-    return members.join(mixed, "bucket").select(*(members[x] for x in members.columns), F.inline(places))
+    return members.join(mixed.hint("merge"), "bucket").select(*(members[x] for x in members.columns), F.inline(places))

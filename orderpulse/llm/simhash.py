@@ -136,7 +136,8 @@ def group_by_fingerprint(spark: SparkSession, docs: DataFrame, most_leaves: int
     Rows are linked if their fingerprints differ in three bits or fewer; component_id is the smallest
     doc_id that links lead to. Null and empty texts have the fingerprint zero and are linked like any
     other. Repeated rows have one component. In a component whose rows all lack a doc_id,
-    component_id is null. Writes its steps below spark.checkpoint.dir.
+    component_id is null. Writes its steps below spark.checkpoint.dir. No join is a broadcast join, so
+    the driver's memory does not grow with the rows.
     """
     folder = new_run_dir(spark, "simhash")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -144,7 +145,7 @@ def group_by_fingerprint(spark: SparkSession, docs: DataFrame, most_leaves: int
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     places = nodes.select("node", F.inline(in_tries(F.col("node"))))
     shared = places.groupBy("bucket").agg(F.count("*").alias("leaves")).where("leaves > 1")
-    members = stored(places.join(shared, "bucket"), folder, "members")
+    members = stored(places.join(shared.hint("merge"), "bucket"), folder, "members")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), members.count() // most_leaves + 1)
     # A subtree of many leaves is dealt to several tasks here; what they cannot see is joined below.
     part = F.pmod(F.xxhash64("bucket", F.pmod(F.xxhash64("node"), F.ceil(F.col("leaves") / most_leaves))), F.lit(tasks))
@@ -152,13 +153,13 @@ def group_by_fingerprint(spark: SparkSession, docs: DataFrame, most_leaves: int
     classes = connected(links, folder, "classes")
     large = members.where(F.col("leaves") > most_leaves)
     if not large.isEmpty():
-        large = large.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).withColumn("weight", F.lit(1))
+        large = large.join(classes.hint("merge"), "node", "left").withColumn("class", F.coalesce("class", "node")).withColumn("weight", F.lit(1))
         more = in_blocks(large, most_leaves).groupBy("bucket", "block", "seekers").applyInArrow(new_links, "a bigint, b bigint")
         classes = connected(links.unionByName(stored(more, folder, "more-links")), folder, "all-classes")
-    grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    grouped = nodes.join(classes.hint("merge"), "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = grouped.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.select("node", "class").join(names, "class").select("node", "component_id")
-    return signed.join(named, "node").select("doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")
+    named = grouped.select("node", "class").join(names.hint("merge"), "class").select("node", "component_id")
+    return signed.join(named.hint("merge"), "node").select("doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from orderpulse.llm import simhash
+from orderpulse.llm import graph, simhash
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -71,3 +71,17 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "z"), (4, "z")], SCHEMA)
     found = simhash.group_by_fingerprint(spark, docs).collect()
     assert sorted(str(x.component_id) for x in found) == ["4", "4", "None", "None"]
+
+
+def test_no_join_passes_a_table_through_the_driver(spark, monkeypatch, capsys):
+    def shown_and_stored(df, folder, name):
+        df.explain()
+        return stored(df, folder, name)
+
+    stored = graph.stored
+    monkeypatch.setattr(graph, "stored", shown_and_stored)
+    monkeypatch.setattr(simhash, "stored", shown_and_stored)
+    simhash.group_by_fingerprint(spark, spark.createDataFrame(made_up_texts(), SCHEMA), 3).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert "Broadcast" not in plans
