@@ -128,6 +128,16 @@ def test_withdrawn_delivery_leaves_tables_as_if_it_had_never_arrived(spark):
     assert_same_tables(pipeline, rest)
 
 
+def test_withdrawal_leaves_the_files_of_other_deliveries_alone(spark):
+    events = made_up_events(spark)
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-withdrawal-files"))
+    pipeline.full_refresh(events)
+    files = lambda: {r.source_file: r.path for r in spark.read.parquet(pipeline.path("bronze_orders")).select("source_file", F.input_file_name().alias("path")).distinct().collect()}
+    before = files()
+    pipeline.withdraw_delivery("landing/d01")
+    assert files() == {k: v for k, v in before.items() if k != "landing/d01/f0.json"}
+
+
 def test_withdrawing_everything_empties_the_tables(spark):
     events = delivery_files(made_up_events(spark), ["landing/d00"])
     pipeline = Pipeline(spark, new_run_dir(spark, "test-all-withdrawn"))
