@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.config import SUMMARY_TABLES
 from orderpulse.plans.refresh import Pipeline, deliveries, delivery_files
+from orderpulse.sources.sinks import latest_in_partitions
 from orderpulse.sources.tables import new_run_dir
 
 UTC = dt.timezone.utc
@@ -93,6 +94,19 @@ def assert_same_tables(a, b):
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
 
 
+def test_a_delivery_is_merged_with_one_shuffle_and_counts_what_it_updates(spark):
+    events = made_up_events(spark)
+    rows = events.withColumn("event_date", F.to_date("event_timestamp"))
+    latest = latest_in_partitions(rows, ["order_id", "event_timestamp"], "event_date", ["arrived_at"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1, plan
+    assert latest.count() == 31
+    pipeline = Pipeline(spark, new_run_dir(spark, "test-updates"))
+    pipeline.full_refresh(delivery_files(events, ["landing/d00"]))
+    merges = [pipeline.incremental_refresh(delivery_files(events, folders)).where("operation = 'MERGE'").first() for folders in (["landing/d01"], ["landing/d02"])]
+    assert [(r.rows_written, r.rows_updated, r.rows_dropped) for r in merges] == [(2, 2, 0), (1, 0, 1)]
+
+
 def test_corrected_source_is_not_replaced_by_an_earlier_merge(spark):
     events = made_up_events(spark)
     older = delivery_files(events, ["landing/d00", "landing/d01"])
